@@ -31,18 +31,13 @@ def catalog_table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "table_name string, ordinal int, column_name string, data_type string")
 
 
-def _duck_type(t: str) -> str:
-    return {"VARCHAR": "string", "BIGINT": "bigint", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp",
-            "BOOLEAN": "boolean", "DOUBLE": "double"}.get(t, t.lower())
-
-
-CATALOG_TABLE_SCHEMAS_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{t}' AS table_name, CAST(column_index AS INTEGER) AS ordinal, column_name, "
-    "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
-    "WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS data_type "
-    f"FROM (SELECT column_name, data_type, row_number() OVER () AS column_index FROM "
-    f"(DESCRIBE SELECT * FROM {t}))"
-    for t in (*SOURCE_TABLES, MAPPING_TABLE))
+CATALOG_TABLE_SCHEMAS_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS ordinal, column_name,
+  CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+       WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS data_type
+FROM information_schema.columns
+WHERE table_name IN ({", ".join(f"'{t}'" for t in (*SOURCE_TABLES, MAPPING_TABLE))})
+"""
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:

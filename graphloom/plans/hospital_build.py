@@ -10,25 +10,29 @@ from graphloom.operators.edges import KEPT
 from graphloom.plans.build import build_graph, upsert_graph
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import HOSPITAL_GRAPH, SECOND_BATCH_FROM, before, hospital_tables
-from graphloom.plans.mapping_jobs import load_mapping, validate_structure, _catalog
+from graphloom.plans.mapping_jobs import (_catalog, bindings_frame, mapping_from_rows, mapping_rows,
+                                         relationships_frame, validate_structure)
 from graphloom.mapping import MappingError
-from graphloom.operators import metagraph as mg
 from graphloom.session import new_run_dir
 from graphloom.sources.extracts import HOSPITAL_TABLES, MAPPING_TABLE, read_table
 from graphloom.sources.graph_store import StoredGraph
 
 
 def _version_mapping(spark: SparkSession, data_dir: str, domain: str, tables: dict[str, DataFrame]):
-    """Validate the version-1 documents of a domain against the catalog, then load them."""
-    docs = read_table(spark, data_dir, MAPPING_TABLE).where(
-        (F.col("domain") == domain) & (F.col("version") == 1))
-    bindings = mg.flatten_entity_docs(docs).select(*mg.BINDING_COLUMNS).distinct()
-    rels = mg.relationship_rows(mg.flatten_relationship_docs(docs))
-    blocking = (validate_structure(bindings, rels, _catalog(spark, tables))
+    """Validate the version-1 documents of a domain against the catalog, then load them.
+
+    The documents are parsed once; validation runs over the collected
+    (catalog-sized) rows, and a blocking violation stops the build before any
+    data job.
+    """
+    docs = read_table(spark, data_dir, MAPPING_TABLE)
+    bindings, rels = mapping_rows(docs, domain, 1)
+    blocking = (validate_structure(bindings_frame(spark, bindings), relationships_frame(spark, rels),
+                                   _catalog(spark, tables))
                 .where(F.col("severity") == "blocking").collect())
     if blocking:
         raise MappingError("; ".join(f"{r['rule']} on {r['subject']} ({r['n_violations']})" for r in blocking))
-    return load_mapping(docs, domain, 1, tuple(tables))
+    return mapping_from_rows(bindings, rels, tuple(tables))
 
 
 def build_hospital_graph(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,26 +25,54 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MAPPING_TABLE)
 
 
+def mapping_rows(docs: DataFrame, domain: str, version: int | None = None) -> tuple[list, list]:
+    """Distinct binding rows and relationship rows of a domain (and version), collected once.
+
+    Both lists are catalog-sized: a mapping grows with columns, never with data rows.
+    """
+    b = mg.flatten_entity_docs(docs).where(F.col("domain") == domain)
+    r = mg.flatten_relationship_docs(docs).where(F.col("domain") == domain)
+    if version is not None:
+        b = b.where(F.col("version") == version)
+        r = r.where(F.col("version") == version)
+    bindings = b.select(*mg.BINDING_COLUMNS).distinct().collect()
+    rels = (mg.relationship_rows(r).withColumn("join_keys", _join_keys_of_normalized())
+            .drop("domain").collect())
+    return bindings, rels
+
+
+def bindings_frame(spark: SparkSession, bindings: list) -> DataFrame:
+    return spark.createDataFrame([tuple(x) for x in bindings],
+                                 "entity string, property string, is_key boolean, source_table string, "
+                                 "source_column string")
+
+
+def relationships_frame(spark: SparkSession, rels: list) -> DataFrame:
+    cols = (*mg.RELATIONSHIP_COLUMNS, "join_condition")
+    return spark.createDataFrame([tuple(x[c] for c in cols) for x in rels],
+                                 ", ".join(f"{c} string" for c in cols))
+
+
+def mapping_from_rows(bindings: list, rels: list, table_order: Sequence[str] = ()) -> Mapping:
+    """Assemble a :class:`Mapping`; raises :class:`MappingError` naming a badly keyed entity."""
+    entities = entities_from_bindings([tuple(x) for x in bindings], tuple(table_order))
+    out = []
+    for x in sorted(rels, key=lambda x: (x["relationship"], x["source_entity"], x["target_entity"])):
+        keys = tuple((k["source_column"], k["target_column"]) for k in x["join_keys"])
+        out.append(Relationship(x["relationship"], x["source_entity"], x["source_property"], x["source_table"],
+                                x["source_column"], x["target_entity"], x["target_property"], x["target_table"],
+                                x["target_column"], keys))
+    return Mapping(entities, tuple(out))
+
+
 def load_mapping(docs: DataFrame, domain: str, version: int, table_order: Sequence[str] = ()) -> Mapping:
     """The mapping of one domain and version, assembled on the driver.
 
     Raises :class:`MappingError` naming the entity when a table binds no key or
     several keys, or a property to several columns.
     """
-    b = (mg.flatten_entity_docs(docs).where((F.col("domain") == domain) & (F.col("version") == version))
-         .select(*mg.BINDING_COLUMNS).distinct().collect())
-    r = (mg.relationship_rows(mg.flatten_relationship_docs(docs)
-                              .where((F.col("domain") == domain) & (F.col("version") == version)))
-         .withColumn("join_keys", _join_keys_of_normalized())
-         .collect())
-    entities = entities_from_bindings([tuple(x) for x in b], tuple(table_order))
-    rels = []
-    for x in sorted(r, key=lambda x: (x["relationship"], x["source_entity"], x["target_entity"])):
-        keys = tuple((k["source_column"], k["target_column"]) for k in x["join_keys"])
-        rels.append(Relationship(x["relationship"], x["source_entity"], x["source_property"], x["source_table"],
-                                 x["source_column"], x["target_entity"], x["target_property"], x["target_table"],
-                                 x["target_column"], keys))
-    return Mapping(entities, tuple(rels))
+    bindings, rels = mapping_rows(docs, domain, version)
+    return mapping_from_rows(bindings, rels, table_order)
 
 
 def _join_keys_of_normalized():

@@ -106,11 +106,11 @@ def merge_relationships(rels: DataFrame, entities: DataFrame, existing: DataFram
     rows = relationship_rows(rels)
     if existing is not None:
         rows = existing.unionByName(rows).dropDuplicates(["domain", *RELATIONSHIP_COLUMNS, "join_condition"])
-    src = entities.select("domain", F.col("entity").alias("source_entity"))
-    dst = entities.select("domain", F.col("entity").alias("target_entity"))
-    kept = rows.join(src, ["domain", "source_entity"], "left_semi").join(dst, ["domain", "target_entity"], "left_semi")
-    left_out = rows.join(kept, ["domain", *RELATIONSHIP_COLUMNS, "join_condition"], "left_anti")
-    return kept.select(*rows.columns), left_out.select(*rows.columns)
+    src = entities.select("domain", F.col("entity").alias("source_entity")).distinct().withColumn("_s", F.lit(True))
+    dst = entities.select("domain", F.col("entity").alias("target_entity")).distinct().withColumn("_t", F.lit(True))
+    marked = rows.join(src, ["domain", "source_entity"], "left").join(dst, ["domain", "target_entity"], "left")
+    known = F.col("_s").isNotNull() & F.col("_t").isNotNull()
+    return marked.where(known).select(*rows.columns), marked.where(~known).select(*rows.columns)
 
 
 def relationship_id() -> F.Column:

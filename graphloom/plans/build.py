@@ -5,12 +5,12 @@ declares one plan per label and one per relationship.  Nodes are written before
 any edge is formed, and edges match their ends against the *written* node
 tables, so a lost executor recomputes from stored nodes rather than re-running
 every node plan.  Candidate pairs of a relationship are classified once and
-persisted, then split into the kept edges and the dropped pairs.
+written once, partitioned by status: the ``kept`` partition is the edge table and
+the others are the dropped pairs with their reason.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,13 +83,7 @@ def build_graph(spark: SparkSession, tables: dict[str, DataFrame], mapping: Mapp
         dst_key = mapping.entity(r.target_entity).key_property
         pairs = classify_pairs(candidate_pairs(tables, r), stored.nodes(r.source_entity).select(src_key),
                                stored.nodes(r.target_entity).select(dst_key))
-        pairs = pairs.persist(StorageLevel.MEMORY_AND_DISK)
-        w.write_edges(r.source_entity, r.name, r.target_entity, pairs.where(F.col("status") == KEPT))
-        w.write_table(f"dropped~{r.source_entity}~{r.name}~{r.target_entity}",
-                      pairs.where(F.col("status") != KEPT).select(
-                          F.lit(r.name).alias("relationship"), F.col("src").cast("string").alias("src"),
-                          F.col("dst").cast("string").alias("dst"), F.col("status").alias("reason")))
-        pairs.unpersist()
+        w.write_classified_pairs(r.source_entity, r.name, r.target_entity, pairs)
     w.commit()
     return build_report(spark, tables, mapping, snapshot)
 
@@ -108,7 +102,7 @@ def build_report(spark: SparkSession, tables: dict[str, DataFrame], mapping: Map
         frames.append(tagged(_null_key_lines(tables, mapping, e.name), "node", e.name, 0))
     for r in mapping.relationships:
         frames.append(tagged(g.edges(r.source_entity, r.name, r.target_entity), "edge", r.name, 1))
-        frames.append(tagged(g.table(f"dropped~{r.source_entity}~{r.name}~{r.target_entity}"), "edge", r.name, 0))
+        frames.append(tagged(g.dropped_pairs(r.source_entity, r.name, r.target_entity), "edge", r.name, 0))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)

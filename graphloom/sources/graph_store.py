@@ -19,6 +19,7 @@ from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 MANIFEST_SCHEMA = ("kind string, label string, rel_type string, dst_label string, "
                    "key_property string, path string")
@@ -36,6 +37,10 @@ def edge_path(snapshot: str, src_label: str, rel_type: str, dst_label: str) -> s
     return f"{snapshot}/edges/{_part(src_label)}~{_part(rel_type)}~{_part(dst_label)}"
 
 
+def pairs_path(snapshot: str, src_label: str, rel_type: str, dst_label: str) -> str:
+    return f"{snapshot}/pairs/{_part(src_label)}~{_part(rel_type)}~{_part(dst_label)}"
+
+
 @dataclass
 class SnapshotWriter:
     """Writes tables into one new snapshot folder and records them in its manifest."""
@@ -58,6 +63,17 @@ class SnapshotWriter:
         self._entries.append(("edge", src_label, rel_type, dst_label, None, path))
         return path
 
+    def write_classified_pairs(self, src_label: str, rel_type: str, dst_label: str, pairs: DataFrame) -> str:
+        """Write every candidate pair once, partitioned by ``status``.
+
+        The ``status=kept`` partition is the edge table; the other partitions are
+        the dropped pairs with their reason.  One job, no cached intermediate.
+        """
+        path = pairs_path(self.snapshot, src_label, rel_type, dst_label)
+        pairs.select("src", "dst", "status").write.mode("errorifexists").partitionBy("status").parquet(path)
+        self._entries.append(("pairs", src_label, rel_type, dst_label, None, path))
+        return path
+
     def write_table(self, name: str, df: DataFrame) -> str:
         path = f"{self.snapshot}/{_part(name)}"
         df.write.mode("errorifexists").parquet(path)
@@ -78,13 +94,39 @@ class StoredGraph:
     snapshot: str
 
     def manifest(self) -> list:
-        return self.spark.read.parquet(f"{self.snapshot}/_manifest").collect()
+        if not hasattr(self, "_manifest"):
+            self._manifest = self.spark.read.parquet(f"{self.snapshot}/_manifest").collect()
+        return self._manifest
 
     def nodes(self, label: str) -> DataFrame:
         return self.spark.read.parquet(node_path(self.snapshot, label))
 
+    def _entry(self, kind: str, src_label: str, rel_type: str, dst_label: str):
+        for r in self.manifest():
+            if r["kind"] == kind and (r["label"], r["rel_type"], r["dst_label"]) == (src_label, rel_type, dst_label):
+                return r
+        return None
+
+    def _pairs(self, path: str) -> DataFrame:
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            # No candidate pair at all: the folder holds no data file to read a schema from.
+            return self.spark.createDataFrame([], "src string, dst string, status string")
+
     def edges(self, src_label: str, rel_type: str, dst_label: str) -> DataFrame:
-        return self.spark.read.parquet(edge_path(self.snapshot, src_label, rel_type, dst_label))
+        plain = self._entry("edge", src_label, rel_type, dst_label)
+        if plain is not None:
+            return self.spark.read.parquet(plain["path"]).select("src", "dst")
+        pairs = self._entry("pairs", src_label, rel_type, dst_label)
+        if pairs is None:
+            raise KeyError((src_label, rel_type, dst_label))
+        return self._pairs(pairs["path"]).where(F.col("status") == "kept").select("src", "dst")
+
+    def dropped_pairs(self, src_label: str, rel_type: str, dst_label: str) -> DataFrame:
+        """(src, dst, status) of the candidate pairs that are no edge."""
+        path = pairs_path(self.snapshot, src_label, rel_type, dst_label)
+        return self._pairs(path).where(F.col("status") != "kept")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.snapshot}/{_part(name)}")
@@ -94,7 +136,7 @@ class StoredGraph:
 
     def edge_types(self) -> list[tuple[str, str, str]]:
         return [(r["label"], r["rel_type"], r["dst_label"]) for r in self.manifest()
-                if r["kind"] == "edge"]
+                if r["kind"] in ("edge", "pairs")]
 
     def all_nodes(self) -> DataFrame:
         from graphloom.operators.nodes import uniform_nodes

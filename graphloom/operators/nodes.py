@@ -45,7 +45,9 @@ class NodeInput:
     df: DataFrame
     key_column: str
     properties: tuple[tuple[str, str], ...]  # (property, column)
-    order_by: tuple[str, ...] | None = LINE_ORDER  # None: older than every ordered input
+    # Ordering columns; () for a plain table (values break ties); None for stored
+    # nodes that are older than every ordered input.
+    order_by: tuple[str, ...] | None = LINE_ORDER
 
 
 def _order_types(inputs: Sequence[NodeInput]) -> list[T.DataType]:
@@ -93,15 +95,20 @@ def build_nodes(inputs: Sequence[NodeInput], key_property: str,
         groups.setdefault(signature[p], []).append(p)
     group_list = list(groups.items())
 
+    # Inputs without ordering columns (plain tables) break ties on their values, so
+    # the winner never depends on partitioning.
+    needs_tie = any(i.order_by == () for i in inputs)
     frames = []
     for idx, i in enumerate(inputs):
         mapped = dict(i.properties)
+        fields = [F.lit(idx).alias("_rank")]
         if i.order_by:
-            ordering = F.struct(F.lit(idx).alias("_rank"), *[
-                F.col(f"`{c}`").alias(f"_o{n}") for n, c in enumerate(i.order_by)])
+            fields += [F.col(f"`{c}`").alias(f"_o{n}") for n, c in enumerate(i.order_by)]
         else:
-            ordering = F.struct(F.lit(idx).alias("_rank"), *[
-                F.lit(None).cast(t).alias(f"_o{n}") for n, t in enumerate(otypes)])
+            fields += [F.lit(None).cast(t).alias(f"_o{n}") for n, t in enumerate(otypes)]
+        if needs_tie:
+            fields.append(F.to_json(F.struct(*[F.col(f"`{c}`") for _, c in i.properties])).alias("_tie"))
+        ordering = F.struct(*fields)
         cols = [F.col(f"`{i.key_column}`").alias("__key")]
         for g, (members, props) in enumerate(group_list):
             cols.append(F.when(F.lit(idx in members), ordering).alias(f"__o{g}"))
@@ -129,8 +136,10 @@ def entity_nodes(tables: dict[str, DataFrame], entity: Entity,
     """Nodes of one mapped entity over its bound tables, in binding order."""
     inputs = []
     for b in entity.bindings:
-        ob = (order_by or {}).get(b.table, LINE_ORDER)
-        inputs.append(NodeInput(tables[b.table], b.key_column, b.properties, ob))
+        df = tables[b.table]
+        default = LINE_ORDER if all(c in df.columns for c in LINE_ORDER) else ()
+        ob = (order_by or {}).get(b.table, default)
+        inputs.append(NodeInput(df, b.key_column, b.properties, ob))
     return build_nodes(inputs, entity.key_property, list(entity.properties))
 
 

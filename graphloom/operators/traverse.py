@@ -64,17 +64,23 @@ def reachable_within(adjacency: DataFrame, start: DataFrame, max_hops: int) -> D
 
     ``adjacency`` is :func:`undirected` output; ``start`` holds ``(label, node_key)``.
     Each round joins the frontier to the adjacency and removes visited nodes with
-    an anti-join; the visited set is checkpointed to the shared checkpoint folder
-    every round, so the plan stays short and a lost executor recomputes one round.
+    an anti-join.  Every new frontier is checkpointed to the shared checkpoint
+    folder, and the visited set is the union of those frontiers, so plans stay
+    one round deep and a lost executor recomputes one round only.
     """
-    visited = start.select("label", "node_key", F.lit(0).alias("hops")).distinct()
-    frontier = visited
+    frontier = start.select("label", "node_key", F.lit(0).alias("hops")).distinct().checkpoint(eager=True)
+    rounds = [frontier]
     for hop in range(1, max_hops + 1):
-        nxt = (frontier.select("label", "node_key").join(adjacency, ["label", "node_key"])
-               .select(F.col("n_label").alias("label"), F.col("n_key").alias("node_key")).distinct()
-               .join(visited.select("label", "node_key"), ["label", "node_key"], "left_anti")
-               .withColumn("hops", F.lit(hop)))
-        nxt = nxt.checkpoint(eager=True)
-        visited = visited.unionByName(nxt).checkpoint(eager=True)
-        frontier = nxt
-    return visited
+        visited = rounds[0]
+        for r in rounds[1:]:
+            visited = visited.unionByName(r)
+        frontier = (frontier.select("label", "node_key").join(adjacency, ["label", "node_key"])
+                    .select(F.col("n_label").alias("label"), F.col("n_key").alias("node_key")).distinct()
+                    .join(visited.select("label", "node_key"), ["label", "node_key"], "left_anti")
+                    .withColumn("hops", F.lit(hop))
+                    .checkpoint(eager=True))
+        rounds.append(frontier)
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return out

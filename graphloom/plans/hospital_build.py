@@ -6,39 +6,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.edges import KEPT
 from graphloom.plans.build import build_graph, upsert_graph
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import HOSPITAL_GRAPH, SECOND_BATCH_FROM, before, hospital_tables
-from graphloom.plans.mapping_jobs import (_catalog, bindings_frame, mapping_from_rows, mapping_rows,
-                                         relationships_frame, validate_structure)
-from graphloom.mapping import MappingError
+from graphloom.plans.mapping_jobs import validated_mapping
 from graphloom.session import new_run_dir
-from graphloom.sources.extracts import HOSPITAL_TABLES, MAPPING_TABLE, read_table
+from graphloom.sources.extracts import read_table
 from graphloom.sources.graph_store import StoredGraph
 
 
-def _version_mapping(spark: SparkSession, data_dir: str, domain: str, tables: dict[str, DataFrame]):
-    """Validate the version-1 documents of a domain against the catalog, then load them.
-
-    The documents are parsed once; validation runs over the collected
-    (catalog-sized) rows, and a blocking violation stops the build before any
-    data job.
-    """
-    docs = read_table(spark, data_dir, MAPPING_TABLE)
-    bindings, rels = mapping_rows(docs, domain, 1)
-    blocking = (validate_structure(bindings_frame(spark, bindings), relationships_frame(spark, rels),
-                                   _catalog(spark, tables))
-                .where(F.col("severity") == "blocking").collect())
-    if blocking:
-        raise MappingError("; ".join(f"{r['rule']} on {r['subject']} ({r['n_violations']})" for r in blocking))
-    return mapping_from_rows(bindings, rels, tuple(tables))
-
-
 def build_hospital_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the hospital graph from its version-1 mapping documents; counts per label and relationship."""
     tables = hospital_tables(spark, data_dir)
-    mapping = _version_mapping(spark, data_dir, "hospital", tables)
+    mapping = validated_mapping(spark, data_dir, "hospital", 1, tables)
     return build_graph(spark, tables, mapping, new_run_dir(spark, "graph"))
 
 
@@ -82,7 +62,7 @@ def upsert_hospital_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     Run 2 reads run 1's snapshot and writes its own; no node or edge is removed.
     """
     tables = hospital_tables(spark, data_dir)
-    mapping = _version_mapping(spark, data_dir, "hospital", tables)
+    mapping = validated_mapping(spark, data_dir, "hospital", 1, tables)
     first = {n: df.where(before(SECOND_BATCH_FROM)) for n, df in tables.items()}
     later = {n: df.where(~before(SECOND_BATCH_FROM)) for n, df in tables.items()}
     snap1 = new_run_dir(spark, "graph")

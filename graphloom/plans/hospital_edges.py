@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.operators.edges import KEPT, edge_upsert, match_by_property, match_endpoints
+from graphloom.operators.edges import KEPT, edge_upsert, match_by_property
 from graphloom.operators.nodes import node_keys
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import (DOCTOR_BACKFILL_FROM, HOSPITAL_GRAPH, SECOND_BATCH_FROM,

@@ -266,17 +266,33 @@ SELECT 'removed', * FROM (SELECT * FROM o EXCEPT SELECT * FROM n)
 """
 
 
-def _catalog(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+def catalog_frame(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(catalog_table_schemas(tables),
                                  "table_name string, ordinal int, column_name string, data_type string")
 
 
+def validated_mapping(spark: SparkSession, data_dir: str, domain: str, version: int,
+                      tables: dict[str, DataFrame]) -> Mapping:
+    """Validate one version of a domain's documents against the tables' catalog, then load it.
+
+    The documents are parsed once; validation runs over the collected
+    (catalog-sized) rows, and a blocking violation raises before any data job.
+    """
+    bindings, rels = mapping_rows(_docs(spark, data_dir), domain, version)
+    blocking = (validate_structure(bindings_frame(spark, bindings), relationships_frame(spark, rels),
+                                   catalog_frame(spark, tables))
+                .where(F.col("severity") == "blocking").collect())
+    if blocking:
+        raise MappingError("; ".join(f"{r['rule']} on {r['subject']} ({r['n_violations']})" for r in blocking))
+    return mapping_from_rows(bindings, rels, tuple(tables))
+
+
 def validate_mapping_structure(spark: SparkSession, data_dir: str, domain: str = "hospital") -> DataFrame:
     """Rule violations of a domain's merged mapping (all versions) against the catalog."""
     docs = _docs(spark, data_dir).where(F.col("domain") == domain)
     bindings = mg.flatten_entity_docs(docs).select(*mg.BINDING_COLUMNS).distinct()
     rels = mg.relationship_rows(mg.flatten_relationship_docs(docs))
-    catalog = _catalog(spark, read_tables(spark, data_dir, HOSPITAL_TABLES if domain == "hospital"
+    catalog = catalog_frame(spark, read_tables(spark, data_dir, HOSPITAL_TABLES if domain == "hospital"
                                           else ("professor_records", "course_records")))
     return validate_structure(bindings, rels, catalog)
 

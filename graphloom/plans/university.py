@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from graphloom.mapping import Entity, Mapping, Relationship, TableBinding
 from graphloom.operators.nodes import node_keys
-from graphloom.operators.traverse import two_hop
 from graphloom.plans.build import build_graph
 from graphloom.plans.graph import GraphPlan
+from graphloom.plans.mapping_jobs import validated_mapping
 from graphloom.session import new_run_dir
 from graphloom.sources.extracts import UNIVERSITY_TABLES, read_tables
 
@@ -116,9 +116,8 @@ FROM m JOIN l USING (p) GROUP BY d
 
 def build_university_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the university graph from its version-1 mapping documents; counts per label and relationship."""
-    from graphloom.plans.hospital_build import _version_mapping
     tables = read_tables(spark, data_dir, UNIVERSITY_TABLES)
-    mapping = _version_mapping(spark, data_dir, "university", tables)
+    mapping = validated_mapping(spark, data_dir, "university", 1, tables)
     return build_graph(spark, tables, mapping, new_run_dir(spark, "graph"))
 
 

@@ -273,3 +273,90 @@ def _join_target(joins: DataFrame, table: str, column: str, ref_table: str) -> s
     row = joins.where((F.col("table_name") == table) & (F.col("column_name") == column)
                       & (F.col("ref_table") == ref_table)).select("ref_column").first()
     return row["ref_column"]
+
+
+def _stem_sql(c: str) -> str:
+    return f"CASE WHEN regexp_matches(lower({c}), '^[a-z]_.+') THEN substr(lower({c}), 3) ELSE lower({c}) END"
+
+
+# Distinct non-null values of every data column, and the discovered keys, for the oracles below.
+_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS table_name, column_name, value FROM (UNPIVOT {t} ON "
+    f"{', '.join(cols)} INTO NAME column_name VALUE value)"
+    for t, cols in SOURCE_TABLES.items())
+_CATALOG_VALUES = ", ".join(f"('{t}', '{c}', {i})" for t, cols in SOURCE_TABLES.items()
+                            for i, c in enumerate(cols, 1))
+
+DISCOVER_JOIN_COLUMNS_SQL = f"""
+WITH keys AS ({DISCOVER_KEYS_SQL}),
+cat AS (SELECT * FROM (VALUES {_CATALOG_VALUES}) AS c(table_name, column_name, ordinal)),
+cand AS (SELECT c.table_name, c.column_name, k.table_name AS ref_table, k.key_column AS ref_column
+         FROM cat c JOIN keys k ON {_stem_sql("c.column_name")} = {_stem_sql("k.key_column")}
+         WHERE k.key_column IS NOT NULL AND c.table_name <> k.table_name),
+vals AS ({_VALUES_SQL}),
+counts AS (SELECT cand.table_name, cand.column_name, cand.ref_table, cand.ref_column,
+                  count(v.value) AS n_distinct, count(r.value) AS n_covered
+           FROM cand LEFT JOIN vals v ON v.table_name = cand.table_name AND v.column_name = cand.column_name
+           LEFT JOIN vals r ON r.table_name = cand.ref_table AND r.column_name = cand.ref_column
+                            AND r.value = v.value
+           GROUP BY ALL)
+SELECT *, CASE WHEN n_distinct = 0 THEN 0.0 ELSE n_covered / n_distinct END AS coverage,
+       CASE WHEN n_distinct = 0 THEN 0.0 ELSE n_covered / n_distinct END >= 0.95 AS is_join
+FROM counts
+"""
+
+
+def _direction_sql() -> str:
+    parts = []
+    for t in SOURCE_TABLES:
+        ids = _ids(t)
+        for i, a in enumerate(ids):
+            for b in ids[i + 1:]:
+                parts.append(f"""SELECT '{t}' AS table_name, '{a}' AS column_a, '{b}' AS column_b,
+  (SELECT coalesce(avg(CASE WHEN n > 1 THEN 1.0 ELSE 0.0 END), 0.0) FROM
+     (SELECT {b}, count(*) AS n FROM (SELECT DISTINCT {a}, {b} FROM {t} WHERE {a} IS NOT NULL AND {b} IS NOT NULL)
+      GROUP BY {b})) AS multi_a,
+  (SELECT coalesce(avg(CASE WHEN n > 1 THEN 1.0 ELSE 0.0 END), 0.0) FROM
+     (SELECT {a}, count(*) AS n FROM (SELECT DISTINCT {a}, {b} FROM {t} WHERE {a} IS NOT NULL AND {b} IS NOT NULL)
+      GROUP BY {a})) AS multi_b""")
+    shares = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH keys AS ({DISCOVER_KEYS_SQL}),
+s AS ({shares}),
+c AS (SELECT s.*, k.key_column,
+        CASE WHEN multi_a <= 0.05 AND multi_b <= 0.05 THEN '1:1'
+             WHEN (multi_a <= 0.05) <> (multi_b <= 0.05) THEN '1:N' ELSE 'N:M' END AS cardinality
+      FROM s LEFT JOIN keys k USING (table_name)),
+d AS (SELECT *, CASE WHEN cardinality = '1:N' THEN (CASE WHEN multi_b <= 0.05 THEN column_b ELSE column_a END)
+                     WHEN key_column IS NOT DISTINCT FROM column_a AND key_column IS DISTINCT FROM column_b
+                       THEN column_b
+                     ELSE column_a END AS source_column FROM c)
+SELECT table_name, column_a, column_b, multi_a, multi_b, cardinality, source_column,
+       CASE WHEN source_column = column_a THEN column_b ELSE column_a END AS target_column
+FROM d
+"""
+
+
+DISCOVER_DIRECTION_SQL = _direction_sql()
+
+
+def _category_sql() -> str:
+    parts = []
+    for t, cols in SOURCE_TABLES.items():
+        for c in cols:
+            if is_key_like(c):
+                continue
+            links = " UNION ALL ".join(
+                f"SELECT '{k}' AS key_column, count(*) AS n_links FROM (SELECT DISTINCT {k}, {c} FROM {t} "
+                f"WHERE {k} IS NOT NULL AND {c} IS NOT NULL)" for k in _ids(t))
+            if not links:
+                continue
+            parts.append(f"""SELECT r.table_name, r.column_name, r.n_distinct AS n_nodes, k.key_column, l.n_links
+FROM roles r JOIN keys k ON k.table_name = r.table_name AND k.key_column IS NOT NULL
+JOIN ({links}) l ON l.key_column = k.key_column
+WHERE r.table_name = '{t}' AND r.column_name = '{c}' AND r.role = 'category'""")
+    return (f"WITH roles AS ({DISCOVER_COLUMN_ROLES_SQL}), keys AS ({DISCOVER_KEYS_SQL})\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+DISCOVER_CATEGORY_ENTITIES_SQL = _category_sql()

@@ -302,3 +302,47 @@ def validate_mapping_data(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, HOSPITAL_TABLES)
     mapping = load_mapping(_docs(spark, data_dir), "hospital", 1, tuple(HOSPITAL_TABLES))
     return validate_data(tables, mapping)
+
+
+def _null_key_sql(entity: str, table: str, key: str) -> str:
+    return (f"SELECT 'null_key' AS rule, '{entity}' AS subject, '{table}' AS detail, count(*) AS n_violations "
+            f"FROM (SELECT DISTINCT extract_file, line_no FROM {table} WHERE {key} IS NULL)")
+
+
+def _undetermined_sql(entity: str, table: str, key: str, prop: str, column: str) -> str:
+    return (f"SELECT 'not_determined', '{entity}', '{prop}', count(*) FILTER (WHERE n > 1) FROM "
+            f"(SELECT {key}, count(DISTINCT coalesce({column}, chr(0) || 'null')) AS n FROM {table} "
+            f"WHERE {key} IS NOT NULL GROUP BY {key})")
+
+
+def _unresolved_sql(rel: str, cand: str, src: str, dst: str) -> str:
+    return (f"SELECT 'unresolved_pair', '{rel}', '', count(*) FILTER (WHERE src IS NULL OR dst IS NULL "
+            f"OR src NOT IN ({src}) OR dst NOT IN ({dst})) FROM ({cand})")
+
+
+_PV = "SELECT patient_id FROM patient_visits WHERE patient_id IS NOT NULL"
+_AP = "SELECT appointment_id FROM patient_visits WHERE appointment_id IS NOT NULL"
+_DR = "SELECT doctor_id FROM doctors_record WHERE doctor_id IS NOT NULL"
+_RX = "SELECT prescription_id FROM prescription_record WHERE prescription_id IS NOT NULL"
+
+VALIDATE_MAPPING_DATA_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join([
+    _null_key_sql("Patient", "patient_visits", "patient_id"),
+    _null_key_sql("Appointment", "patient_visits", "appointment_id"),
+    _null_key_sql("Doctor", "doctors_record", "doctor_id"),
+    _null_key_sql("Prescription", "prescription_record", "prescription_id"),
+    _undetermined_sql("Patient", "patient_visits", "patient_id", "Patient_Name", "patient_name"),
+    _undetermined_sql("Patient", "patient_visits", "patient_id", "Patient_Age", "patient_age"),
+    _undetermined_sql("Appointment", "patient_visits", "appointment_id", "Appointment_Date", "appointment_date"),
+    _undetermined_sql("Doctor", "doctors_record", "doctor_id", "Doctor_Name", "doctor_name"),
+    _undetermined_sql("Doctor", "doctors_record", "doctor_id", "Specialization", "specialization"),
+    _undetermined_sql("Prescription", "prescription_record", "prescription_id", "Diagnosis", "diagnosis"),
+    _undetermined_sql("Prescription", "prescription_record", "prescription_id", "Treatment", "treatment"),
+    _unresolved_sql("Attends", "SELECT DISTINCT patient_id AS src, appointment_id AS dst FROM patient_visits",
+                    _PV, _AP),
+    _unresolved_sql("Handles", "SELECT DISTINCT doctor_id AS src, appointment_id AS dst FROM patient_visits",
+                    _DR, _AP),
+    _unresolved_sql("Yields", "SELECT DISTINCT appointment_id AS src, prescription_id AS dst "
+                    "FROM prescription_record", _AP, _RX),
+    _unresolved_sql("Writes", "SELECT DISTINCT v.doctor_id AS src, p.prescription_id AS dst FROM patient_visits v "
+                    "JOIN prescription_record p ON v.appointment_id = p.appointment_id", _DR, _RX),
+]) + ") AS t(rule, subject, detail, n_violations) WHERE n_violations > 0"

@@ -45,9 +45,9 @@ def check_mapping_against(tables: dict[str, DataFrame], mapping: Mapping) -> Non
         if not r.is_join and r.source_table != r.target_table:
             problems.append(f"relationship {r.name!r}: tables differ and there is no joining condition")
         for sc, tc in r.join_keys:
-            if sc not in tables.get(r.source_table, tables[next(iter(tables))]).columns or \
-                    tc not in tables.get(r.target_table, tables[next(iter(tables))]).columns:
-                problems.append(f"relationship {r.name!r}: join columns {sc!r}, {tc!r} do not exist")
+            for t, c in ((r.source_table, sc), (r.target_table, tc)):
+                if t in tables and c not in tables[t].columns:
+                    problems.append(f"relationship {r.name!r}: no join column {c!r} in {t!r}")
     if problems:
         raise MappingError("; ".join(problems))
 

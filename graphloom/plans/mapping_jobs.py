@@ -346,3 +346,61 @@ VALIDATE_MAPPING_DATA_SQL = "SELECT * FROM (" + "\nUNION ALL\n".join([
     _unresolved_sql("Writes", "SELECT DISTINCT v.doctor_id AS src, p.prescription_id AS dst FROM patient_visits v "
                     "JOIN prescription_record p ON v.appointment_id = p.appointment_id", _DR, _RX),
 ]) + ") AS t(rule, subject, detail, n_violations) WHERE n_violations > 0"
+
+
+_REL_FIELDS = ("relationship", "source_entity", "source_property", "source_mapping_table", "source_mapping_column",
+               "target_entity", "target_property", "target_mapping_table", "target_mapping_column")
+_REL_SHAPE = '{"relationships":[{' + ",".join(f'"{f}":"VARCHAR"' for f in (*_REL_FIELDS, "joining_condition")) + "}]}"
+_READABLE_REL_DOCS = f"""
+SELECT doc_id, domain, version, json_transform(t, '{_REL_SHAPE}') AS j
+FROM (SELECT *, {_TEXT} AS t FROM mapping_docs WHERE kind = 'relationships' AND body IS NOT NULL)
+WHERE json_valid(t) AND json_type(t, '$.relationships') = 'ARRAY'
+  AND NOT EXISTS (SELECT 1 FROM (SELECT unnest(json_extract(t, '$.relationships[*]')) AS r)
+                  WHERE {" OR ".join(f"json_type(r, '$.{f}') IS DISTINCT FROM 'VARCHAR'" for f in _REL_FIELDS)})
+"""
+_NO_JOIN = "(c IS NULL OR trim(c) = '' OR trim(c) = 'None')"
+_FLAT_RELS = f"""
+SELECT doc_id, domain, version, r.relationship, r.source_entity, r.source_property,
+       r.source_mapping_table AS source_table, r.source_mapping_column AS source_column, r.target_entity,
+       r.target_property, r.target_mapping_table AS target_table, r.target_mapping_column AS target_column,
+       r.joining_condition AS c
+FROM (SELECT doc_id, domain, version, unnest(j.relationships) AS r FROM ({_READABLE_REL_DOCS}))
+"""
+_REL_ROWS = f"""
+SELECT DISTINCT domain, relationship, source_entity, source_property, source_table, source_column, target_entity,
+       target_property, target_table, target_column,
+       CASE WHEN {_NO_JOIN} THEN NULL
+            ELSE regexp_replace(regexp_replace(c, '\\s+', '', 'g'), '([^=!<>])=([^=])', '\\1==\\2', 'g')
+       END AS join_condition,
+       CASE WHEN {_NO_JOIN} THEN NULL ELSE c END AS condition_text
+FROM ({_FLAT_RELS})
+"""
+_ENTITIES = f"SELECT DISTINCT domain, entity FROM ({_FLAT_BINDINGS})"
+_KEPT_RELS = f"""
+SELECT * FROM ({_REL_ROWS}) r
+WHERE (domain, source_entity) IN (SELECT domain, entity FROM ({_ENTITIES}))
+  AND (domain, target_entity) IN (SELECT domain, entity FROM ({_ENTITIES}))
+"""
+
+METAGRAPH_RELATIONSHIPS_SQL = f"""
+SELECT DISTINCT domain, relationship, source_entity, source_property, source_table, source_column, target_entity,
+       target_property, target_table, target_column, join_condition FROM ({_KEPT_RELS})
+"""
+
+RELATIONSHIP_CONFIG_SQL = f"""
+SELECT DISTINCT relationship, source_entity, source_property, source_table, source_column, target_entity,
+       target_property, target_table, target_column, condition_text AS joining_condition
+FROM ({_KEPT_RELS.replace("FROM mapping_docs WHERE", "FROM mapping_docs WHERE version = 1 AND")})
+"""
+
+STORE_METAGRAPH_SQL = f"""
+WITH b AS (SELECT DISTINCT domain, entity, property, is_key, source_table, source_column FROM ({_FLAT_BINDINGS})),
+k AS (SELECT DISTINCT domain, relationship, source_entity, source_property, source_table, source_column,
+             target_entity, target_property, target_table, target_column, join_condition FROM ({_KEPT_RELS}))
+SELECT domain, 'ENTITY' AS element_type, count(DISTINCT entity) AS n FROM b GROUP BY domain
+UNION ALL SELECT domain, 'PROPERTY', count(DISTINCT property) FROM b GROUP BY domain
+UNION ALL SELECT domain, 'HAS_PROPERTY', count(*) FROM b GROUP BY domain
+UNION ALL SELECT domain, 'RELATIONSHIP', count(*) FROM k GROUP BY domain
+UNION ALL SELECT domain, 'CONNECTS_FROM', count(*) FROM k GROUP BY domain
+UNION ALL SELECT domain, 'CONNECTS_TO', count(*) FROM k GROUP BY domain
+"""

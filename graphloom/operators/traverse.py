@@ -65,8 +65,9 @@ def reachable_within(adjacency: DataFrame, start: DataFrame, max_hops: int) -> D
     ``adjacency`` is :func:`undirected` output; ``start`` holds ``(label, node_key)``.
     Each round joins the frontier to the adjacency and removes visited nodes with
     an anti-join.  Every new frontier is checkpointed to the shared checkpoint
-    folder, and the visited set is the union of those frontiers, so plans stay
-    one round deep and a lost executor recomputes one round only.
+    folder (``spark.checkpoint.dir``), and the visited set is the union of those
+    frontiers, so plans stay one round deep and a lost executor recomputes one
+    round only.
     """
     frontier = start.select("label", "node_key", F.lit(0).alias("hops")).distinct().checkpoint(eager=True)
     rounds = [frontier]

@@ -14,7 +14,7 @@ from graphloom.operators import discovery as dv
 from graphloom.operators import metagraph as mg
 from graphloom.operators import profile as pf
 from graphloom.operators.validate import validate_structure
-from graphloom.session import new_run_dir
+from graphloom.session import materialize, new_run_dir
 from graphloom.sources.extracts import MAPPING_TABLE, SOURCE_TABLES, read_tables
 from graphloom.sources.extracts import catalog_table_schemas as schema_rows
 from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
@@ -98,7 +98,7 @@ KEY_VARIANT_REPORT_SQL = "\nUNION ALL\n".join(
 
 def _profile(spark, data_dir):
     tables = _tables(spark, data_dir)
-    prof = pf.profile_columns(tables).checkpoint(eager=True)
+    prof = materialize(pf.profile_columns(tables), "profile")
     return tables, prof
 
 
@@ -175,7 +175,7 @@ def discover_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def discover_join_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns referencing another table's discovered key, with the share of values found there."""
     tables, prof = _profile(spark, data_dir)
-    keys = dv.discover_keys(spark, tables, prof).checkpoint(eager=True)
+    keys = materialize(dv.discover_keys(spark, tables, prof))
     return dv.discover_join_columns(spark, tables, keys)
 
 
@@ -193,23 +193,23 @@ DISCOVER_SAME_TABLE_RELATIONSHIPS_SQL = "\nUNION ALL\n".join(
 def discover_cross_table_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier pairs one discovered join apart that never share a table, with join sizes."""
     tables, prof = _profile(spark, data_dir)
-    keys = dv.discover_keys(spark, tables, prof).checkpoint(eager=True)
-    joins = dv.discover_join_columns(spark, tables, keys).checkpoint(eager=True)
+    keys = materialize(dv.discover_keys(spark, tables, prof))
+    joins = materialize(dv.discover_join_columns(spark, tables, keys))
     return dv.cross_table_relationships(spark, tables, joins)
 
 
 def discover_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cardinality of each same-table identifier pair and its proposed direction."""
     tables, prof = _profile(spark, data_dir)
-    keys = dv.discover_keys(spark, tables, prof).checkpoint(eager=True)
+    keys = materialize(dv.discover_keys(spark, tables, prof))
     return dv.direction(tables, keys)
 
 
 def discover_category_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key-only entities proposed for category columns, with their links to the table's key."""
     tables, prof = _profile(spark, data_dir)
-    keys = dv.discover_keys(spark, tables, prof).checkpoint(eager=True)
-    roles = dv.column_roles(spark, tables, prof).checkpoint(eager=True)
+    keys = materialize(dv.discover_keys(spark, tables, prof))
+    roles = materialize(dv.column_roles(spark, tables, prof))
     return dv.category_entities(tables, keys, roles)
 
 
@@ -221,13 +221,13 @@ def discover_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     cardinality and the number of pairs each would produce.
     """
     tables, prof = _profile(spark, data_dir)
-    keys = dv.discover_keys(spark, tables, prof).checkpoint(eager=True)
-    roles = dv.column_roles(spark, tables, prof).checkpoint(eager=True)
-    deps = dv.discover_dependencies(tables).checkpoint(eager=True)
-    entities = dv.discover_entities(spark, keys, roles, deps).checkpoint(eager=True)
+    keys = materialize(dv.discover_keys(spark, tables, prof))
+    roles = materialize(dv.column_roles(spark, tables, prof))
+    deps = materialize(dv.discover_dependencies(tables))
+    entities = materialize(dv.discover_entities(spark, keys, roles, deps))
     same = dv.same_table_relationships(tables)
     dirs = dv.direction(tables, keys)
-    joins = dv.discover_join_columns(spark, tables, keys).checkpoint(eager=True)
+    joins = materialize(dv.discover_join_columns(spark, tables, keys))
     cross = dv.cross_table_relationships(spark, tables, joins)
     ent_keys = entities.where(F.col("is_key")).select("entity", F.col("source_table").alias("t"),
                                                      F.col("source_column").alias("c"))

@@ -10,22 +10,43 @@ from pyspark.sql import functions as F
 from graphloom.mapping import Mapping, Relationship
 from graphloom.operators.edges import candidate_pairs, classify_pairs, match_endpoints
 from graphloom.operators.nodes import entity_nodes
+from graphloom.session import materialize
 
 
 class GraphPlan:
-    """Nodes, node keys and edges of a mapping, as DataFrame plans (nothing runs here)."""
+    """Nodes, node keys and edges of a mapping, as DataFrame plans.
+
+    With ``materialize=True`` every edge set is computed once and written to the
+    shared work folder the first time it is asked for, so a question that walks
+    the same edges several times scans the source tables once per edge type
+    instead of once per use.  Node and key sets stay lazy: they are cheap
+    one-column projections that Spark prunes and pushes down.
+    """
 
     def __init__(self, tables: dict[str, DataFrame], mapping: Mapping,
-                 order_by: dict[str, tuple[str, ...]] | None = None):
+                 order_by: dict[str, tuple[str, ...]] | None = None, materialize: bool = False):
         self.tables = tables
         self.mapping = mapping
         self.order_by = order_by or {}
+        self.materialize = materialize
+        self._memo: dict[tuple[str, str], DataFrame] = {}
+
+    def _once(self, kind: str, name: str, build) -> DataFrame:
+        """One DataFrame per part, so repeated uses share a plan; edges are written once on request."""
+        if (kind, name) not in self._memo:
+            df = build()
+            self._memo[(kind, name)] = materialize(df, kind) if self.materialize and kind == "edges" else df
+        return self._memo[(kind, name)]
 
     def nodes(self, label: str) -> DataFrame:
-        return entity_nodes(self.tables, self.mapping.entity(label), self.order_by)
+        return self._once("nodes", label,
+                          lambda: entity_nodes(self.tables, self.mapping.entity(label), self.order_by))
 
     def keys(self, label: str) -> DataFrame:
         """Distinct non-null keys of a label over every table bound to it."""
+        return self._once("keys", label, lambda: self._keys(label))
+
+    def _keys(self, label: str) -> DataFrame:
         ent = self.mapping.entity(label)
         frames = [self.tables[b.table].select(F.col(f"`{b.key_column}`").alias("key"))
                   for b in ent.bindings]
@@ -49,6 +70,9 @@ class GraphPlan:
 
     def edges(self, name: str) -> DataFrame:
         """Kept (src, dst) pairs: both ends are nodes of the right labels."""
+        return self._once("edges", name, lambda: self._edges(name))
+
+    def _edges(self, name: str) -> DataFrame:
         r = self.relationship(name)
         pairs = self.candidates(name).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
         return match_endpoints(pairs, self.keys(r.source_entity), self.keys(r.target_entity))

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library relies on.  Adaptive execution re-plans
 # joins from runtime sizes (broadcasting a side only once it is measured small)
@@ -76,3 +76,16 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared work folder and read it back.
+
+    This cuts the lineage like a checkpoint, but the write is a single columnar
+    job (a reliable RDD checkpoint recomputes its input unless cached) and the
+    read-back gets Parquet statistics, pruning and pushdown.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"staged/{kind}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import metagraph as mg
 
+# A small entities document made up for these tests.
 ENT = {"entities": [{"entity": "Patient", "properties": [
     {"property": "Patient_ID", "is_key_property": True, "mapping_table": "visits", "mapping_column": "pid"},
     {"property": "Name", "is_key_property": False, "mapping_table": "visits", "mapping_column": "name"}]}]}
@@ -24,6 +25,8 @@ def _docs(spark, rows):
 
 
 def test_reasons_for_unreadable_documents(spark):
+    # Made up for the test: one good document, then fenced, null, truncated, mistyped and
+    # incomplete copies of it, and an empty list.
     bad_type = json.loads(json.dumps(ENT))
     bad_type["entities"][0]["properties"][0]["mapping_column"] = 5
     missing = json.loads(json.dumps(ENT))

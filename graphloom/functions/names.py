@@ -41,7 +41,3 @@ def stem_col(c: Column) -> Column:
     low = F.lower(c)
     return F.when(low.rlike(r"^[a-z]_.+$"), F.substring(low, 3, 1 << 20)).otherwise(low)
 
-
-def is_key_like_col(c: Column) -> Column:
-    s = stem_col(c)
-    return (s == F.lit("id")) | s.endswith("_id") | s.endswith("key")

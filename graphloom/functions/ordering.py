@@ -7,19 +7,6 @@ tables without provenance the caller names its own ordering columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 LINE_ORDER: tuple[str, ...] = ("extract_ts", "extract_file", "line_no")
 LINE_ID: tuple[str, ...] = ("extract_file", "line_no")
 
-
-def order_struct(cols: Sequence[str], rank: int | Column | None = None) -> Column:
-    """A struct that compares like the tuple ``(rank, *cols)``."""
-    fields = []
-    if rank is not None:
-        fields.append((rank if isinstance(rank, Column) else F.lit(rank)).alias("_rank"))
-    fields += [F.col(c).alias(f"_o{i}") for i, c in enumerate(cols)]
-    return F.struct(*fields)

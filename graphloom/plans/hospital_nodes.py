@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.mapping import Entity, TableBinding
-from graphloom.operators.nodes import NodeInput, build_nodes, node_project, node_upsert
+from graphloom.operators.nodes import NodeInput, build_nodes, node_project, node_upsert, null_key_lines
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import (APPOINTMENT, DOCTOR, HOSPITAL_GRAPH, PATIENT, PRESCRIPTION,
                                             SECOND_BATCH_FROM, before, hospital_tables)
@@ -32,8 +32,18 @@ FROM patient_visits
 
 
 def patient_nodes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One Patient node per key; properties from the key's latest visit line, nulls included."""
-    return GraphPlan(hospital_tables(spark, data_dir), HOSPITAL_GRAPH).nodes("Patient")
+    """One Patient node per key; properties from the key's latest visit line, nulls included.
+
+    The nodes are written to a new snapshot together with the visit lines dropped
+    for a null key (one row per distinct line), and read back.
+    """
+    pv = read_table(spark, data_dir, "patient_visits")
+    run = new_run_dir(spark, "patient_nodes")
+    w = SnapshotWriter(spark, run)
+    w.write_nodes("Patient", "Patient_ID", GraphPlan({"patient_visits": pv}, HOSPITAL_GRAPH).nodes("Patient"))
+    w.write_table("dropped_lines~Patient", null_key_lines(pv, "patient_id"))
+    w.commit()
+    return StoredGraph(spark, run).nodes("Patient")
 
 
 PATIENT_NODES_LATEST_SQL = f"""

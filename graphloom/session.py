@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -74,9 +73,6 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return os.path.join(data_dir, f"{name}.parquet")
-
 
 def materialize(df: DataFrame, kind: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared work folder and read it back.

@@ -70,7 +70,8 @@ class SnapshotWriter:
         the dropped pairs with their reason.  One job, no cached intermediate.
         """
         path = pairs_path(self.snapshot, src_label, rel_type, dst_label)
-        pairs.select("src", "dst", "status").write.mode("errorifexists").partitionBy("status").parquet(path)
+        (pairs.select(F.lit(rel_type).alias("relationship"), "src", "dst", "status")
+         .write.mode("errorifexists").partitionBy("status").parquet(path))
         self._entries.append(("pairs", src_label, rel_type, dst_label, None, path))
         return path
 
@@ -112,7 +113,7 @@ class StoredGraph:
             return self.spark.read.parquet(path)
         except AnalysisException:
             # No candidate pair at all: the folder holds no data file to read a schema from.
-            return self.spark.createDataFrame([], "src string, dst string, status string")
+            return self.spark.createDataFrame([], "relationship string, src string, dst string, status string")
 
     def edges(self, src_label: str, rel_type: str, dst_label: str) -> DataFrame:
         plain = self._entry("edge", src_label, rel_type, dst_label)
@@ -124,7 +125,7 @@ class StoredGraph:
         return self._pairs(pairs["path"]).where(F.col("status") == "kept").select("src", "dst")
 
     def dropped_pairs(self, src_label: str, rel_type: str, dst_label: str) -> DataFrame:
-        """(src, dst, status) of the candidate pairs that are no edge."""
+        """(relationship, src, dst, status) of the candidate pairs that are no edge."""
         path = pairs_path(self.snapshot, src_label, rel_type, dst_label)
         return self._pairs(path).where(F.col("status") != "kept")
 

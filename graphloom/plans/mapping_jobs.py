@@ -404,3 +404,35 @@ UNION ALL SELECT domain, 'RELATIONSHIP', count(*) FROM k GROUP BY domain
 UNION ALL SELECT domain, 'CONNECTS_FROM', count(*) FROM k GROUP BY domain
 UNION ALL SELECT domain, 'CONNECTS_TO', count(*) FROM k GROUP BY domain
 """
+
+
+_GENERIC = ", ".join(f"'{n}'" for n in ("related_to", "has", "is", "linked_to", "connected_to"))
+VALIDATE_MAPPING_STRUCTURE_SQL = f"""
+WITH b AS (SELECT DISTINCT entity, property, is_key, source_table AS t, source_column AS c
+           FROM ({_FLAT_BINDINGS}) WHERE domain = 'hospital'),
+r AS (SELECT DISTINCT relationship, source_entity, source_property, source_table, source_column, target_entity,
+             target_property, target_table, target_column, join_condition
+      FROM ({_REL_ROWS}) WHERE domain = 'hospital'),
+ends AS (SELECT relationship, source_entity AS entity, source_property AS property, source_table AS t,
+                source_column AS c FROM r
+         UNION ALL SELECT relationship, target_entity, target_property, target_table, target_column FROM r),
+cat AS (SELECT table_name AS t, column_name AS c FROM information_schema.columns
+        WHERE table_name IN ('patient_visits', 'prescription_record', 'doctors_record')),
+v AS (
+  SELECT 'missing_column' AS rule, entity AS subject, 1 AS w FROM b WHERE (t, c) NOT IN (SELECT t, c FROM cat)
+  UNION ALL SELECT 'missing_column', relationship, 1 FROM ends WHERE (t, c) NOT IN (SELECT t, c FROM cat)
+  UNION ALL SELECT 'key_count', entity, 1 FROM b GROUP BY entity, t
+            HAVING count(DISTINCT property) FILTER (WHERE is_key) <> 1
+  UNION ALL SELECT 'conflicting_binding', entity, count(DISTINCT c) - 1 FROM b GROUP BY entity, property, t
+            HAVING count(DISTINCT c) > 1
+  UNION ALL SELECT 'unknown_entity', relationship, 1 FROM ends WHERE entity NOT IN (SELECT entity FROM b)
+  UNION ALL SELECT 'endpoint_not_key', relationship, 1 FROM ends
+            WHERE (entity, property) NOT IN (SELECT entity, property FROM b WHERE is_key)
+  UNION ALL SELECT DISTINCT 'generic_name', relationship, 1 FROM r
+            WHERE lower(relationship) IN ({_GENERIC}) OR lower(relationship) IN (SELECT lower(entity) FROM b))
+SELECT rule, subject,
+       CASE WHEN rule IN ('missing_column', 'key_count', 'conflicting_binding') THEN 'blocking' ELSE 'warning' END
+         AS severity,
+       sum(w) AS n_violations
+FROM v GROUP BY rule, subject HAVING sum(w) > 0
+"""

@@ -288,13 +288,15 @@ def validated_mapping(spark: SparkSession, data_dir: str, domain: str, version:
 
 
 def validate_mapping_structure(spark: SparkSession, data_dir: str, domain: str = "hospital") -> DataFrame:
-    """Rule violations of a domain's merged mapping (all versions) against the catalog."""
-    docs = _docs(spark, data_dir).where(F.col("domain") == domain)
-    bindings = mg.flatten_entity_docs(docs).select(*mg.BINDING_COLUMNS).distinct()
-    rels = mg.relationship_rows(mg.flatten_relationship_docs(docs))
+    """Rule violations of a domain's merged mapping (all versions) against the catalog.
+
+    Documents are parsed once and their catalog-sized rows collected; the rules
+    run over those rows.
+    """
+    bindings, rels = mapping_rows(_docs(spark, data_dir), domain)
     catalog = catalog_frame(spark, read_tables(spark, data_dir, HOSPITAL_TABLES if domain == "hospital"
-                                          else ("professor_records", "course_records")))
-    return validate_structure(bindings, rels, catalog)
+                                               else ("professor_records", "course_records")))
+    return validate_structure(bindings_frame(spark, bindings), relationships_frame(spark, rels), catalog)
 
 
 def validate_mapping_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,21 @@ def edge_upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:
     cols = existing.columns
     new = batch.select(*cols).distinct().join(existing, cols, "left_anti")
     return existing.unionByName(new.select(*cols))
+
+
+def resolve_ends(pairs: DataFrame, side: str, nodes: DataFrame, prop: str, key: str) -> DataFrame:
+    """Replace the ``side`` column's property values by the keys of every node carrying them.
+
+    Used when a relationship names a non-key property as an endpoint: a value shared
+    by several nodes links each of them.  Pairs whose value no node carries drop out.
+    """
+    lookup = (nodes.where(_c(prop).isNotNull())
+              .select(_c(prop).cast("string").alias("__v"), _c(key).alias("__k")).distinct())
+    other = "dst" if side == "src" else "src"
+    p = pairs.withColumn("__v", F.col(side).cast("string"))
+    return p.join(lookup, "__v").select(F.col("__k").alias(side), other).select("src", "dst").distinct()
+
+
+def endpoint_values(nodes: DataFrame, prop: str) -> DataFrame:
+    """Distinct non-null values of the property an endpoint matches on."""
+    return nodes.where(_c(prop).isNotNull()).select(_c(prop).alias("key")).distinct()

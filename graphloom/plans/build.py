@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.mapping import Mapping, MappingError
-from graphloom.operators.edges import KEPT, candidate_pairs, classify_pairs, edge_upsert
+from graphloom.operators.edges import (KEPT, candidate_pairs, classify_pairs, edge_upsert, endpoint_values,
+                                       resolve_ends)
 from graphloom.operators.nodes import entity_nodes, node_upsert
 from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
 
@@ -67,6 +68,33 @@ def _null_key_lines(tables: dict[str, DataFrame], mapping: Mapping, label: str)
     return out
 
 
+def classified_edges(pairs: DataFrame, rel, mapping: Mapping, graph: StoredGraph) -> DataFrame:
+    """(src, dst, status) for a relationship's candidate pairs against stored nodes.
+
+    An end matches node keys, or, when the relationship names a non-key property,
+    that property's values; kept pairs then link every node carrying the value.
+    """
+    ends = []
+    for ent_name, prop in ((rel.source_entity, rel.source_property), (rel.target_entity, rel.target_property)):
+        ent = mapping.entity(ent_name)
+        nodes = graph.nodes(ent_name)
+        by_key = prop == ent.key_property or prop not in nodes.columns
+        ends.append((nodes, prop, ent.key_property, by_key))
+    (sn, sp, sk, s_by_key), (tn, tp, tk, t_by_key) = ends
+    status = classify_pairs(pairs, sn.select(sk) if s_by_key else endpoint_values(sn, sp),
+                            tn.select(tk) if t_by_key else endpoint_values(tn, tp))
+    if s_by_key and t_by_key:
+        return status
+    kept = status.where(F.col("status") == KEPT).select("src", "dst")
+    if not s_by_key:
+        kept = resolve_ends(kept, "src", sn, sp, sk)
+    if not t_by_key:
+        kept = resolve_ends(kept, "dst", tn, tp, tk)
+    dropped = status.where(F.col("status") != KEPT)
+    return kept.select(F.col("src").cast("string"), F.col("dst").cast("string"), F.lit(KEPT).alias("status")) \
+        .unionByName(dropped.select(F.col("src").cast("string"), F.col("dst").cast("string"), "status"))
+
+
 def build_graph(spark: SparkSession, tables: dict[str, DataFrame], mapping: Mapping, snapshot: str,
                 order_by: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Build every node and edge of ``mapping`` into ``snapshot``; return the build report.
@@ -79,11 +107,8 @@ def build_graph(spark: SparkSession, tables: dict[str, DataFrame], mapping: Mapp
         w.write_nodes(e.name, e.key_property, entity_nodes(tables, e, order_by))
     stored = StoredGraph(spark, snapshot)
     for r in mapping.relationships:
-        src_key = mapping.entity(r.source_entity).key_property
-        dst_key = mapping.entity(r.target_entity).key_property
-        pairs = classify_pairs(candidate_pairs(tables, r), stored.nodes(r.source_entity).select(src_key),
-                               stored.nodes(r.target_entity).select(dst_key))
-        w.write_classified_pairs(r.source_entity, r.name, r.target_entity, pairs)
+        w.write_classified_pairs(r.source_entity, r.name, r.target_entity,
+                                 classified_edges(candidate_pairs(tables, r), r, mapping, stored))
     w.commit()
     return build_report(spark, tables, mapping, snapshot)
 
@@ -134,10 +159,7 @@ def upsert_graph(spark: SparkSession, stored_snapshot: str, batch_tables: dict[s
         w.write_nodes(e.name, e.key_property, merged)
     new = StoredGraph(spark, snapshot)
     for r in mapping.relationships:
-        src_key = mapping.entity(r.source_entity).key_property
-        dst_key = mapping.entity(r.target_entity).key_property
-        pairs = classify_pairs(candidate_pairs(batch_tables, r), new.nodes(r.source_entity).select(src_key),
-                               new.nodes(r.target_entity).select(dst_key))
+        pairs = classified_edges(candidate_pairs(batch_tables, r), r, mapping, new)
         kept = pairs.where(F.col("status") == KEPT).select("src", "dst")
         w.write_edges(r.source_entity, r.name, r.target_entity,
                       edge_upsert(old.edges(r.source_entity, r.name, r.target_entity), kept))

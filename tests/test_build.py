@@ -116,3 +116,15 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
     text = _plan_text(hospital_edges.writes_edges(spark, sf001))
     assert "comments" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_relationship_on_a_non_key_property_links_every_carrier(spark):
+    from graphloom.mapping import Mapping, Relationship
+    from graphloom.plans.hospital_model import APPOINTMENT, PATIENT
+    tables = _clinic(spark)
+    by_name = Relationship("Attends_By_Name", "Patient", "Patient_Name", "patient_visits", "patient_name",
+                           "Appointment", "Appointment_ID", "patient_visits", "appointment_id")
+    snap = new_run_dir(spark, "test-graph")
+    build_graph(spark, tables, Mapping((PATIENT, APPOINTMENT), (by_name,)), snap)
+    edges = {tuple(r) for r in StoredGraph(spark, snap).edges("Patient", "Attends_By_Name", "Appointment").collect()}
+    assert ("P001", "A1001") in edges and ("P001", "A1005") in edges and len(edges) == 5

@@ -96,12 +96,18 @@ def classified_edges(pairs: DataFrame, rel, mapping: Mapping, graph: StoredGraph
 
 
 def build_graph(spark: SparkSession, tables: dict[str, DataFrame], mapping: Mapping, snapshot: str,
-                order_by: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+                order_by: dict[str, tuple[str, ...]] | None = None, strict_keys: bool = False) -> DataFrame:
     """Build every node and edge of ``mapping`` into ``snapshot``; return the build report.
 
     Report rows: (element, name, n_rows, n_dropped) per label and relationship.
+    Lines with a null key are dropped and counted; with ``strict_keys`` the build
+    fails instead, naming the entity, before anything is written.
     """
     check_mapping_against(tables, mapping)
+    if strict_keys:
+        for e in mapping.entities:
+            if _null_key_lines(tables, mapping, e.name).limit(1).count():
+                raise MappingError(f"entity {e.name!r} has lines with a null key")
     w = SnapshotWriter(spark, snapshot)
     for e in mapping.entities:
         w.write_nodes(e.name, e.key_property, entity_nodes(tables, e, order_by))

@@ -107,3 +107,17 @@ def list_tables(spark: SparkSession, folder: str, extension: str = "csv") -> lis
     names = files.select(
         F.regexp_extract("path", rf"([^/]+)\.{extension}$", 1).alias("table"), "path")
     return sorted((r["table"], r["path"]) for r in names.collect())
+
+
+def catalog_folder(spark: SparkSession, folder: str, extension: str = "csv") -> DataFrame:
+    """(table_name, ordinal, column_name, data_type) for every table file of a folder.
+
+    Tables are found by their real extension and sorted by name; for CSV only the
+    header is read, so every column is a string as a header-only read gives it.
+    """
+    rows = []
+    for name, path in list_tables(spark, folder, extension):
+        reader = spark.read.option("header", True) if extension == "csv" else spark.read
+        schema = reader.format(extension).load(path).schema
+        rows += [(name, i, f.name, simple_type(f.dataType)) for i, f in enumerate(schema.fields, 1)]
+    return spark.createDataFrame(rows, "table_name string, ordinal int, column_name string, data_type string")

@@ -128,3 +128,14 @@ def test_relationship_on_a_non_key_property_links_every_carrier(spark):
     build_graph(spark, tables, Mapping((PATIENT, APPOINTMENT), (by_name,)), snap)
     edges = {tuple(r) for r in StoredGraph(spark, snap).edges("Patient", "Attends_By_Name", "Appointment").collect()}
     assert ("P001", "A1001") in edges and ("P001", "A1005") in edges and len(edges) == 5
+
+
+def test_strict_keys_fail_on_a_null_key(spark):
+    tables = _clinic(spark)
+    tables["doctors_record"] = tables["doctors_record"].unionByName(spark.createDataFrame(
+        [(None, "Dr. Nobody", None, "d.csv", 9, TS)], tables["doctors_record"].schema))
+    with pytest.raises(MappingError, match="Doctor"):
+        build_graph(spark, tables, HOSPITAL_GRAPH, new_run_dir(spark, "test-graph"), strict_keys=True)
+    report = {r["name"]: r["n_dropped"] for r in
+              build_graph(spark, tables, HOSPITAL_GRAPH, new_run_dir(spark, "test-graph")).collect()}
+    assert report["Doctor"] == 1

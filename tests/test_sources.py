@@ -34,3 +34,15 @@ def test_rematch_resolves_pairs_once_the_doctor_is_registered(spark):
         f"{data}/prescription_record.parquet")
     got = [tuple(r) for r in hospital_edges.rematch_dropped_pairs(spark, data).collect()]
     assert got == [("D2", "A2")]
+
+
+def test_folder_catalog_reads_headers_only(spark):
+    from graphloom.sources.extracts import catalog_folder
+    folder = tempfile.mkdtemp(prefix="csv-test-")
+    for name, text in (("visits.csv", "Appointment_ID,Patient_ID\nA1,P1\n"), ("doctors.csv", "Doctor_ID\n"),
+                       ("readme.txt", "x\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = [tuple(r) for r in catalog_folder(spark, folder).collect()]
+    assert got == [("doctors", 1, "Doctor_ID", "string"), ("visits", 1, "Appointment_ID", "string"),
+                   ("visits", 2, "Patient_ID", "string")]

@@ -30,16 +30,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_log(spark: SparkSession, log_dir: str, schema: str, before_batch: int | None = None) -> DataFrame:
-    """All rows of a batch log, optionally only batches before ``before_batch``."""
+def read_log(spark: SparkSession, log_dir: str, schema: str, before_batch: int | None = None,
+             after_batch: int | None = None) -> DataFrame:
+    """All rows of a batch log, optionally only batches in ``(after_batch, before_batch)``."""
     if not path_exists(spark, log_dir):
         return spark.createDataFrame([], schema)
     df = spark.read.schema(f"{schema}, batch_id long").parquet(log_dir)
     if before_batch is not None:
         df = df.where(F.col("batch_id") < before_batch)
+    if after_batch is not None:
+        df = df.where(F.col("batch_id") > after_batch)
     return df.drop("batch_id")
 
 
+def latest_batch_folder(spark: SparkSession, log_dir: str, before_batch: int | None = None) -> int | None:
+    """Largest batch id with a folder in ``log_dir`` (below ``before_batch`` if given), or None."""
+    if not path_exists(spark, log_dir):
+        return None
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    if before_batch is not None:
+        ids = [i for i in ids if i < before_batch]
+    return max(ids) if ids else None
+
+
 def run_available(query_builder) -> None:
     """Start a query that processes every file available now, and wait for it to finish."""
     q = query_builder.trigger(availableNow=True).start()

@@ -6,6 +6,10 @@ order, to a change log: an upsert by log.  Reading the nodes takes, per node,
 the change with the latest line order, so a line that arrives after a later
 one changes nothing and the result does not depend on arrival order or batch
 size.  Lines without a key are written to a dropped-lines log.
+
+Every ``compact_every`` batches the log is folded into a compacted node table
+(``compacted/batch_id=N`` holds the latest change per node up to batch N), so
+reads cost the compacted table plus the changes after it, not the whole history.
 """
 
 from __future__ import annotations
@@ -14,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.sources.extracts import declared_schema
-from graphloom.streaming.common import file_stream, read_log, run_available, write_batch
+from graphloom.streaming.common import (batch_path, file_stream, latest_batch_folder, read_log, run_available,
+                                       write_batch)
 
 # (label, key column, [(property, column)]) of the two entities the visits extract holds.
 VISIT_ENTITIES = (
@@ -45,7 +50,7 @@ def node_changes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_visit_node_stream(spark: SparkSession, source_dir: str, state_dir: str,
-                          files_per_batch: int | None = None) -> None:
+                          files_per_batch: int | None = None, compact_every: int = 8) -> None:
     """Process every visit file available in ``source_dir``; resumes from ``state_dir``."""
     stream = file_stream(spark, source_dir, declared_schema("patient_visits"), files_per_batch)
 
@@ -53,15 +58,34 @@ def run_visit_node_stream(spark: SparkSession, source_dir: str, state_dir: str,
         changes, dropped = node_changes(batch)
         write_batch(changes, f"{state_dir}/changes", batch_id)
         write_batch(dropped, f"{state_dir}/dropped", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(spark, state_dir, batch_id)
 
     run_available(stream.writeStream.foreachBatch(upsert)
                   .option("checkpointLocation", f"{state_dir}/checkpoint"))
 
 
+def _latest_changes(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
+    """Latest change per node over the newest compaction (below ``upto``) and the changes after it."""
+    before = None if upto is None else upto + 1
+    base = latest_batch_folder(spark, f"{state_dir}/compacted", before)
+    changes = read_log(spark, f"{state_dir}/changes", CHANGE_SCHEMA, before_batch=before, after_batch=base)
+    if base is not None:
+        changes = spark.read.schema(CHANGE_SCHEMA).parquet(batch_path(f"{state_dir}/compacted", base)).unionByName(
+            changes)
+    return changes.groupBy("label", "node_key").agg(F.max_by("props", "ord").alias("props"),
+                                                    F.max("ord").alias("ord"))
+
+
+def compact(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Fold every change up to ``batch_id`` into ``compacted/batch_id=<batch_id>``."""
+    write_batch(_latest_changes(spark, state_dir, batch_id).select("label", "node_key", "ord", "props"),
+                f"{state_dir}/compacted", batch_id)
+
+
 def current_nodes(spark: SparkSession, state_dir: str) -> DataFrame:
     """(label, node_key, property, value) for every node property that is not null."""
-    changes = read_log(spark, f"{state_dir}/changes", CHANGE_SCHEMA)
-    latest = changes.groupBy("label", "node_key").agg(F.max_by("props", "ord").alias("props"))
+    latest = _latest_changes(spark, state_dir)
     return (latest.select("label", "node_key", F.explode("props").alias("p"))
             .select("label", "node_key", "p.property", "p.value").where(F.col("value").isNotNull()))
 

@@ -68,3 +68,18 @@ def test_writes_joins_however_late_either_side_arrives(spark):
     _write(spark.createDataFrame([("RX2", "c", "t", "A2", "p2.csv", 2, T2)], rx_schema), rx)
     run_writes_stream(spark, visits, rx, doctors, state)
     assert [tuple(r) for r in current_edges(spark, state).collect()] == [("D1", "RX1")]
+
+
+def test_compaction_keeps_the_same_nodes(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    land, state = f"{root}/landing", f"{root}/state"
+    for i in range(5):
+        ts = datetime(2024, 1, 1 + i)
+        _write(_visits(spark, [(f"A{i % 2}", f"2024-01-0{i + 1}", "P1", f"Name {i}", str(40 + i), "D1", None,
+                                f"f{i}.csv", 2, ts)]), land)
+    run_visit_node_stream(spark, land, state, files_per_batch=1, compact_every=2)
+    got = {(r["label"], r["node_key"], r["property"]): r["value"] for r in current_nodes(spark, state).collect()}
+    assert got == {("Patient", "P1", "Patient_Name"): "Name 4", ("Patient", "P1", "Patient_Age"): "44",
+                   ("Appointment", "A0", "Appointment_Date"): "2024-01-05",
+                   ("Appointment", "A1", "Appointment_Date"): "2024-01-04"}
+    assert spark.read.parquet(f"{state}/compacted").select("batch_id").distinct().count() == 2

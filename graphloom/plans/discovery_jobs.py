@@ -360,3 +360,29 @@ WHERE r.table_name = '{t}' AND r.column_name = '{c}' AND r.role = 'category'""")
 
 
 DISCOVER_CATEGORY_ENTITIES_SQL = _category_sql()
+
+
+DISCOVER_ENTITIES_SQL = f"""
+WITH keys AS ({DISCOVER_KEYS_SQL}),
+roles AS ({DISCOVER_COLUMN_ROLES_SQL}),
+deps AS ({DISCOVER_DEPENDENCIES_SQL}),
+cat AS (SELECT * FROM (VALUES {_CATALOG_VALUES}) AS c(table_name, column_name, ordinal)),
+ids AS (SELECT r.table_name, r.column_name, c.ordinal,
+               CASE WHEN {_stem_sql("r.column_name")} = 'id' THEN lower(r.table_name) || '_id'
+                    ELSE {_stem_sql("r.column_name")} END AS entity
+        FROM roles r JOIN cat c USING (table_name, column_name) WHERE r.role = 'identifier'),
+key_stems AS (SELECT i.entity, i.table_name FROM keys k JOIN ids i
+              ON i.table_name = k.table_name AND i.column_name = k.key_column),
+sourced AS (SELECT entity, table_name FROM key_stems
+            UNION SELECT entity, table_name FROM ids WHERE entity NOT IN (SELECT entity FROM key_stems)),
+key_bindings AS (SELECT i.* FROM ids i JOIN sourced s USING (entity, table_name)),
+owners AS (SELECT kb.entity, kb.table_name, d.column_name AS prop, d.n_keys, kb.ordinal
+           FROM key_bindings kb JOIN deps d ON d.table_name = kb.table_name AND d.key_column = kb.column_name
+           JOIN roles r ON r.table_name = d.table_name AND r.column_name = d.column_name
+           WHERE d.determines AND r.role = 'property'
+           QUALIFY row_number() OVER (PARTITION BY kb.table_name, d.column_name ORDER BY d.n_keys, kb.ordinal) = 1)
+SELECT entity, column_name AS property, true AS is_key, table_name AS source_table, column_name AS source_column
+FROM key_bindings
+UNION ALL
+SELECT entity, prop, false, table_name, prop FROM owners
+"""

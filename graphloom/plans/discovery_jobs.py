@@ -386,3 +386,38 @@ FROM key_bindings
 UNION ALL
 SELECT entity, prop, false, table_name, prop FROM owners
 """
+
+
+def _cross_sql() -> str:
+    together = set()
+    for t_, cols in SOURCE_TABLES.items():
+        st = {stem(c, t_) for c in cols if is_key_like(c)}
+        together |= {(a, b) for a in st for b in st}
+    parts = []
+    for tbl, cols in SOURCE_TABLES.items():
+        for c in cols:
+            for u in SOURCE_TABLES:
+                if u == tbl:
+                    continue
+                for k in _ids(u):
+                    if stem(c, tbl) != stem(k, u):
+                        continue
+                    for a in _ids(tbl):
+                        if a == c:
+                            continue
+                        for b in _ids(u):
+                            if b == k or (stem(a, tbl), stem(b, u)) in together:
+                                continue
+                            lt, ut = _lines_sql(tbl), _lines_sql(u)
+                            parts.append(f"""SELECT '{tbl}' AS left_table, '{a}' AS left_column, '{c}' AS join_column,
+  '{u}' AS right_table, '{b}' AS right_column,
+  (SELECT coalesce(sum(x.n * y.n), 0) FROM (SELECT {c} AS v, count(*) AS n FROM {lt} WHERE {c} IS NOT NULL GROUP BY 1) x
+     JOIN (SELECT {k} AS v, count(*) AS n FROM {ut} WHERE {k} IS NOT NULL GROUP BY 1) y USING (v)) AS join_size,
+  (SELECT count(*) FROM (SELECT DISTINCT l.{a}, r.{b} FROM {lt} l JOIN {ut} r ON l.{c} = r.{k}
+     WHERE l.{a} IS NOT NULL AND r.{b} IS NOT NULL)) AS n_pairs
+FROM (SELECT 1) WHERE ('{tbl}', '{c}', '{u}', '{k}') IN
+  (SELECT table_name, column_name, ref_table, ref_column FROM joins WHERE is_join)""")
+    return f"WITH joins AS ({DISCOVER_JOIN_COLUMNS_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+DISCOVER_CROSS_TABLE_RELATIONSHIPS_SQL = _cross_sql()

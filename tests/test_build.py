@@ -139,3 +139,17 @@ def test_strict_keys_fail_on_a_null_key(spark):
     report = {r["name"]: r["n_dropped"] for r in
               build_graph(spark, tables, HOSPITAL_GRAPH, new_run_dir(spark, "test-graph")).collect()}
     assert report["Doctor"] == 1
+
+
+PLAN_CHECKED = ["attends_edges", "yields_edges", "handles_endpoint_check", "node_property_conflicts",
+                "node_property_census", "last_appointment", "busiest_doctors", "same_day_doctor_pairs",
+                "profile_columns", "key_variant_report", "hot_key_scan", "discover_dependencies",
+                "department_courses", "customer_part_purchases", "appointment_versions", "visit_entity_split"]
+
+
+@pytest.mark.parametrize("name", PLAN_CHECKED)
+def test_job_plans_have_no_python_or_cartesian_steps(spark, sf001, name):
+    from graphloom.__main__ import jobs
+    text = _plan_text(jobs()[name](spark, sf001))
+    for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert bad not in text, (name, bad)

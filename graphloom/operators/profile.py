@@ -138,11 +138,26 @@ def hot_values(tables: dict[str, DataFrame], min_share: float = 0.01) -> DataFra
     """(table_name, column_name, value, share_estimate) for identifier values holding at least
     ``min_share`` of their table's stored rows (copies included; nulls are not values).
 
-    Counts are exact: one aggregation on (column, value) with map-side partial
-    counts, so a value holding a third of a table costs one row per task.
+    Candidates come from ``freqItems`` at half the threshold: a frequent-items pass
+    that keeps at most ``1 / support`` counters per column and task, and misses no
+    value more frequent than its support.  Only those candidates (a set bounded by
+    construction) are broadcast and counted exactly, so the job never shuffles the
+    table's distinct identifier values.
     """
+    spark = next(iter(tables.values())).sparkSession
+    support = min_share / 2
+    candidates = []
+    for name, df in tables.items():
+        ids = identifier_columns(df)
+        if not ids:
+            continue
+        found = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in ids]).stat.freqItems(ids, support)
+        row = found.collect()[0]
+        for c in ids:
+            candidates += [(name, c, v) for v in row[f"{c}_freqItems"] if v is not None]
+    cand = spark.createDataFrame(candidates, "table_name string, column_name string, value string")
     s = stacked(tables, {n: identifier_columns(df) for n, df in tables.items()})
-    counts = (s.where(F.col("value").isNotNull())
+    counts = (s.join(F.broadcast(cand), ["table_name", "column_name", "value"], "left_semi")
               .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")))
     totals = None
     for name, df in tables.items():

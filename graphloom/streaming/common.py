@@ -60,9 +60,22 @@ def latest_batch_folder(spark: SparkSession, log_dir: str, before_batch: int | N
     return max(ids) if ids else None
 
 
-def run_available(query_builder) -> None:
-    """Start a query that processes every file available now, and wait for it to finish."""
-    q = query_builder.trigger(availableNow=True).start()
+def run_available(query_builder, state_partitions: int | None = None) -> None:
+    """Start a query that processes every file available now, and wait for it to finish.
+
+    ``state_partitions`` sets the number of state partitions when the checkpoint is
+    new (Spark keeps the number recorded in an existing checkpoint); by default the
+    session's shuffle partitions are used.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if state_partitions else None
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        q = query_builder.trigger(availableNow=True).start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

@@ -29,7 +29,7 @@ def _append_new_edges(state_dir: str):
 
 
 def run_handles_stream(spark: SparkSession, visits_dir: str, doctors_dir: str, state_dir: str,
-                       files_per_batch: int | None = None) -> None:
+                       files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
     """Doctor -Handles-> Appointment from visit and doctor streams; resumes from ``state_dir``."""
     visits = (file_stream(spark, visits_dir, declared_schema("patient_visits"), files_per_batch)
               .where(F.col("doctor_id").isNotNull() & F.col("appointment_id").isNotNull())
@@ -38,11 +38,12 @@ def run_handles_stream(spark: SparkSession, visits_dir: str, doctors_dir: str, s
                .where(F.col("doctor_id").isNotNull()).select(F.col("doctor_id").alias("d")))
     joined = visits.join(doctors, visits.src == doctors.d).select("src", "dst")
     run_available(joined.writeStream.foreachBatch(_append_new_edges(state_dir))
-                  .option("checkpointLocation", f"{state_dir}/checkpoint"))
+                  .option("checkpointLocation", f"{state_dir}/checkpoint"), state_partitions)
 
 
 def run_writes_stream(spark: SparkSession, visits_dir: str, prescriptions_dir: str, doctors: DataFrame,
-                      state_dir: str, files_per_batch: int | None = None) -> None:
+                      state_dir: str, files_per_batch: int | None = None,
+                      state_partitions: int | None = None) -> None:
     """Doctor -Writes-> Prescription from visit and prescription streams joined on the appointment.
 
     ``doctors`` is the doctor register as a table; a pair is kept when its doctor
@@ -61,7 +62,8 @@ def run_writes_stream(spark: SparkSession, visits_dir: str, prescriptions_dir: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         append(batch.join(registered, "src", "left_semi"), batch_id)
 
-    run_available(joined.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    run_available(joined.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_dir}/checkpoint"),
+                  state_partitions)
 
 
 def current_edges(spark: SparkSession, state_dir: str) -> DataFrame:

@@ -148,7 +148,10 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
                      for r in _read_ranges(archive, zip(rows["offset"], rows["length"], strict=True))]
         return pd.DataFrame(found, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return index.select("archive", "offset", "length").groupBy("archive").applyInPandas(read, _PAGES)
+    # A fixed number of partitions: the index is small, but each of its rows stands for a read.
+    archives = index.select("archive").distinct().count()
+    return (index.select("archive", "offset", "length").repartition(max(archives, 1), "archive")
+            .groupBy("archive").applyInPandas(read, _PAGES))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ from graphloom.session import new_run_dir
 
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
-BYTES_PER_PART = 32 << 20
-_HELD_KEYS = 1 << 23
+BYTES_PER_PART = 16 << 20
+_HELD_KEYS = 1 << 22
 _PACKED = "part int, keys binary, counts binary"
 
 
@@ -210,11 +210,11 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     def merge_pairs(rows: pd.DataFrame) -> pd.DataFrame:
         codes, counts = _merged(rows)
         both = _unmix(codes)
-        times = np.stack([counts, counts == 1, counts == 2, counts > 2, np.zeros_like(counts)], axis=1)
-        before = np.zeros_like(times)
-        before[:, 4] = 1
-        ids, sums = sum_by_key(np.concatenate([both >> np.uint64(32), both & np.uint64(0xFFFFFFFF)]),
-                               np.concatenate([times, before]).astype(np.int64))
+        first, followed = sum_by_key(both >> np.uint64(32), np.stack(
+            [counts, counts == 1, counts == 2, counts > 2], axis=1, dtype=np.int32, casting="unsafe"))
+        second, before = count_keys(both & np.uint64(0xFFFFFFFF))
+        ids, sums = sum_by_key(np.concatenate([first, second]), np.concatenate(
+            [np.pad(followed, ((0, 0), (0, 1))), np.pad(before[:, None], ((0, 0), (4, 0)))]))
         cuts = np.searchsorted(ids, offsets.astype(np.uint64))
         files = save_array(folder, codes), save_array(folder, counts.astype(np.uint32))
         return pd.DataFrame(

@@ -59,6 +59,11 @@ def _prefix(sizes: np.ndarray) -> np.ndarray:
     return np.where(sizes < SIMILARITY / (1 - SIMILARITY) - 1e-9, 0, sizes - least + 1)
 
 
+def _short(words: np.ndarray) -> np.ndarray:
+    """The upper 32 bits of word codes; two words of a pair of lines share them with a chance below one in a million."""
+    return (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
 def _lists(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     """The first ``sizes`` values of each line as lists."""
     ends = np.cumsum(sizes)
@@ -105,7 +110,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     no lines; rows that share an id are reported together; null ids come first.
 
     Equal sets are joined once.  A first join over the rarest words only marks sets that may have a partner, by
-    size, position and parity of words; a second one, over marked sets with all their words, checks the overlap.
+    size, position and parity of words; a second one, over marked sets with all their words, counts the overlap.
     Both are semi-joins, which stop at a set's first partner, so no pairs of a large group are written out.
     """
     spark = docs.sparkSession
@@ -121,8 +126,7 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(first + lines.text)), pa.array(lines.line_no, pa.int32()),
                     pa.array(lines.set_id), pa.array(lines.sizes, pa.int32()), pa.array(lines.bits),
-                    _lists((lines.words >> np.uint64(32)).astype(np.uint32).view(np.int32), lines.begins,
-                           _prefix(lines.sizes))], schema.names)
+                    _lists(_short(lines.words), lines.begins, _prefix(lines.sizes))], schema.names)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(first + empty)), *(pa.nulls(len(empty), t) for t in kinds)], schema.names)
 
@@ -138,10 +142,11 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
 
     rows = sets.select("set_id", "size", "bits", F.posexplode("rarest").alias("at", "word"))
     least = _least_overlap(F.col("a.size"), F.col("b.size"))
-    marked = rows.alias("a").join(
+    marked = materialize(rows.alias("a").join(
         rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
         & _may_match(least) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-                               <= F.col("a.size") + F.col("b.size") - 2 * least), "left_semi").select("set_id")
+                               <= F.col("a.size") + F.col("b.size") - 2 * least), "left_semi")
+        .select("set_id", "size", "word"), "marked-lines")
     wanted = spark.sparkContext.broadcast(_id_filter(marked))
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,16 +158,15 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
                 mine = mine[np.unique(found.set_id[mine], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.set_id[mine]),
-                     _lists(found.words.view(np.int64), found.begins[mine], found.sizes[mine])], ["set_id", "words"])
+                     _lists(_short(found.words), found.begins[mine], found.sizes[mine])], ["set_id", "words"])
 
-    spelled = docs.select("text").mapInArrow(spell_out, "set_id long, words array<long>").groupBy("set_id").agg(
-        F.first("words").alias("words"))
-    full = materialize(spelled.join(sets, "set_id").select("set_id", "first", "size", "words", "rarest"), "line-words")
-    rows = full.select("set_id", "first", "size", "words", F.posexplode("rarest").alias("at", "word"))
+    spelled = docs.select("text").mapInArrow(spell_out, "set_id long, words array<int>").groupBy("set_id").agg(
+        F.first("words").alias("words")).join(sets.select("set_id", "first"), "set_id")
+    rows = materialize(spelled, "line-words").join(marked, "set_id")
     near = materialize(rows.alias("a").join(
-        rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("b.first") < F.col("a.first"))
-        & _may_match(least) & (F.size(F.array_intersect("a.words", "b.words")) >= least), "left_semi")
-        .select("set_id").distinct(), "near-lines")
+        rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
+        & (F.col("b.first") < F.col("a.first")) & (F.size(F.array_intersect("a.words", "b.words")) >= least),
+        "left_semi").select("set_id").distinct(), "near-lines")
     verdicts = materialize(sets.select("set_id", "first").join(near.withColumn("near", F.lit(True)), "set_id", "left"),
                            "line-verdicts")
     repeats = F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first"))

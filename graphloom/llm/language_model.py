@@ -25,7 +25,7 @@ from graphloom.session import new_run_dir
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 BYTES_PER_PART = 16 << 20
-_HELD_KEYS = 1 << 22
+_HELD_KEYS = 1 << 21
 _PACKED = "part int, keys binary, counts binary"
 
 

@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _POWERS: dict[int, np.ndarray] = {}

@@ -8,6 +8,14 @@ from urllib.parse import urlparse
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Let this session send at most 1,000 rows at once to Python, which bounds a task's memory where texts are long."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= 1000:
+        spark.conf.set(name, "1000")
 
 
 def locate(uri: str) -> tuple[fs.FileSystem, str]:

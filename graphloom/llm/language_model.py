@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.llm.arrays import (count_keys, map_array, pack, pack_sorted, save_array, sum_by_key, unpack,
-                                  unpack_sorted)
+                                  unpack_sorted, use_small_batches)
 from graphloom.llm.words import hash_words, mix, text_groups
 from graphloom.session import new_run_dir
 
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
 BYTES_PER_PART = 16 << 20
-_HELD_KEYS = 1 << 21
+_HELD_KEYS = 3 << 19
 _PACKED = "part int, keys binary, counts binary"
 
 
@@ -331,6 +331,7 @@ def score_held_out(docs: DataFrame, folds: int = 7, held_fold: int = 2) -> DataF
 
     A document's fold is the CRC-32 of its id, written as text, modulo ``folds``; a null id counts as empty text.
     """
+    use_small_batches(docs.sparkSession)
     fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % folds
     model = train_ngram_model(docs.where(fold != held_fold))
     return score_texts(docs.select("doc_id", "text", (fold == held_fold).alias("held_out")), model,

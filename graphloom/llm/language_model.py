@@ -24,7 +24,8 @@ from graphloom.session import new_run_dir
 
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
-BYTES_PER_PART = 16 << 20
+# Parts for each shuffle partition of the session, whose number sets how much a task holds.
+PARTS_PER_PARTITION = 4
 _HELD_KEYS = 3 << 19
 _PACKED = "part int, keys binary, counts binary"
 
@@ -179,8 +180,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     spark = texts.sparkSession
     folder = new_run_dir(spark, "ngram-model")
     texts = texts.select("text")
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BYTES_PER_PART
+    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def merge_words(rows: pd.DataFrame) -> pd.DataFrame:
         codes, counts = _merged(rows)

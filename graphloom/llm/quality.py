@@ -148,8 +148,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most_labelled: int =
             .select("doc_id", "quality", "views.*").collect())
     rows.sort(key=lambda r: (crc32(str(r["doc_id"]).encode()), r["doc_id"], r["content"]))
     split = [[r for r in rows if (r["quality"] is None) == unknown] for unknown in (False, True)]
-    known, unknown = (tuple(np.array([np.frombuffer(r[c], dtype=np.float32) for r in part], dtype=np.float64)
-                            .reshape(len(part), -1) for c in ("content", "metadata")) for part in split)
+    known, unknown = (tuple(
+        np.array([np.frombuffer(r[c], dtype=np.float32) for r in part], dtype=np.float64) if part else np.empty((0, 0))
+        for c in ("content", "metadata")) for part in split)
     return co_train(known, np.array([int(r["quality"] > 0) for r in split[0]]), unknown)
 
 

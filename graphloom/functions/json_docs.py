@@ -38,7 +38,7 @@ RELATIONSHIP_DOC_SCHEMA = (
 # Fields whose JSON type is checked (every other type is a shape error).
 _ENTITY_TYPES = {"entity": "STRING", "property": "STRING", "is_key_property": "BOOLEAN",
                  "mapping_table": "STRING", "mapping_column": "STRING"}
-_RELATIONSHIP_TYPES = {f: "STRING" for f in RELATIONSHIP_FIELDS}
+_RELATIONSHIP_TYPES = {f: "STRING" for f in RELATIONSHIP_FIELDS} | {"joining_condition": "(?:STRING|VOID)"}
 
 
 def strip_fence(body: Column) -> Column:
@@ -81,7 +81,8 @@ def relationship_doc_status(body: Column) -> tuple[Column, Column]:
     fields_ok = F.forall(
         parsed["relationships"],
         lambda r: _all_not_null(r, RELATIONSHIP_FIELDS),
-    )
+    ) & F.forall(F.from_json(F.get_json_object(text, "$.relationships"), "array<map<string,string>>"),
+                 lambda r: F.map_contains_key(r, "joining_condition"))
     shape_ok = (parsed["relationships"].isNotNull() & fields_ok
                 & _types_ok(F.schema_of_variant(variant), _RELATIONSHIP_TYPES))
     reason = (F.when(body.isNull(), F.lit("null_body"))

@@ -11,16 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from graphloom.functions.names import is_key_like
 from graphloom.sources.extracts import PROVENANCE_COLUMNS, distinct_lines
 
-# A value screen: relative standard deviation of the HyperLogLog estimate, and the
-# estimate under which a column is recounted exactly (small counts must be exact).
-HLL_RSD = 0.01
-EXACT_RECOUNT_BELOW = 1000
+# Distinct values are estimated from sketches of up to 2^14 hashes, exact below that number.
+SKETCH_BITS = 14
 
 
 def data_columns(df: DataFrame) -> list[str]:
@@ -59,32 +57,39 @@ def stacked(tables: dict[str, DataFrame], columns: dict[str, Sequence[str]] | No
     return out
 
 
+def _every_column(tables: dict[str, DataFrame], counts: DataFrame) -> DataFrame:
+    """``counts`` with a row of zeros for each data column it lacks, as those of empty tables."""
+    catalog = next(iter(tables.values())).sparkSession.createDataFrame(
+        [(t, c, i) for t, df in tables.items() for i, c in enumerate(data_columns(df), 1)],
+        "table_name string, column_name string, ordinal int")
+    return F.broadcast(catalog).join(counts, ["table_name", "column_name"], "left").fillna(
+        0, [c for c in counts.columns if c.startswith("n_") or c == "distinct_estimate"])
+
+
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, ordinal, n_lines, n_null, n_distinct) over distinct lines."""
-    values = (stacked(lines(tables)).groupBy("table_name", "column_name", "ordinal", "value")
+    values = (stacked(lines(tables)).groupBy("table_name", "column_name", "value")
               .agg(F.count(F.lit(1)).alias("n")))
-    return values.groupBy("table_name", "column_name", "ordinal").agg(
+    return _every_column(tables, values.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("n_lines"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),
-        F.count("value").cast("bigint").alias("n_distinct"))
+        F.count("value").cast("bigint").alias("n_distinct")))
+
+
+def _distinct_estimate(value: Column) -> Column:
+    """Estimated number of distinct non-null texts; the prefix lets empty text count as a value."""
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("="), value), SKETCH_BITS)),
+                      F.lit(0)).cast("double")
 
 
 def profile_columns_approx(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, column_name, n_rows, n_null, distinct_estimate) over all stored rows.
 
-    A HyperLogLog screen estimates distinct values in one pass with no shuffle of
-    values; columns whose estimate is small are recounted exactly.
+    One sketch for each column, merged from those of the tasks: values are never shuffled.
     """
-    s = stacked(tables)
-    screen = s.groupBy("table_name", "column_name").agg(
+    return _every_column(tables, stacked(tables).groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.approx_count_distinct("value", HLL_RSD).alias("estimate"))
-    small = screen.where(F.col("estimate") <= EXACT_RECOUNT_BELOW).select("table_name", "column_name")
-    exact = (s.join(F.broadcast(small), ["table_name", "column_name"], "left_semi")
-             .groupBy("table_name", "column_name").agg(F.count_distinct("value").alias("exact")))
-    return (screen.join(exact, ["table_name", "column_name"], "left")
-            .select("table_name", "column_name", "n_rows", "n_null",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("distinct_estimate")))
+        _distinct_estimate(F.col("value")).alias("distinct_estimate"))).drop("ordinal")
 
 
 def identifier_pairs(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
@@ -120,18 +125,15 @@ def stacked_pairs(tables: dict[str, DataFrame], pairs: Sequence[tuple[str, str,
 
 
 def distinct_pairs_estimate(tables: dict[str, DataFrame]) -> DataFrame:
-    """Estimated distinct (a, b) value pairs per identifier pair; small counts recounted exactly."""
-    s = stacked_pairs(tables, identifier_pairs(tables))
-    pair = F.struct("a", "b")
-    screen = s.groupBy("table_name", "column_a", "column_b").agg(
-        F.approx_count_distinct(pair, HLL_RSD).alias("estimate"))
-    small = screen.where(F.col("estimate") <= EXACT_RECOUNT_BELOW).select("table_name", "column_a", "column_b")
-    exact = (s.join(F.broadcast(small), ["table_name", "column_a", "column_b"], "left_semi")
-             .select("table_name", "column_a", "column_b", "a", "b").distinct()
-             .groupBy("table_name", "column_a", "column_b").agg(F.count(F.lit(1)).alias("exact")))
-    return (screen.join(exact, ["table_name", "column_a", "column_b"], "left")
-            .select("table_name", "column_a", "column_b",
-                    F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("pairs_estimate")))
+    """(table_name, column_a, column_b, pairs_estimate): distinct value pairs of each identifier pair."""
+    spark, pairs = next(iter(tables.values())).sparkSession, identifier_pairs(tables)
+    every = spark.createDataFrame(pairs, "table_name string, column_a string, column_b string")
+    if not pairs:
+        return every.withColumn("pairs_estimate", F.lit(0.0))
+    pair = F.concat(F.length("a").cast("string"), F.lit(":"), F.col("a"), F.col("b"))
+    found = stacked_pairs(tables, pairs).groupBy("table_name", "column_a", "column_b").agg(
+        _distinct_estimate(pair).alias("pairs_estimate"))
+    return F.broadcast(every).join(found, ["table_name", "column_a", "column_b"], "left").fillna(0, ["pairs_estimate"])
 
 
 def hot_values(tables: dict[str, DataFrame], min_share: float = 0.01) -> DataFrame:

@@ -229,20 +229,20 @@ def discover_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     dirs = dv.direction(tables, keys)
     joins = materialize(dv.discover_join_columns(spark, tables, keys))
     cross = dv.cross_table_relationships(spark, tables, joins)
-    ent_keys = entities.where(F.col("is_key")).select("entity", F.col("source_table").alias("t"),
-                                                     F.col("source_column").alias("c"))
+    # A column names the entity of its stem, whichever table that entity's own properties come from.
+    stem_of = {(t, c): stem(c, t) for t, df in tables.items() for c in pf.identifier_columns(df)}
+    named = spark.createDataFrame([(t, c, e) for (t, c), e in stem_of.items()],
+                                  "table_name string, source_column string, source_entity string")
     same_rel = (same.join(dirs, ["table_name", "column_a", "column_b"])
-                .join(ent_keys.select(F.col("entity").alias("source_entity"), F.col("t").alias("table_name"),
-                                      F.col("c").alias("source_column")), ["table_name", "source_column"])
-                .join(ent_keys.select(F.col("entity").alias("target_entity"), F.col("t").alias("table_name"),
-                                      F.col("c").alias("target_column")), ["table_name", "target_column"])
+                .join(F.broadcast(named), ["table_name", "source_column"])
+                .join(F.broadcast(named.toDF("table_name", "target_column", "target_entity")),
+                      ["table_name", "target_column"])
                 .select(F.concat_ws("_to_", "source_entity", "target_entity").alias("relationship"),
                         "source_entity", F.col("source_column").alias("source_property"),
                         F.col("table_name").alias("source_table"), "source_column", "target_entity",
                         F.col("target_column").alias("target_property"), F.col("table_name").alias("target_table"),
                         "target_column", F.lit(None).cast("string").alias("join_condition"),
                         "cardinality", F.col("n_pairs").cast("bigint").alias("n_pairs")))
-    stem_of = {(t, c): stem(c, t) for t, df in tables.items() for c in pf.identifier_columns(df)}
     cross_rows = []
     for r in cross.collect():
         a, b = stem_of[(r["left_table"], r["left_column"])], stem_of[(r["right_table"], r["right_column"])]

@@ -111,7 +111,9 @@ class StoredGraph:
     def _pairs(self, path: str) -> DataFrame:
         try:
             return self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             # No candidate pair at all: the folder holds no data file to read a schema from.
             return self.spark.createDataFrame([], "relationship string, src string, dst string, status string")
 

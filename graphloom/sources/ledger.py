@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,34 +39,38 @@ def schema_matches(name: str, df: DataFrame) -> bool:
     return set(df.columns) == set(declared_schema(name).fieldNames())
 
 
-def load_new_extracts(spark: SparkSession, sources: dict[str, DataFrame], ledger_path: str,
+def load_new_extracts(spark: SparkSession, sources: dict[str, DataFrame | list[DataFrame]], ledger_path: str,
                       staging_root: str) -> DataFrame:
     """Load the extract files of ``sources`` that the ledger does not list yet.
 
     Returns one row per newly loaded file: (source_table, extract_file, extract_ts,
-    n_lines, n_null_key), read back from the ledger.
+    n_lines, n_null_key), read back from the ledger.  A source may be a list of deliveries,
+    each with columns of its own.  Files of a delivery with other columns than declared are
+    entered as rejected, and load once they arrive corrected.
     """
     run_id = uuid.uuid4().hex
     ledger = read_ledger(spark, ledger_path)
     frames = []
-    for name, df in sources.items():
+    deliveries = [(name, i, df) for name, found in sources.items()
+                  for i, df in enumerate(found if isinstance(found, list) else [found])]
+    for name, i, df in deliveries:
         key = SOURCE_TABLES[name][0]
+        done = ledger.where((F.col("source_table") == name) & (F.col("status") == "loaded")).select("extract_file")
         if not schema_matches(name, df):
-            files = df.select(F.lit(name).alias("source_table"), "extract_file", "extract_ts").distinct()
+            files = df.join(done, "extract_file", "left_anti").select(F.lit(name).alias("source_table"), "extract_file", "extract_ts").distinct()
             frames.append(files.select("source_table", "extract_file", "extract_ts",
                                        F.lit(0).cast("bigint").alias("n_lines"),
                                        F.lit(0).cast("bigint").alias("n_null_key"),
                                        F.lit("rejected_schema").alias("status"), F.lit(run_id).alias("run_id")))
             continue
-        done = ledger.where(F.col("source_table") == name).select("extract_file")
-        fresh = distinct_lines(df.join(done, "extract_file", "left_anti")).persist(StorageLevel.MEMORY_AND_DISK)
-        fresh.write.mode("errorifexists").parquet(f"{staging_root}/{name}/run_id={run_id}")
+        staged = f"{staging_root}/{name}/run_id={run_id}/delivery={i}"
+        distinct_lines(df.join(done, "extract_file", "left_anti")).write.mode("errorifexists").parquet(staged)
+        fresh = spark.read.parquet(staged)
         per_file = fresh.groupBy("extract_file").agg(
             F.max("extract_ts").alias("extract_ts"), F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col(key).isNull()).alias("n_null_key"))
         frames.append(per_file.select(F.lit(name).alias("source_table"), "extract_file", "extract_ts", "n_lines",
                                       "n_null_key", F.lit("loaded").alias("status"), F.lit(run_id).alias("run_id")))
-        fresh.unpersist()
     if frames:
         out = frames[0]
         for f in frames[1:]:
@@ -82,4 +85,4 @@ def read_staging(spark: SparkSession, ledger_path: str, staging_root: str, name:
     """Committed staged lines of one extract: only runs that the ledger names."""
     runs = (read_ledger(spark, ledger_path).where((F.col("source_table") == name) & (F.col("status") == "loaded"))
             .select("run_id").distinct())
-    return spark.read.parquet(f"{staging_root}/{name}").join(F.broadcast(runs), "run_id", "left_semi")
+    return spark.read.parquet(f"{staging_root}/{name}").join(runs, "run_id", "left_semi").drop("delivery")

@@ -1,4 +1,4 @@
-"""A whole graph from a small invented clinic: counts, answers, reruns, and plan shape."""
+"""A whole graph from a small made-up clinic: counts, answers, reruns, and plan shape."""
 
 from __future__ import annotations
 
@@ -19,17 +19,17 @@ TS = datetime(2024, 3, 1)
 
 
 def _clinic(spark):
-    # Invented rows shaped like a small clinic extract: five visits, three doctors, five prescriptions.
-    visits = [("A1001", "2024-02-10", "P001", "Ann Ames", "45", "D101", "check-up"),
-              ("A1002", "2024-02-12", "P002", "Bo Berg", "30", "D102", "headache"),
-              ("A1003", "2024-02-15", "P003", "Cy Cole", "50", "D101", None),
-              ("A1004", "2024-02-18", "P004", "Di Dunn", "28", "D103", "rash"),
-              ("A1005", "2024-02-20", "P001", "Ann Ames", "45", "D102", "follow-up")]
-    doctors = [("D101", "Dr. Brook", "General Medicine"), ("D102", "Dr. Gale", "Neurology"),
-               ("D103", "Dr. Cove", "Dermatology")]
-    rx = [("PR1001", "Cold", "Rest and fluids", "A1001"), ("PR1002", "Migraine", "Pain relief", "A1002"),
-          ("PR1003", "Diabetes", "Diet change", "A1003"), ("PR1004", "Rash", "Cream", "A1004"),
-          ("PR1005", "Migraine", "Pain relief", "A1005")]
+    # Rows made up for the tests.  B03 is resent with another doctor, B04 has none, B05 names a doctor who is not
+    # registered, M3 has no visits, and R4 belongs to no known visit.
+    visits = [("B01", "2023-05-02", "K7", "Ida Holm", "61", "M2", None),
+              ("B02", "2023-05-02", "K8", "Jon Park", "19", "M1", "walk-in"),
+              ("B03", "2023-06-11", "K7", "Ida Holm", "61", "M1", None),
+              ("B03", "2023-06-11", "K7", "Ida Holm", "61", "M2", "other doctor"),
+              ("B04", "2023-07-30", "K9", None, None, None, None),
+              ("B05", "2023-08-09", "K8", "Jon Park", "20", "M9", None)]
+    doctors = [("M1", "Dr. Quist", "Surgery"), ("M2", "Dr. Rand", None), ("M3", "Dr. Sol", "Surgery")]
+    rx = [("R1", "Sprain", "Splint", "B01"), ("R2", "Burn", "Ointment", "B03"), ("R3", "Sprain", "Splint", "B03"),
+          ("R4", "Burn", "Ointment", "B99")]
     prov = "extract_file string, line_no long, extract_ts timestamp"
     return {
         "patient_visits": spark.createDataFrame(
@@ -45,30 +45,30 @@ def _clinic(spark):
     }
 
 
-def test_clinic_graph_has_17_nodes_and_20_edges(spark):
+def test_clinic_graph_counts(spark):
     tables = _clinic(spark)
     snap = new_run_dir(spark, "test-graph")
     report = {(r["element"], r["name"]): (r["n_rows"], r["n_dropped"])
               for r in build_graph(spark, tables, HOSPITAL_GRAPH, snap).collect()}
-    assert sum(v[0] for (e, _), v in report.items() if e == "node") == 17
-    assert sum(v[0] for (e, _), v in report.items() if e == "edge") == 20
+    assert sum(v[0] for (e, _), v in report.items() if e == "node") == 15
+    assert sum(v[0] for (e, _), v in report.items() if e == "edge") == 17
     g = StoredGraph(spark, snap)
-    assert g.all_nodes().count() == 17 and g.all_edges().count() == 20
-    assert g.all_properties().where(F.col("label") == "Patient").count() == 8
+    assert g.all_nodes().count() == 15 and g.all_edges().count() == 17
+    assert g.all_properties().where(F.col("label") == "Patient").count() == 4  # K9 has neither
 
 
 def test_clinic_questions(spark):
     plan = GraphPlan(_clinic(spark), HOSPITAL_GRAPH)
     att, yld, han = plan.edges("Attends"), plan.edges("Yields"), plan.edges("Handles")
-    p1 = F.col("start") == "P001"
-    assert sorted(r["dst"] for r in att.where(F.col("src") == "P001").collect()) == ["A1001", "A1005"]
-    assert sorted(r["end"] for r in two_hop(att, yld).where(p1).collect()) == ["PR1001", "PR1005"]
-    assert sorted(r["end"] for r in two_hop(att, han, second_backwards=True).where(p1).collect()) == ["D101", "D102"]
+    p1 = F.col("start") == "K7"
+    assert sorted(r["dst"] for r in att.where(F.col("src") == "K7").collect()) == ["B01", "B03"]
+    assert sorted(r["end"] for r in two_hop(att, yld).where(p1).collect()) == ["R1", "R2", "R3"]
+    assert {r["end"] for r in two_hop(att, han, second_backwards=True).where(p1).collect()} == {"M1", "M2"}
     writes = plan.edges("Writes")
-    assert [r["src"] for r in writes.where(F.col("dst") == "PR1003").collect()] == ["D101"]
+    assert [r["src"] for r in writes.where(F.col("dst") == "R1").collect()] == ["M2"]
     rx = plan.nodes("Prescription").select(F.col("Prescription_ID").alias("end"), "Treatment")
     treat = collect_sorted(two_hop(att, yld).join(rx, "end"), "start", "Treatment", "t").where(p1).collect()
-    assert treat[0]["t"] == ["Pain relief", "Rest and fluids"]
+    assert treat[0]["t"] == ["Ointment", "Splint"]
 
 
 def test_rebuild_and_reapplied_batch_change_nothing(spark):
@@ -88,12 +88,12 @@ def test_upsert_keeps_old_edge_when_a_foreign_key_changes(spark):
     tables = _clinic(spark)
     first = new_run_dir(spark, "test-graph")
     build_graph(spark, tables, HOSPITAL_GRAPH, first)
-    resent = tables["patient_visits"].where(F.col("appointment_id") == "A1001").withColumn(
-        "doctor_id", F.lit("D103")).withColumn("extract_ts", F.lit(datetime(2024, 4, 1)))
+    resent = tables["patient_visits"].where(F.col("appointment_id") == "B01").withColumn(
+        "doctor_id", F.lit("M3")).withColumn("extract_ts", F.lit(datetime(2024, 4, 1)))
     later = dict(tables, patient_visits=resent)
     g = upsert_graph(spark, first, later, HOSPITAL_GRAPH, new_run_dir(spark, "test-graph"))
     handles = {(r["src"], r["dst"]) for r in g.edges("Doctor", "Handles", "Appointment").collect()}
-    assert {("D101", "A1001"), ("D103", "A1001")} <= handles
+    assert {("M2", "B01"), ("M3", "B01")} <= handles
 
 
 def test_missing_column_stops_the_build_before_any_job(spark):
@@ -127,7 +127,7 @@ def test_relationship_on_a_non_key_property_links_every_carrier(spark):
     snap = new_run_dir(spark, "test-graph")
     build_graph(spark, tables, Mapping((PATIENT, APPOINTMENT), (by_name,)), snap)
     edges = {tuple(r) for r in StoredGraph(spark, snap).edges("Patient", "Attends_By_Name", "Appointment").collect()}
-    assert ("P001", "A1001") in edges and ("P001", "A1005") in edges and len(edges) == 5
+    assert edges == {("K7", "B01"), ("K7", "B03"), ("K8", "B02"), ("K8", "B05")}
 
 
 def test_strict_keys_fail_on_a_null_key(spark):

@@ -52,3 +52,16 @@ def test_file_with_wrong_columns_is_rejected_not_fatal(spark):
     assert [r["source_table"] for r in out.collect()] == ["course_records"]
     ledger = spark.read.parquet(f"{root}/ledger")
     assert ledger.where(F.col("status") == "rejected_schema").count() == 1
+
+
+def test_a_bad_delivery_fails_alone_and_loads_once_corrected(spark, sf001, tmp_path):
+    good = spark.read.parquet(f"{sf001}/doctors_record.parquet")
+    files = [r[0] for r in good.select("extract_file").distinct().orderBy("extract_file").limit(3).collect()]
+    part = [good.where(F.col("extract_file") == f) for f in files]
+    ledger, staging = str(tmp_path / "ledger"), str(tmp_path / "staging")
+    load = lambda *found: {r["extract_file"] for r in load_new_extracts(
+        spark, {"doctors_record": list(found)}, ledger, staging).collect()}
+    assert load(part[0]) == {files[0]}
+    assert load(part[0], part[1].drop("doctor_name"), part[2]) == {files[2]}
+    assert load(*part) == {files[1]}
+    assert read_staging(spark, ledger, staging, "doctors_record").select("extract_file").distinct().count() == 3

@@ -44,10 +44,10 @@ def test_hot_keys_cover_every_value_over_one_percent(spark, sf01):
 
 
 def _visits(spark):
-    # Invented clinic rows: five visits of four patients with three doctors, each line delivered twice.
-    rows = [("A1", "2024-02-10", "P1", "Ann Ames", "45", "D1"), ("A2", "2024-02-12", "P2", "Bo Berg", "30", "D2"),
-            ("A3", "2024-02-15", "P3", "Cy Cole", "50", "D1"), ("A4", "2024-02-18", "P4", "Di Dunn", "28", "D3"),
-            ("A5", "2024-02-20", "P1", "Ann Ames", "45", "D2")]
+    # Rows made up for the tests; each line is delivered twice.
+    rows = [("V30", "2022-01-05", "C4", "Lea Roth", "33", "T8"), ("V31", "2022-01-19", "C4", "Lea Roth", "33", "T9"),
+            ("V32", "2022-02-02", "C5", "Max Stein", "70", "T9"), ("V33", "2022-02-02", "C6", "Nia Voss", "8", "T8"),
+            ("V34", "2022-03-21", "C5", "Max Stein", "70", "T8"), ("V35", "2022-04-04", "C6", "Nia Voss", "8", "T9")]
     ts = datetime(2024, 3, 1)
     return spark.createDataFrame(
         [(a, d, p, n, g, doc, "f1", i + 2, ts) for i, (a, d, p, n, g, doc) in enumerate(rows)] * 2,
@@ -67,3 +67,21 @@ def test_discovery_finds_the_visit_entities(spark):
     assert keyed == {("appointment_id", "appointment_id"), ("patient_id", "patient_id"), ("doctor_id", "doctor_id")}
     owner = {r["source_column"]: r["entity"] for r in ents if not r["is_key"]}
     assert owner["patient_name"] == "patient_id" and owner["appointment_date"] == "appointment_id"
+
+
+def test_empty_tables_and_empty_text_are_profiled(spark):
+    tables = {"full": spark.createDataFrame([("",), ("a",), (None,), ("a",)], "x string"),
+              "none": spark.createDataFrame([], "y string, z string")}
+    assert {tuple(r) for r in pf.profile_columns_approx(tables).collect()} == {
+        ("full", "x", 4, 1, 2.0), ("none", "y", 0, 0, 0.0), ("none", "z", 0, 0, 0.0)}
+    assert {(r["column_name"], r["n_lines"], r["n_distinct"]) for r in pf.profile_columns(tables).collect()} == {
+        ("x", 4, 2), ("y", 0, 0), ("z", 0, 0)}
+
+
+def test_whole_discovery_proposes_every_identifier_pair(spark, sf01):
+    pairs = {frozenset((r["source_entity"].removesuffix("_id"), r["target_entity"].removesuffix("_id")))
+             for r in dj.discover_graph_schema(spark, sf01).collect()}
+    assert pairs == {frozenset(p.split()) for p in (
+        "patient appointment", "doctor appointment", "patient doctor", "appointment prescription",
+        "doctor prescription", "patient prescription", "professor department", "professor course",
+        "course department")}

@@ -24,8 +24,10 @@ from graphloom.session import new_run_dir
 
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
-# Parts for each shuffle partition of the session, whose number sets how much a task holds.
-PARTS_PER_PARTITION = 4
+# Parts in proportion to the session's shuffle partitions, whose number sets how much a task holds.  There are fewer
+# parts of words than of pairs, since each part of pairs adds to the statistics of each part of words.
+PAIR_PARTS_PER_PARTITION = 4
+PARTITIONS_PER_WORD_PART = 4
 _HELD_KEYS = 3 << 19
 _PACKED = "part int, keys binary, counts binary"
 
@@ -145,11 +147,12 @@ def _values(parts: tuple[str, ...], sizes: tuple[int, ...], ids: np.ndarray, col
     """Values kept by word id; zero for unknown words."""
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     out = np.zeros((len(ids), columns), dtype=np.int64)
-    part = np.searchsorted(offsets, ids, side="right") - 1
-    for i in range(len(parts)):
-        mine = np.flatnonzero((part == i) & (ids >= 0))
-        if len(mine):
-            out[mine] = _mapped(parts[i]).reshape(-1, columns)[ids[mine] - offsets[i]]
+    order = np.argsort(ids)
+    ascending = ids[order]
+    cuts = np.searchsorted(ascending, offsets)
+    for i in np.flatnonzero(np.diff(cuts)):
+        mine = slice(cuts[i], cuts[i + 1])
+        out[order[mine]] = _mapped(parts[i]).reshape(-1, columns)[ascending[mine] - offsets[i]]
     return out if columns > 1 else out[:, 0]
 
 
@@ -180,7 +183,8 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     spark = texts.sparkSession
     folder = new_run_dir(spark, "ngram-model")
     texts = texts.select("text")
-    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts, word_parts = PAIR_PARTS_PER_PARTITION * partitions, 1 + partitions // PARTITIONS_PER_WORD_PART
 
     def merge_words(rows: pd.DataFrame) -> pd.DataFrame:
         codes, counts = _merged(rows)
@@ -192,8 +196,8 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     def words_and_start(tokens: np.ndarray, before: np.ndarray) -> np.ndarray:
         return np.concatenate([tokens, before[before == START]])
 
-    words = _by_part(texts.mapInPandas(_counter(parts, words_and_start), _PACKED).groupBy("part").applyInPandas(
-        merge_words, "part int, keys string, counts string, size long, tokens long, known long"), parts)
+    words = _by_part(texts.mapInPandas(_counter(word_parts, words_and_start), _PACKED).groupBy("part").applyInPandas(
+        merge_words, "part int, keys string, counts string, size long, tokens long, known long"), word_parts)
     names, sizes = _column(words, "keys", ""), _column(words, "size", 0)
     if sum(sizes) >= 1 << 32:
         raise ValueError("the vocabulary has over 2^32 words")
@@ -243,7 +247,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     pairs = _by_part(partial.select(F.col("pairs_part").alias("part"), "keys", "counts", "size", "seen").distinct(),
                      parts)
     known = _by_part(partial.groupBy("part").applyInPandas(
-        merge_statistics, "part int, keys string, counts string, seen array<long>, often long"), parts)
+        merge_statistics, "part int, keys string, counts string, seen array<long>, often long"), word_parts)
     distinct_pairs = sum(_column(pairs, "size", 0))
     word_seen = _sums(known)
     word_discounts = discounts(word_seen)

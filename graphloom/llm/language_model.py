@@ -24,10 +24,9 @@ from graphloom.session import new_run_dir
 
 # Codes of the marks before and after a text; no word is hashed to them but by a chance of 2^-64.
 START, END = np.uint64(0x5374617274), np.uint64(0x456E64)
-# Parts in proportion to the session's shuffle partitions, whose number sets how much a task holds.  There are fewer
-# parts of words than of pairs, since each part of pairs adds to the statistics of each part of words.
+# Parts of word pairs for each shuffle partition of the session, whose number sets how much a task holds.  Words have
+# one part for each partition, since every part of pairs adds to the statistics of every part of words.
 PAIR_PARTS_PER_PARTITION = 4
-PARTITIONS_PER_WORD_PART = 4
 _HELD_KEYS = 3 << 19
 _PACKED = "part int, keys binary, counts binary"
 
@@ -184,7 +183,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
     folder = new_run_dir(spark, "ngram-model")
     texts = texts.select("text")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts, word_parts = PAIR_PARTS_PER_PARTITION * partitions, 1 + partitions // PARTITIONS_PER_WORD_PART
+    parts, word_parts = PAIR_PARTS_PER_PARTITION * partitions, partitions
 
     def merge_words(rows: pd.DataFrame) -> pd.DataFrame:
         codes, counts = _merged(rows)

@@ -41,6 +41,10 @@ _ENTITY_TYPES = {"entity": "STRING", "property": "STRING", "is_key_property": "B
 _RELATIONSHIP_TYPES = {f: "STRING" for f in RELATIONSHIP_FIELDS} | {"joining_condition": "(?:STRING|VOID)"}
 
 
+# What separates the comparisons of one joining condition.
+_AND = r"(?i)\s+and\s+|\s*&&\s*"
+
+
 def strip_fence(body: Column) -> Column:
     """Remove a surrounding markdown code fence (```` ``` ```` or ```` ```json ````)."""
     fenced = r"(?s)^\s*```[A-Za-z0-9_-]*\s*\n?(.*?)\n?\s*```\s*$"
@@ -105,7 +109,7 @@ def no_join(cond: Column) -> Column:
 
 def normalized_condition(cond: Column) -> Column:
     """Condition text with spaces removed and a single ``=`` written as ``==``; null for no join."""
-    squeezed = F.regexp_replace(cond, r"\s+", "")
+    squeezed = F.regexp_replace(F.regexp_replace(cond, _AND, "&&"), r"\s+", "")
     return F.when(no_join(cond), F.lit(None).cast("string")).otherwise(
         F.regexp_replace(squeezed, r"(?<![=!<>])=(?!=)", "=="))
 
@@ -113,18 +117,23 @@ def normalized_condition(cond: Column) -> Column:
 def join_keys(cond: Column, source_table: Column) -> Column:
     """Parse ``a.x == b.y`` (or ``=``) into ``array<struct<source_column, target_column>>``.
 
-    The side that names ``source_table`` gives the source column; the other side
-    gives the target column.  No join gives an empty array.
+    Several comparisons, joined by ``and`` or ``&&``, give one element each.  The side
+    that names ``source_table`` gives the source column; the other side gives the target
+    column.  No join gives an empty array.
     """
-    parts = F.split(F.trim(cond), r"\s*==?\s*", 2)
+    return F.when(no_join(cond), F.array().cast(
+        "array<struct<source_column:string,target_column:string>>")).otherwise(
+        F.transform(F.split(F.trim(cond), _AND), lambda part: _join_key(part, source_table)))
+
+
+def _join_key(comparison: Column, source_table: Column) -> Column:
+    parts = F.split(F.trim(comparison), r"\s*==?\s*", 2)
     left, right = F.trim(parts.getItem(0)), F.trim(parts.getItem(1))
     side = r"^(.*)\.([^.]*)$"
     lt, lc = F.regexp_extract(left, side, 1), F.regexp_extract(left, side, 2)
     rt, rc = F.regexp_extract(right, side, 1), F.regexp_extract(right, side, 2)
     left_is_source = (lt == source_table) | (rt != source_table)
-    pair = F.struct(
+    return F.struct(
         F.when(left_is_source, lc).otherwise(rc).alias("source_column"),
         F.when(left_is_source, rc).otherwise(lc).alias("target_column"),
     )
-    return F.when(no_join(cond), F.array().cast(
-        "array<struct<source_column:string,target_column:string>>")).otherwise(F.array(pair))

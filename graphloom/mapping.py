@@ -41,6 +41,10 @@ class Entity:
     def tables(self) -> tuple[str, ...]:
         return tuple(b.table for b in self.bindings)
 
+    def defined_by(self, table: str, column: str) -> bool:
+        """True if every non-null value of the column makes a node of this entity."""
+        return any((b.table, b.key_column) == (table, column) for b in self.bindings)
+
 
 @dataclass(frozen=True)
 class Relationship:

@@ -76,18 +76,23 @@ def candidate_pairs(tables: dict[str, DataFrame], rel: Relationship) -> DataFram
     return edge_same_table(tables[rel.source_table], rel.source_column, rel.target_column)
 
 
-def classify_pairs(pairs: DataFrame, source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
+def classify_pairs(pairs: DataFrame, source_keys: DataFrame | None, target_keys: DataFrame | None) -> DataFrame:
     """(src, dst, status): ``kept`` when both ends are nodes, else the first failing reason.
 
-    ``source_keys`` and ``target_keys`` are one-column DataFrames of node keys.
-    Two left joins mark the ends; adaptive execution broadcasts a node side once
-    its measured size is small and splits a hot key otherwise.
+    ``source_keys`` and ``target_keys`` are one-column DataFrames of distinct node
+    keys; None means that every non-null end is a node, which saves the join.
+    Adaptive execution broadcasts a node side once its measured size is small.  It
+    splits a hot key otherwise, but only if the keys come from a stored table: an
+    aggregation right before the join would fix the partitioning.
     """
-    sk = source_keys.select(F.col(source_keys.columns[0]).alias("src")).withColumn("__s", F.lit(True))
-    tk = target_keys.select(F.col(target_keys.columns[0]).alias("dst")).withColumn("__t", F.lit(True))
-    pairs, sk = _aligned(pairs, "src", sk, "src")
-    pairs, tk = _aligned(pairs, "dst", tk, "dst")
-    marked = pairs.join(sk, "src", "left").join(tk, "dst", "left")
+    marked = pairs
+    for end, mark, keys in (("src", "__s", source_keys), ("dst", "__t", target_keys)):
+        if keys is None:
+            marked = marked.withColumn(mark, F.lit(True))
+            continue
+        known = keys.select(F.col(f"`{keys.columns[0]}`").alias(end)).withColumn(mark, F.lit(True))
+        marked, known = _aligned(marked, end, known, end)
+        marked = marked.join(known, end, "left")
     status = (F.when(F.col("src").isNull(), F.lit("null_source"))
               .when(F.col("__s").isNull(), F.lit("unknown_source"))
               .when(F.col("dst").isNull(), F.lit("null_target"))
@@ -96,13 +101,20 @@ def classify_pairs(pairs: DataFrame, source_keys: DataFrame, target_keys: DataFr
     return marked.select("src", "dst", status.alias("status"))
 
 
-def match_endpoints(pairs: DataFrame, source_keys: DataFrame, target_keys: DataFrame) -> DataFrame:
-    """Keep a pair only if both ends are existing nodes; never creates a node."""
-    sk = source_keys.select(F.col(source_keys.columns[0]).alias("src"))
-    tk = target_keys.select(F.col(target_keys.columns[0]).alias("dst"))
-    pairs, sk = _aligned(pairs, "src", sk, "src")
-    pairs, tk = _aligned(pairs, "dst", tk, "dst")
-    return pairs.join(sk, "src", "left_semi").join(tk, "dst", "left_semi").select("src", "dst")
+def match_endpoints(pairs: DataFrame, source_keys: DataFrame | None, target_keys: DataFrame | None) -> DataFrame:
+    """Keep a pair only if both ends are existing nodes; never creates a node.
+
+    Keys may repeat: a semi-join does not mind, and without a ``distinct`` before it
+    a hot key can be split over several tasks.  None means that every non-null end is
+    a node.
+    """
+    for end, keys in (("src", source_keys), ("dst", target_keys)):
+        if keys is None:
+            pairs = pairs.where(F.col(end).isNotNull())
+            continue
+        pairs, known = _aligned(pairs, end, keys.select(F.col(f"`{keys.columns[0]}`").alias(end)), end)
+        pairs = pairs.join(known, end, "left_semi")
+    return pairs.select("src", "dst")
 
 
 def match_by_property(pairs: DataFrame, source_nodes: DataFrame, source_property: str,

@@ -89,12 +89,16 @@ def merge_bindings(bindings: DataFrame, existing: DataFrame | None = None) -> Da
 
 
 def relationship_rows(rels: DataFrame) -> DataFrame:
-    """Distinct relationship rows with the condition normalised (null for no join)."""
+    """Distinct relationship rows with the condition normalised (null for no join).
+
+    Of several spellings of one condition, ``condition_text`` keeps the first in text order.
+    """
     return (rels.select("domain", *RELATIONSHIP_COLUMNS,
                         normalized_condition(F.col("join_condition")).alias("join_condition"),
                         F.when(no_join(F.col("join_condition")), F.lit(None).cast("string"))
                         .otherwise(F.col("join_condition")).alias("condition_text"))
-            .dropDuplicates(["domain", *RELATIONSHIP_COLUMNS, "join_condition"]))
+            .groupBy("domain", *RELATIONSHIP_COLUMNS, "join_condition")
+            .agg(F.min("condition_text").alias("condition_text")))
 
 
 def merge_relationships(rels: DataFrame, entities: DataFrame, existing: DataFrame | None = None

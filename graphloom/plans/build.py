@@ -35,11 +35,13 @@ def check_mapping_against(tables: dict[str, DataFrame], mapping: Mapping) -> Non
             for c in (b.key_column, *[c for _, c in b.properties]):
                 if c not in cols:
                     problems.append(f"entity {e.name!r}: no column {c!r} in {b.table!r}")
-    names = {e.name for e in mapping.entities}
+    names = {e.name: (e.key_property, *e.properties) for e in mapping.entities}
     for r in mapping.relationships:
-        for ent in (r.source_entity, r.target_entity):
+        for ent, prop in ((r.source_entity, r.source_property), (r.target_entity, r.target_property)):
             if ent not in names:
                 problems.append(f"relationship {r.name!r}: unknown entity {ent!r}")
+            elif prop not in names[ent]:
+                problems.append(f"relationship {r.name!r}: entity {ent!r} has no property {prop!r}")
         for t, c in ((r.source_table, r.source_column), (r.target_table, r.target_column)):
             if t not in tables or c not in tables[t].columns:
                 problems.append(f"relationship {r.name!r}: no column {c!r} in {t!r}")
@@ -54,14 +56,17 @@ def check_mapping_against(tables: dict[str, DataFrame], mapping: Mapping) -> Non
 
 
 def _null_key_lines(tables: dict[str, DataFrame], mapping: Mapping, label: str) -> DataFrame:
-    """One row per distinct line with a null key, over every table bound to ``label``."""
+    """One row per line with a null key, over every table bound to ``label``.
+
+    Extract lines that were delivered twice count once; other tables have no line
+    numbers, and each of their rows counts.
+    """
     frames = []
     for b in mapping.entity(label).bindings:
-        df = tables[b.table]
-        ident = ["extract_file", "line_no"] if "line_no" in df.columns else df.columns
-        frames.append(df.where(F.col(f"`{b.key_column}`").isNull()).select(
-            F.lit(b.table).alias("t"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in ident])).alias("line"))
-            .distinct())
+        rows = tables[b.table].where(F.col(f"`{b.key_column}`").isNull())
+        if "line_no" in rows.columns:
+            rows = rows.select("extract_file", "line_no").distinct()
+        frames.append(rows.select(F.lit(b.table).alias("t")))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -72,17 +77,23 @@ def classified_edges(pairs: DataFrame, rel, mapping: Mapping, graph: StoredGraph
     """(src, dst, status) for a relationship's candidate pairs against stored nodes.
 
     An end matches node keys, or, when the relationship names a non-key property,
-    that property's values; kept pairs then link every node carrying the value.
+    that property's values; kept pairs then link every node carrying the value.  An
+    end read from a column that itself defines the nodes needs no check.
     """
-    ends = []
-    for ent_name, prop in ((rel.source_entity, rel.source_property), (rel.target_entity, rel.target_property)):
+    ends, known = [], []
+    for ent_name, prop, table, column in (
+            (rel.source_entity, rel.source_property, rel.source_table, rel.source_column),
+            (rel.target_entity, rel.target_property, rel.target_table, rel.target_column)):
         ent = mapping.entity(ent_name)
         nodes = graph.nodes(ent_name)
-        by_key = prop == ent.key_property or prop not in nodes.columns
+        by_key = prop == ent.key_property
         ends.append((nodes, prop, ent.key_property, by_key))
+        if not by_key:
+            known.append(endpoint_values(nodes, prop))
+        else:
+            known.append(None if ent.defined_by(table, column) else nodes.select(f"`{ent.key_property}`"))
     (sn, sp, sk, s_by_key), (tn, tp, tk, t_by_key) = ends
-    status = classify_pairs(pairs, sn.select(sk) if s_by_key else endpoint_values(sn, sp),
-                            tn.select(tk) if t_by_key else endpoint_values(tn, tp))
+    status = classify_pairs(pairs, *known)
     if s_by_key and t_by_key:
         return status
     kept = status.where(F.col("status") == KEPT).select("src", "dst")

@@ -44,16 +44,21 @@ class GraphPlan:
 
     def keys(self, label: str) -> DataFrame:
         """Distinct non-null keys of a label over every table bound to it."""
-        return self._once("keys", label, lambda: self._keys(label))
+        return self._once("keys", label, lambda: self.key_rows(label).distinct())
 
-    def _keys(self, label: str) -> DataFrame:
+    def stored_keys(self, label: str) -> DataFrame:
+        """``keys``, written once: outer joins to a stored table can split a hot key."""
+        return self._once("stored-keys", label, lambda: materialize(self.keys(label), "keys"))
+
+    def key_rows(self, label: str) -> DataFrame:
+        """Non-null keys of a label, one for each row that names it: all that a semi-join needs."""
         ent = self.mapping.entity(label)
         frames = [self.tables[b.table].select(F.col(f"`{b.key_column}`").alias("key"))
                   for b in ent.bindings]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)
-        return out.where(F.col("key").isNotNull()).distinct()
+        return out.where(F.col("key").isNotNull())
 
     def relationship(self, name: str) -> Relationship:
         for r in self.mapping.relationships:
@@ -66,7 +71,13 @@ class GraphPlan:
 
     def classified(self, name: str) -> DataFrame:
         r = self.relationship(name)
-        return classify_pairs(self.candidates(name), self.keys(r.source_entity), self.keys(r.target_entity))
+        return classify_pairs(self.candidates(name), *self._unproven(r, self.stored_keys))
+
+    def _unproven(self, r: Relationship, keys_of) -> list[DataFrame | None]:
+        """Keys to check each end against; None where the end's column itself defines the nodes."""
+        return [None if self.mapping.entity(entity).defined_by(table, column) else keys_of(entity)
+                for entity, table, column in ((r.source_entity, r.source_table, r.source_column),
+                                              (r.target_entity, r.target_table, r.target_column))]
 
     def edges(self, name: str) -> DataFrame:
         """Kept (src, dst) pairs: both ends are nodes of the right labels."""
@@ -75,7 +86,7 @@ class GraphPlan:
     def _edges(self, name: str) -> DataFrame:
         r = self.relationship(name)
         pairs = self.candidates(name).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        return match_endpoints(pairs, self.keys(r.source_entity), self.keys(r.target_entity))
+        return match_endpoints(pairs, *self._unproven(r, self.key_rows))
 
     @cached_property
     def labels(self) -> tuple[str, ...]:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.edges import KEPT, edge_upsert, match_by_property
-from graphloom.operators.nodes import node_keys
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import (DOCTOR_BACKFILL_FROM, HOSPITAL_GRAPH, SECOND_BATCH_FROM,
                                             before, hospital_tables)
@@ -18,6 +17,11 @@ def _plan(spark: SparkSession, data_dir: str) -> GraphPlan:
     return GraphPlan(hospital_tables(spark, data_dir), HOSPITAL_GRAPH)
 
 
+def _registered(doctors: DataFrame) -> DataFrame:
+    """Doctor keys for semi- and anti-joins, repeats included: a ``distinct`` would keep a hot doctor from being split."""
+    return doctors.where(F.col("doctor_id").isNotNull()).select(F.col("doctor_id").alias("src"))
+
+
 def attends_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient -Attends-> Appointment from both ends of each visit row."""
     return _plan(spark, data_dir).edges("Attends")
@@ -100,12 +104,12 @@ def handles_edges_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = hospital_tables(spark, data_dir)
     pv = tables["patient_visits"]
-    doctors = node_keys(tables["doctors_record"], "doctor_id")
+    doctors = _registered(tables["doctors_record"])
 
     def run_edges(rows: DataFrame) -> DataFrame:
         pairs = (rows.where(F.col("doctor_id").isNotNull() & F.col("appointment_id").isNotNull())
                  .select(F.col("doctor_id").alias("src"), F.col("appointment_id").alias("dst")).distinct())
-        return pairs.join(doctors.withColumnRenamed("key", "src"), "src", "left_semi")
+        return pairs.join(doctors, "src", "left_semi")
 
     first = new_run_dir(spark, "graph")
     w1 = SnapshotWriter(spark, first)
@@ -175,8 +179,8 @@ def rematch_dropped_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = hospital_tables(spark, data_dir)
     doctors = tables["doctors_record"]
-    early = node_keys(doctors.where(before(DOCTOR_BACKFILL_FROM)), "doctor_id").withColumnRenamed("key", "src")
-    now = node_keys(doctors, "doctor_id").withColumnRenamed("key", "src")
+    early = _registered(doctors.where(before(DOCTOR_BACKFILL_FROM)))
+    now = _registered(doctors)
     pairs = (tables["patient_visits"]
              .where(F.col("doctor_id").isNotNull() & F.col("appointment_id").isNotNull())
              .select(F.col("doctor_id").alias("src"), F.col("appointment_id").alias("dst")).distinct())
@@ -205,7 +209,7 @@ def same_day_doctor_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     registered doctors before the self-join, so the join sees each triple once.
     """
     tables = hospital_tables(spark, data_dir)
-    doctors = node_keys(tables["doctors_record"], "doctor_id").withColumnRenamed("key", "doctor_id")
+    doctors = _registered(tables["doctors_record"]).withColumnRenamed("src", "doctor_id")
     visits = (tables["patient_visits"]
               .where(F.col("patient_id").isNotNull() & F.col("appointment_date").isNotNull())
               .select("patient_id", "appointment_date", "doctor_id").distinct()

@@ -8,6 +8,7 @@ mapping of one domain and version (a few dozen rows) is collected to drive a bui
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from graphloom.mapping import Mapping, MappingError, Relationship, entities_from
 from graphloom.operators import metagraph as mg
 from graphloom.operators.validate import validate_data, validate_structure
 from graphloom.session import new_run_dir
-from graphloom.sources.extracts import (HOSPITAL_TABLES, MAPPING_TABLE, catalog_table_schemas, read_table,
-                                        read_tables)
+from graphloom.sources.extracts import (HOSPITAL_TABLES, MAPPING_TABLE, UNIVERSITY_TABLES,
+                                        catalog_table_schemas, distinct_lines, read_table, read_tables)
 from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
 
 
@@ -278,7 +279,11 @@ def validated_mapping(spark: SparkSession, data_dir: str, domain: str, version:
     The documents are parsed once; validation runs over the collected
     (catalog-sized) rows, and a blocking violation raises before any data job.
     """
-    bindings, rels = mapping_rows(_docs(spark, data_dir), domain, version)
+    return checked_mapping(spark, *mapping_rows(_docs(spark, data_dir), domain, version), tables)
+
+
+def checked_mapping(spark: SparkSession, bindings: list, rels: list, tables: dict[str, DataFrame]) -> Mapping:
+    """The mapping of collected rows; a blocking fault against the tables' catalog raises ``MappingError``."""
     blocking = (validate_structure(bindings_frame(spark, bindings), relationships_frame(spark, rels),
                                    catalog_frame(spark, tables))
                 .where(F.col("severity") == "blocking").collect())
@@ -438,3 +443,61 @@ SELECT rule, subject,
        sum(w) AS n_violations
 FROM v GROUP BY rule, subject HAVING sum(w) > 0
 """
+
+
+def candidate_counts(tables: dict[str, DataFrame], mapping: Mapping) -> DataFrame:
+    """(relationship, source_table, target_table, needs_join, candidate_pairs) of a mapping, without forming a pair.
+
+    A joined relationship counts the lines of each join value on both sides and sums their products, so a hot value
+    costs one row, not the square of its lines.
+    """
+    frames = []
+    for r in mapping.relationships:
+        def lines(table: str, keys: list[str]) -> DataFrame:
+            return distinct_lines(tables[table].select("extract_file", "line_no", *[
+                F.col(f"`{c}`").cast("string").alias(f"_{i}") for i, c in enumerate(keys)]))
+
+        if r.is_join:
+            names = [f"_{i}" for i in range(len(r.join_keys))]
+            left = lines(r.source_table, [s for s, _ in r.join_keys]).dropna(subset=names)
+            right = lines(r.target_table, [t for _, t in r.join_keys]).dropna(subset=names)
+            pairs = (left.groupBy(names).agg(F.count("*").alias("n")).join(
+                right.groupBy(names).agg(F.count("*").alias("m")), names)
+                .agg(F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).alias("candidate_pairs")))
+        else:
+            pairs = lines(r.source_table, []).agg(F.count("*").alias("candidate_pairs"))
+        frames.append(pairs.select(
+            F.lit(r.name).alias("relationship"), F.lit(r.source_table).alias("source_table"),
+            F.lit(r.target_table).alias("target_table"), F.lit(r.is_join).alias("needs_join"), "candidate_pairs"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def mapping_build_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many candidate pairs each relationship of both version-1 mappings would give; writes no node or edge."""
+    frames = []
+    for domain, names in (("hospital", HOSPITAL_TABLES), ("university", UNIVERSITY_TABLES)):
+        tables = read_tables(spark, data_dir, names)
+        counts = candidate_counts(tables, validated_mapping(spark, data_dir, domain, 1, tables))
+        frames.append(counts.select(F.lit(domain).alias("domain"), "*"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+_LINES = "(SELECT DISTINCT ON (extract_file, line_no) * FROM {})"
+
+
+def _candidates_sql(domain: str, relationship: str, source: str, target: str, key: str | None = None) -> str:
+    pairs = _LINES.format(source) + (f" s JOIN {_LINES.format(target)} t ON s.{key} = t.{key}" if key else "")
+    return (f"SELECT '{domain}' AS domain, '{relationship}' AS relationship, '{source}' AS source_table, "
+            f"'{target}' AS target_table, {key is not None} AS needs_join, count(*) AS candidate_pairs FROM {pairs}")
+
+
+MAPPING_BUILD_DRY_RUN_SQL = "\nUNION ALL\n".join([
+    _candidates_sql("hospital", "Attends", "patient_visits", "patient_visits"),
+    _candidates_sql("hospital", "Handles", "patient_visits", "patient_visits"),
+    _candidates_sql("hospital", "Yields", "prescription_record", "prescription_record"),
+    _candidates_sql("hospital", "Writes", "patient_visits", "prescription_record", "appointment_id"),
+    _candidates_sql("university", "Member_Of", "professor_records", "professor_records"),
+    _candidates_sql("university", "Lectures", "course_records", "course_records"),
+    _candidates_sql("university", "Runs_In", "course_records", "course_records"),
+    _candidates_sql("university", "Hosted_By", "course_records", "professor_records", "professor_id"),
+])

@@ -90,10 +90,27 @@ def simple_type(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
+# Quoted CSV as spreadsheets and databases write it: a quote in a value is doubled, line breaks may be inside quotes.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"'}
+
+
+def read_text_tables(spark: SparkSession, folder: str, names: Iterable[str], file_format: str) -> dict[str, DataFrame]:
+    """Read ``<folder>/<name>.<file_format>`` (``csv`` with a header, or ``parquet``), every value as text.
+
+    Commas, quotes, line breaks and outer spaces survive; empty text becomes null.  A CSV file with line breaks in
+    values cannot be split, so a large table should come as a folder of files.
+    """
+    if file_format not in ("csv", "parquet"):
+        raise ValueError(f"unknown format {file_format!r}: use csv or parquet")
+    reader = spark.read.options(**CSV_OPTIONS) if file_format == "csv" else spark.read
+    tables = {n: reader.format(file_format).load(os.path.join(folder, f"{n}.{file_format}")) for n in names}
+    return {n: df.select(*[F.nullif(F.col(f"`{c}`").cast("string"), F.lit("")).alias(c) for c in df.columns])
+            for n, df in tables.items()}
+
+
 def scan_csv_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     """Read ``<folder>/<name>.csv`` files with a header; every column stays a string."""
-    return {n: spark.read.option("header", True).csv(os.path.join(folder, f"{n}.csv"))
-            for n in names}
+    return read_text_tables(spark, folder, names, "csv")
 
 
 def list_tables(spark: SparkSession, folder: str, extension: str = "csv") -> list[tuple[str, str]]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -118,6 +119,43 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001):
     assert "comments" not in text.split("ReadSchema")[1].split("\n")[0]
 
 
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.mark.parametrize("part", ["edges", "classified"])
+def test_busiest_doctor_is_split_over_tasks(spark, part):
+    tables = _clinic(spark)
+    visits = spark.range(60000).select(
+        F.format_string("V%d", "id").alias("appointment_id"), F.lit("K1").alias("patient_id"),
+        F.when(F.col("id") % 3 > 0, "M1").otherwise(F.format_string("N%d", "id")).alias("doctor_id"))
+    for name, value in SMALL_PARTITIONS.items():
+        spark.conf.set(name, value)
+    try:
+        df = getattr(GraphPlan(dict(tables, patient_visits=visits), HOSPITAL_GRAPH), part)("Handles")
+        rows = df.collect()
+        assert sum(r["src"] == "M1" for r in rows) == 40000
+        assert "skew=true" in _plan_text(df)
+    finally:
+        for name in SMALL_PARTITIONS:
+            spark.conf.unset(name)
+
+
+def test_ends_that_define_their_nodes_are_not_checked(spark):
+    text = _plan_text(GraphPlan(_clinic(spark), HOSPITAL_GRAPH).edges("Attends"))
+    assert "Join" not in text
+
+
+def test_endpoint_on_an_unknown_property_stops_the_build(spark):
+    wrong = replace(HOSPITAL_GRAPH.relationships[0], source_property="Nickname")
+    with pytest.raises(MappingError, match="Nickname"):
+        build_graph(spark, _clinic(spark), replace(HOSPITAL_GRAPH, relationships=(wrong,)),
+                    new_run_dir(spark, "test-graph"))
+
+
 def test_relationship_on_a_non_key_property_links_every_carrier(spark):
     from graphloom.mapping import Mapping, Relationship
     from graphloom.plans.hospital_model import APPOINTMENT, PATIENT

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from graphloom.mapping import MappingError, Relationship
 from graphloom.operators.edges import (candidate_pairs, classify_pairs, edge_join_tables, edge_same_table,
                                        edge_upsert, match_by_property, match_endpoints)
-from graphloom.functions.json_docs import join_keys
+from graphloom.functions.json_docs import join_keys, normalized_condition
 
 
 def test_unknown_or_null_end_is_dropped_with_reason_and_no_node(spark):
@@ -31,6 +31,13 @@ def test_condition_spellings_give_the_same_keys(spark):
     assert all(len(g) == 0 for g in got[3:])
 
 
+def test_condition_with_two_comparisons_gives_two_keys(spark):
+    df = spark.createDataFrame([("A.x==B.y and A.z = B.w", "A"), ("B.y=A.x && B.w == A.z", "A")], "c string, s string")
+    for text in (F.col("c"), normalized_condition(F.col("c"))):
+        got = df.select(join_keys(text, F.col("s")).alias("k")).collect()
+        assert [[tuple(k) for k in r["k"]] for r in got] == [[("x", "y"), ("z", "w")]] * 2
+
+
 def test_self_join_takes_src_from_source_and_dst_from_target(spark):
     a = spark.createDataFrame([(1, "s1", "j")], "id int, name string, k string")
     b = spark.createDataFrame([(2, "t1", "j")], "id int, name string, k string")

@@ -4,13 +4,14 @@ Handles edges join a stream of visit lines to a stream of doctor register lines
 on the doctor key; Writes edges join visit lines to prescription lines on the
 appointment.  No watermark is set: a match must be found however late either
 side arrives, so Spark keeps both sides in its checkpointed join state (pairs
-whose doctor has not arrived yet wait there).  Each micro-batch appends only
-edges not written by an earlier batch.
+whose doctor has not arrived yet wait there).  Repeated lines are dropped before
+the join, so each micro-batch only appends its rows to the edge log and costs the
+same however long the log is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.sources.extracts import declared_schema
@@ -19,12 +20,21 @@ from graphloom.streaming.common import file_stream, read_log, run_available, wri
 EDGE_SCHEMA = "src string, dst string"
 
 
-def _append_new_edges(state_dir: str):
+# Parts into which each doctor's visits are dealt, so that the busiest doctor fills several state partitions.
+DOCTOR_PARTS = 8
+
+
+def _filled(column: str) -> Column:
+    """A column whose nulls are filtered out, declared so.
+
+    The state's schema must stay the same in batches that bring no rows of one side, where Spark would forget the filter.
+    """
+    return F.coalesce(F.col(column), F.lit(""))
+
+
+def _append_to_log(state_dir: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = read_log(spark, f"{state_dir}/edges", EDGE_SCHEMA, before_batch=batch_id)
-        fresh = batch.select("src", "dst").distinct().join(earlier, ["src", "dst"], "left_anti")
-        write_batch(fresh, f"{state_dir}/edges", batch_id)
+        write_batch(batch.select("src", "dst"), f"{state_dir}/edges", batch_id)
     return sink
 
 
@@ -33,38 +43,40 @@ def run_handles_stream(spark: SparkSession, visits_dir: str, doctors_dir: str, s
     """Doctor -Handles-> Appointment from visit and doctor streams; resumes from ``state_dir``."""
     visits = (file_stream(spark, visits_dir, declared_schema("patient_visits"), files_per_batch)
               .where(F.col("doctor_id").isNotNull() & F.col("appointment_id").isNotNull())
-              .select(F.col("doctor_id").alias("src"), F.col("appointment_id").alias("dst")))
+              .select(_filled("doctor_id").alias("src"), _filled("appointment_id").alias("dst"))
+              .dropDuplicates(["src", "dst"])
+              .withColumn("part", F.coalesce(F.pmod(F.xxhash64("dst"), F.lit(DOCTOR_PARTS)).cast("int"), F.lit(0))))
     doctors = (file_stream(spark, doctors_dir, declared_schema("doctors_record"), files_per_batch)
-               .where(F.col("doctor_id").isNotNull()).select(F.col("doctor_id").alias("d")))
-    joined = visits.join(doctors, visits.src == doctors.d).select("src", "dst")
-    run_available(joined.writeStream.foreachBatch(_append_new_edges(state_dir))
+               .where(F.col("doctor_id").isNotNull()).select(_filled("doctor_id").alias("d")).dropDuplicates(["d"])
+               .select("d", F.explode(F.sequence(F.lit(0), F.lit(DOCTOR_PARTS - 1))).alias("p")))
+    joined = visits.join(doctors, (visits.src == doctors.d) & (visits.part == doctors.p)).select("src", "dst")
+    run_available(joined.writeStream.foreachBatch(_append_to_log(state_dir))
                   .option("checkpointLocation", f"{state_dir}/checkpoint"), state_partitions)
 
 
-def run_writes_stream(spark: SparkSession, visits_dir: str, prescriptions_dir: str, doctors: DataFrame,
-                      state_dir: str, files_per_batch: int | None = None,
-                      state_partitions: int | None = None) -> None:
+def run_writes_stream(spark: SparkSession, visits_dir: str, prescriptions_dir: str, state_dir: str,
+                      files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
     """Doctor -Writes-> Prescription from visit and prescription streams joined on the appointment.
 
-    ``doctors`` is the doctor register as a table; a pair is kept when its doctor
-    is a registered (non-null) key.
+    The log keeps the pairs of every doctor.  Give ``current_edges`` the doctor register
+    to read those that are edges; a doctor registered later brings in earlier pairs.
     """
     visits = (file_stream(spark, visits_dir, declared_schema("patient_visits"), files_per_batch)
               .where(F.col("appointment_id").isNotNull() & F.col("doctor_id").isNotNull())
-              .select(F.col("appointment_id").alias("va"), F.col("doctor_id").alias("src")))
+              .select(_filled("appointment_id").alias("va"), _filled("doctor_id").alias("src"))
+              .dropDuplicates(["va", "src"]))
     rx = (file_stream(spark, prescriptions_dir, declared_schema("prescription_record"), files_per_batch)
           .where(F.col("appointment_id").isNotNull() & F.col("prescription_id").isNotNull())
-          .select(F.col("appointment_id").alias("ra"), F.col("prescription_id").alias("dst")))
+          .select(_filled("appointment_id").alias("ra"), _filled("prescription_id").alias("dst"))
+          .dropDuplicates(["ra", "dst"]))
     joined = visits.join(rx, visits.va == rx.ra).select("src", "dst")
-    registered = doctors.where(F.col("doctor_id").isNotNull()).select(F.col("doctor_id").alias("src")).distinct()
-    append = _append_new_edges(state_dir)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        append(batch.join(registered, "src", "left_semi"), batch_id)
-
-    run_available(joined.writeStream.foreachBatch(sink).option("checkpointLocation", f"{state_dir}/checkpoint"),
-                  state_partitions)
+    run_available(joined.writeStream.foreachBatch(_append_to_log(state_dir))
+                  .option("checkpointLocation", f"{state_dir}/checkpoint"), state_partitions)
 
 
-def current_edges(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_log(spark, f"{state_dir}/edges", EDGE_SCHEMA)
+def current_edges(spark: SparkSession, state_dir: str, sources: DataFrame | None = None) -> DataFrame:
+    """Distinct edges found so far; with ``sources``, a one-column table of keys, only those that start at one of them."""
+    edges = read_log(spark, f"{state_dir}/edges", EDGE_SCHEMA)
+    if sources is not None:
+        edges = edges.join(sources.select(F.col(sources.columns[0]).alias("src")), "src", "left_semi")
+    return edges.distinct()

@@ -60,14 +60,16 @@ def test_writes_joins_however_late_either_side_arrives(spark):
     doctors = spark.createDataFrame([("D1", "Dr. A", "ENT", "d.csv", 2, T1)], declared_schema("doctors_record"))
     _write(spark.createDataFrame([("RX1", "c", "t", "A1", "p.csv", 2, T1)], rx_schema), rx)
     spark.createDataFrame([], declared_schema("patient_visits")).write.mode("append").parquet(visits)
-    run_writes_stream(spark, visits, rx, doctors, state)
-    assert current_edges(spark, state).count() == 0
+    run_writes_stream(spark, visits, rx, state)
+    assert current_edges(spark, state, doctors.select("doctor_id")).count() == 0
     _write(_visits(spark, [("A1", "x", "P1", "n", "1", "D1", None, "v.csv", 2, T2),
                            ("A2", "x", "P1", "n", "1", "D7", None, "v.csv", 3, T2)]), visits)
-    run_writes_stream(spark, visits, rx, doctors, state)
+    run_writes_stream(spark, visits, rx, state)
     _write(spark.createDataFrame([("RX2", "c", "t", "A2", "p2.csv", 2, T2)], rx_schema), rx)
-    run_writes_stream(spark, visits, rx, doctors, state)
-    assert [tuple(r) for r in current_edges(spark, state).collect()] == [("D1", "RX1")]
+    run_writes_stream(spark, visits, rx, state)
+    assert [tuple(r) for r in current_edges(spark, state, doctors.select("doctor_id")).collect()] == [("D1", "RX1")]
+    later = spark.createDataFrame([("D1",), ("D7",)], "doctor_id string")  # D7 registers after its visit
+    assert {tuple(r) for r in current_edges(spark, state, later).collect()} == {("D1", "RX1"), ("D7", "RX2")}
 
 
 def test_compaction_keeps_the_same_nodes(spark):

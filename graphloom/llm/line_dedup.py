@@ -17,6 +17,8 @@ from graphloom.session import materialize
 SIMILARITY = 0.8
 _RARITY_BITS = 20
 _WANTED_BITS = 23
+_SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
+_SKETCH_COLUMNS = ", ".join(f"{name} long" for name in _SKETCH)
 
 
 class Lines(NamedTuple):
@@ -53,6 +55,16 @@ def line_sets(raws: list[bytes], rarity: np.ndarray) -> Lines:
                  np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), begins).view(np.int64))
 
 
+def _sketch(lines: Lines) -> list[np.ndarray]:
+    """Parity of each line's words at 256 places, which tells long lines apart where 64 places do not."""
+    if not len(lines.words):
+        return [lines.bits] * len(_SKETCH)
+    place = np.uint64(1) << (lines.words & np.uint64(63))
+    part = (lines.words >> np.uint64(6)) % np.uint64(len(_SKETCH))
+    return [np.bitwise_xor.reduceat(np.where(part == np.uint64(k), place, np.uint64(0)), lines.begins).view(np.int64)
+            for k in range(len(_SKETCH))]
+
+
 def _prefix(sizes: np.ndarray) -> np.ndarray:
     """How many of a set's rarest words must hold one of any similar set; none for sets too small to have one."""
     least = np.ceil(SIMILARITY * sizes - 1e-9).astype(np.int64)
@@ -110,8 +122,11 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     no lines; rows that share an id are reported together; null ids come first.
 
     Equal sets are joined once.  A first join over the rarest words only marks sets that may have a partner, by
-    size, position and parity of words; a second one, over marked sets with all their words, counts the overlap.
-    Both are semi-joins, which stop at a set's first partner, so no pairs of a large group are written out.
+    size, position and parity of words; a second one, over marked sets, compares parity at more places; a third one,
+    over what is left with all words, counts the overlap.  All are semi-joins, which stop at a set's first partner,
+    so no pairs of a large group are written out.  A word
+    whose predecessors in both sets are equal too is passed over, since the pair also meets at those; so whole word
+    lists travel once for each run of shared words, not for each word.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text")
@@ -140,11 +155,12 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.min(F.struct("size", "bits", "rarest")).alias("set"))
         .select("set_id", "first", "set.*"), "line-sets")
 
-    rows = sets.select("set_id", "size", "bits", F.posexplode("rarest").alias("at", "word"))
+    rows = sets.select("set_id", "size", "bits", "rarest", F.posexplode("rarest").alias("at", "word")).withColumn(
+        "before", F.when(F.col("at") > 0, F.get("rarest", F.col("at") - 1))).drop("rarest")
     least = _least_overlap(F.col("a.size"), F.col("b.size"))
     marked = materialize(rows.alias("a").join(
         rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
-        & _may_match(least) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+        & F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & _may_match(least) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
                                <= F.col("a.size") + F.col("b.size") - 2 * least), "left_semi")
         .select("set_id", "size", "word"), "marked-lines")
     wanted = spark.sparkContext.broadcast(_id_filter(marked))
@@ -157,12 +173,20 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
                 mine = np.flatnonzero(wanted.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 mine = mine[np.unique(found.set_id[mine], return_index=True)[1]]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.set_id[mine]),
-                     _lists(_short(found.words), found.begins[mine], found.sizes[mine])], ["set_id", "words"])
-
-    spelled = docs.select("text").mapInArrow(spell_out, "set_id long, words array<int>").groupBy("set_id").agg(
-        F.first("words").alias("words")).join(sets.select("set_id", "first"), "set_id")
-    rows = materialize(spelled, "line-words").join(marked, "set_id")
+                    [pa.array(found.set_id[mine]), _lists(_short(found.words), found.begins[mine], found.sizes[mine]),
+                     *(pa.array(part[mine]) for part in _sketch(found))], ["set_id", "words", *_SKETCH])
+
+    spelled = materialize(
+        docs.select("text").mapInArrow(spell_out, f"set_id long, words array<int>, {_SKETCH_COLUMNS}").groupBy("set_id")
+        .agg(F.first(F.struct("words", *_SKETCH)).alias("set")).join(sets.select("set_id", "first"), "set_id")
+        .select("set_id", "first", "set.*"), "line-words")
+    sketched = spelled.select("set_id", *_SKETCH).join(marked, "set_id")
+    apart = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in _SKETCH)
+    close = materialize(sketched.alias("a").join(
+        sketched.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
+        & (apart <= F.col("a.size") + F.col("b.size") - 2 * least), "left_semi")
+        .select("set_id", "size", "word"), "close-lines")
+    rows = spelled.select("set_id", "first", "words").join(close, "set_id")
     near = materialize(rows.alias("a").join(
         rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
         & (F.col("b.first") < F.col("a.first")) & (F.size(F.array_intersect("a.words", "b.words")) >= least),

@@ -155,10 +155,9 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 def repeat_to_mixture(docs: DataFrame) -> DataFrame:
     """The mix itself: the rows of ``docs``, each as often as ``mix_sources`` takes it, with unchanged columns."""
-    sized = docs.withColumn("size", count_words("text"))
+    sized = docs.select("doc_id", "source", count_words("text").alias("size"), F.struct("*").alias("row"))
     mixture = fit_mixture(materialize(sized.select("doc_id", "source", "size"), "sizes"))
-    mixed = add_copies(sized, mixture)
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    return add_copies(sized, mixture).select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,6 +71,10 @@ def test_mix_meets_targets(spark, docs):
         assert target <= 2 * size and abs(sum(taken) - target) <= 80
     assert repeat_to_mixture(docs).count() == sum(r["copies"] for r in rows)
     assert mix_sources(docs.limit(0)).isEmpty()
+    clashing = docs.selectExpr("*", "-1 as size", "'x' as copies", "'y' as target", "'z' as row", "0 as tilt")
+    mixed = repeat_to_mixture(clashing)
+    assert mixed.columns == clashing.columns and mixed.where("size = -1 and copies = 'x'").count() == mixed.count()
+    assert mixed.count() == sum(r["copies"] for r in rows)
 
 
 def test_smallest_capacity_matches_every_possible_cut():

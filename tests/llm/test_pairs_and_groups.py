@@ -81,6 +81,20 @@ def test_repeated_lines_match_a_brute_force_join(spark):
     kept = {r["doc_id"]: r["text"] for r in drop_repeated_lines(docs).collect()}
     assert sum(len(t.split("\n")) for t in kept.values() if t) == len(lines) - sum(map(len, expected.values()))
     assert find_repeated_lines(docs.limit(0)).isEmpty()
+    clashing = docs.selectExpr("*", "'x' as removed", "1 as line_no")
+    other = drop_repeated_lines(clashing)
+    assert other.columns == clashing.columns and {r["doc_id"]: r["text"] for r in other.collect()} == kept
+
+
+def test_repeated_lines_among_long_ones_with_equal_beginnings(spark):
+    rng = random.Random(8)
+    long_line = [f"v{i}" for i in range(600)]
+    lines = [long_line, long_line[:500], long_line[:470] + [f"u{i}" for i in range(130)], [*long_line[:-2], "t"],
+             _words(rng, 300, 5000), long_line[::-1]]
+    docs = spark.createDataFrame([(i, " ".join(w), None, None, None) for i, w in enumerate(lines)], DOCS)
+    sets = [set(w) for w in lines]
+    expected = {i for i in range(len(sets)) if any(len(sets[i] & s) >= 0.8 * len(sets[i] | s) for s in sets[:i])}
+    assert {r["doc_id"] for r in find_repeated_lines(docs).where("size(removed) > 0").collect()} == expected == {1, 3, 5}
 
 
 def test_reordered_benchmark_passages_are_found_and_clean_texts_are_not(spark):

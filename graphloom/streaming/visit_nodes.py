@@ -66,10 +66,13 @@ def run_visit_node_stream(spark: SparkSession, source_dir: str, state_dir: str,
 
 
 def _latest_changes(spark: SparkSession, state_dir: str, upto: int | None = None) -> DataFrame:
-    """Latest change per node over the newest compaction (below ``upto``) and the changes after it."""
-    before = None if upto is None else upto + 1
-    base = latest_batch_folder(spark, f"{state_dir}/compacted", before)
-    changes = read_log(spark, f"{state_dir}/changes", CHANGE_SCHEMA, before_batch=before, after_batch=base)
+    """Latest change per node over the newest compaction and the changes after it, up to batch ``upto`` if given.
+
+    A compaction of ``upto`` itself is not read: a replayed batch is about to overwrite it.
+    """
+    base = latest_batch_folder(spark, f"{state_dir}/compacted", upto)
+    changes = read_log(spark, f"{state_dir}/changes", CHANGE_SCHEMA,
+                       before_batch=None if upto is None else upto + 1, after_batch=base)
     if base is not None:
         changes = spark.read.schema(CHANGE_SCHEMA).parquet(batch_path(f"{state_dir}/compacted", base)).unionByName(
             changes)

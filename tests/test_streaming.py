@@ -6,8 +6,9 @@ import tempfile
 from datetime import datetime
 
 from graphloom.sources.extracts import declared_schema
+from graphloom.streaming.common import batch_path, latest_batch_folder
 from graphloom.streaming.edges import current_edges, run_handles_stream, run_writes_stream
-from graphloom.streaming.visit_nodes import current_nodes, dropped_lines, run_visit_node_stream
+from graphloom.streaming.visit_nodes import CHANGE_SCHEMA, compact, current_nodes, dropped_lines, run_visit_node_stream
 
 T1, T2 = datetime(2024, 1, 1), datetime(2024, 2, 1)
 
@@ -85,3 +86,10 @@ def test_compaction_keeps_the_same_nodes(spark):
                    ("Appointment", "A0", "Appointment_Date"): "2024-01-05",
                    ("Appointment", "A1", "Appointment_Date"): "2024-01-04"}
     assert spark.read.parquet(f"{state}/compacted").select("batch_id").distinct().count() == 2
+    # A replayed compaction must not need the folder that it overwrites.
+    compacted = f"{state}/compacted"
+    last = latest_batch_folder(spark, compacted)
+    rows = spark.read.parquet(batch_path(compacted, last)).count()
+    spark.createDataFrame([], CHANGE_SCHEMA).write.mode("overwrite").parquet(batch_path(compacted, last))
+    compact(spark, state, last)
+    assert spark.read.parquet(batch_path(compacted, last)).count() == rows > 0

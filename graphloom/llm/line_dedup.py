@@ -55,14 +55,14 @@ def line_sets(raws: list[bytes], rarity: np.ndarray) -> Lines:
                  np.bitwise_xor.reduceat(np.uint64(1) << (codes & np.uint64(63)), begins).view(np.int64))
 
 
-def _sketch(lines: Lines) -> list[np.ndarray]:
+def _sketch(words: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
     """Parity of each line's words at 256 places, which tells long lines apart where 64 places do not."""
-    if not len(lines.words):
-        return [lines.bits] * len(_SKETCH)
-    place = np.uint64(1) << (lines.words & np.uint64(63))
-    part = (lines.words >> np.uint64(6)) % np.uint64(len(_SKETCH))
-    return [np.bitwise_xor.reduceat(np.where(part == np.uint64(k), place, np.uint64(0)), lines.begins).view(np.int64)
-            for k in range(len(_SKETCH))]
+    if not len(words):
+        return [np.empty(0, dtype=np.int64)] * len(_SKETCH)
+    place = np.uint64(1) << (words & np.uint64(63))
+    part = (words >> np.uint64(6)) % np.uint64(len(_SKETCH))
+    return [np.bitwise_xor.reduceat(np.where(part == np.uint64(k), place, np.uint64(0)), np.cumsum(sizes) - sizes)
+            .view(np.int64) for k in range(len(_SKETCH))]
 
 
 def _prefix(sizes: np.ndarray) -> np.ndarray:
@@ -76,11 +76,16 @@ def _short(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
-def _lists(values: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
-    """The first ``sizes`` values of each line as lists."""
+def _first_words(lines: Lines, chosen: np.ndarray | slice, sizes: np.ndarray) -> np.ndarray:
+    """The first ``sizes`` words of each chosen line, line after line."""
     ends = np.cumsum(sizes)
-    place = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - sizes, sizes) + np.repeat(begins, sizes)
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(values[place]))
+    place = np.arange(ends[-1] if len(ends) else 0) + np.repeat(lines.begins[chosen] - ends + sizes, sizes)
+    return lines.words[place]
+
+
+def _lists(words: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
+                                    pa.array(_short(words)))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +142,12 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
             ids = batch.column(0)
             for first, raws in text_groups(batch.column(1).to_pylist()):
                 lines = line_sets(raws, rarity.value)
+                rarest = _prefix(lines.sizes)
                 empty = np.setdiff1d(np.arange(len(raws)), lines.text)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(first + lines.text)), pa.array(lines.line_no, pa.int32()),
                     pa.array(lines.set_id), pa.array(lines.sizes, pa.int32()), pa.array(lines.bits),
-                    _lists(_short(lines.words), lines.begins, _prefix(lines.sizes))], schema.names)
+                    _lists(_first_words(lines, slice(None), rarest), rarest)], schema.names)
                 yield pa.RecordBatch.from_arrays([
                     ids.take(pa.array(first + empty)), *(pa.nulls(len(empty), t) for t in kinds)], schema.names)
 
@@ -172,9 +178,11 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
                 place = found.set_id.view(np.uint64) >> np.uint64(64 - _WANTED_BITS)
                 mine = np.flatnonzero(wanted.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 mine = mine[np.unique(found.set_id[mine], return_index=True)[1]]
+                sizes = found.sizes[mine]
+                words = _first_words(found, mine, sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.set_id[mine]), _lists(_short(found.words), found.begins[mine], found.sizes[mine]),
-                     *(pa.array(part[mine]) for part in _sketch(found))], ["set_id", "words", *_SKETCH])
+                    [pa.array(found.set_id[mine]), _lists(words, sizes), *map(pa.array, _sketch(words, sizes))],
+                    ["set_id", "words", *_SKETCH])
 
     spelled = materialize(
         docs.select("text").mapInArrow(spell_out, f"set_id long, words array<int>, {_SKETCH_COLUMNS}").groupBy("set_id")
@@ -216,9 +224,10 @@ def _id_filter(marked: DataFrame) -> np.ndarray:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with the lines of ``find_repeated_lines`` taken out of ``text``; other columns unchanged."""
     removed = materialize(find_repeated_lines(docs).where("size(removed) > 0").select("doc_id", "removed"), "removed")
-    kept = F.concat_ws("\n", F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i + 1)))
-    return docs.join(removed, docs["doc_id"].eqNullSafe(removed["doc_id"]), "left").drop(removed["doc_id"]).withColumn(
-        "text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    kept = F.concat_ws("\n", F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("r.removed", i + 1)))
+    text = F.when(F.col("r.removed").isNull(), F.col("d.text")).otherwise(kept).alias("text")
+    return docs.alias("d").join(removed.alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left").select(
+        *[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,23 @@ def test_components_of_long_chains_and_odd_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+def test_component_of_two_nodes_that_share_a_larger_one(spark):
+    found = connected_components(spark.createDataFrame([(1, 3), (2, 3)], "a long, b long"))
+    assert sorted(map(tuple, found.select("node", "root").collect())) == [(2, 1), (3, 1)]
+
+
+def test_components_match_brute_force_on_random_links(spark):
+    rng = random.Random(1)
+    for _ in range(3):
+        links = [tuple(rng.sample(range(12), 2)) for _ in range(rng.randrange(4, 12))]
+        least = {n: n for link in links for n in link}
+        for _ in least:
+            for a, b in links:
+                least[a] = least[b] = min(least[a], least[b])
+        found = connected_components(spark.createDataFrame(links, "a long, b long")).select("node", "root").collect()
+        assert sorted(map(tuple, found)) == sorted((n, r) for n, r in least.items() if n != r), links
+
+
 def test_near_duplicates_keep_one_row_of_each_group(spark):
     text = " ".join(_words(random.Random(2), 60))
     rows = [(3, text, None, "a", 1), (1, text.upper(), "en", None, None), (2, None, None, None, None), (4, "", "", "", 0),

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from graphloom.session import materialize
 
-# Short notices that name a licence, as they stand in documents on a line of their own.
+# Short notices that name a licence, or grant none, as they stand in documents on a line of their own.
 NOTICES = {
+    "All-Rights-Reserved": ("All rights reserved.",),
     "Apache-2.0": ("Licensed under the Apache License, Version 2.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.",
                   "This work is licensed under a Creative Commons Attribution 4.0 International License.",),
@@ -45,10 +46,21 @@ def _whole(canonical: Column) -> Column:
     return F.trim(F.regexp_replace(canonical, r"\s+", " "))
 
 
+def _forms(text: str) -> list[str]:
+    """A licence as copies have it: with or without a title of one line, and a line that reserves all rights."""
+    title, _, rest = text.partition("\n\n")
+    if "\n" in title or not title.endswith("License"):
+        return [text]
+    holder, _, terms = rest.partition("\n\n")
+    return [f"{top}{holder}\n{reserved}\n{terms}" for top in (f"{title}\n\n", "")
+            for reserved in ("", "All rights reserved.\n")]
+
+
 def bundled_licences(spark: SparkSession) -> DataFrame:
     """The licences and notices that come with this package: ``license_id`` and ``text``."""
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
-             for f in files("graphloom.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")]
+    texts = [(f.name.removesuffix(".txt"), t)
+             for f in files("graphloom.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")
+             for t in _forms(f.read_text("utf-8"))]
     return spark.createDataFrame(texts + [(name, t) for name, notices in NOTICES.items() for t in notices],
                                  "license_id string, text string")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+from importlib.resources import files
 from itertools import combinations
 
 import numpy as np
@@ -123,6 +124,19 @@ def test_licences_match_whatever_their_case_and_holder(spark):
     assert found == {(1, 0): "MIT", (2, 0): None, (3, 0): None, (3, 2): "MIT", (4, 0): None}
 
 
+def test_bsd_licences_and_reserved_rights_are_known(spark):
+    known = bundled_licences(spark)
+    rows = []
+    for i, name in enumerate(("BSD-2-Clause", "BSD-3-Clause")):
+        text = files("graphloom.llm").joinpath(f"licences/{name}.txt").read_text("utf-8")
+        terms = text[text.index("Redistribution"):]
+        rows += [(3 * i, text), (3 * i + 1, terms), (3 * i + 2, f"(c) 2020 Someone\nAll rights reserved.\n\n{terms}")]
+    docs = spark.createDataFrame([*rows, (9, "Some words.\nAll rights reserved.")], "doc_id long, text string")
+    found = {(r["doc_id"], r["line_no"]): r["license_id"] for r in scan_licences(docs, known).collect()}
+    assert found == {(i, 0): "BSD-2-Clause" if i < 3 else "BSD-3-Clause" for i in range(6)} | {
+        (2, 2): "All-Rights-Reserved", (5, 2): "All-Rights-Reserved", (9, 0): None, (9, 2): "All-Rights-Reserved"}
+
+
 def test_archives_round_trip(spark):
     page = "<p>ü</p>" * 20
     pages = spark.createDataFrame([(3, "http://a/", page), (1, "http://b/\r\nx", page), (2, None, "short"), (4, "u", "short"),

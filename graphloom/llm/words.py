@@ -67,6 +67,32 @@ def text_groups(texts: Iterable[str | None]) -> Iterator[tuple[int, list[bytes]]
         yield first, run
 
 
+def text_runs(texts: Iterable[str | None], rewrite: bytes) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """Texts as UTF-8 in runs of about ``CHUNK_BYTES``, each with the index of the text that every piece is from.
+
+    ``rewrite`` gives the byte that replaces each byte; it must turn all separators of words into spaces.  Texts
+    longer than a run are cut at spaces, so memory follows the longest word and not the longest text.
+    """
+    owners: list[int] = []
+    run: list[bytes] = []
+    size = 0
+    for i, text in enumerate(texts):
+        raw = text.encode("utf-8", "replace").translate(rewrite) if isinstance(text, str) else b""
+        at = 0
+        while at < len(raw):
+            end = raw.find(b" ", at + CHUNK_BYTES) if len(raw) - at > CHUNK_BYTES else -1
+            end = len(raw) if end < 0 else end
+            if run and size + end - at > CHUNK_BYTES:
+                yield np.array(owners), run
+                owners, run, size = [], [], 0
+            owners.append(i)
+            run.append(raw[at:end])
+            size += end - at + 1
+            at = end
+    if run:
+        yield np.array(owners), run
+
+
 def hash_words(raws: list[bytes]) -> Words:
     """Hash every word of the given lower-cased texts."""
     data = np.frombuffer(b" ".join(raws) + b" ", dtype=np.uint8)

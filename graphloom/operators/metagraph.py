@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.json_docs import (entity_doc_status, join_keys, no_join, normalized_condition,
                                            relationship_doc_status)
+from graphloom.sources.graph_store import StoredGraph
 
 BINDING_COLUMNS = ("entity", "property", "is_key", "source_table", "source_column")
 RELATIONSHIP_COLUMNS = ("relationship", "source_entity", "source_property", "source_table", "source_column",
@@ -155,6 +156,16 @@ def relationship_config(relationship: DataFrame, connects_from: DataFrame, conne
                                                 "target_column", "joining_condition")
 
 
+def stored_relationships(metagraph: StoredGraph) -> DataFrame:
+    """The relationship rows of a stored metagraph, as ``relationship_rows`` gives them."""
+    ends = {end: metagraph.table(table).select("id", *[F.col(c).alias(f"{end}_{c.removeprefix(f'{end}_')}")
+                                                       for c in ("entity", "property", f"{end}_table", f"{end}_column")])
+            for end, table in (("source", "CONNECTS_FROM"), ("target", "CONNECTS_TO"))}
+    return (metagraph.table("RELATIONSHIP").withColumnRenamed("name", "relationship")
+            .join(ends["source"], "id").join(ends["target"], "id")
+            .select("domain", *RELATIONSHIP_COLUMNS, "join_condition", "condition_text"))
+
+
 def entity_bindings_for_table(has_property: DataFrame, table: str) -> DataFrame:
     """(entity, property, is_key, source_column) bound to one source table."""
     return (has_property.where(F.col("source_table") == F.lit(table))

@@ -11,13 +11,11 @@ from pyspark.sql import functions as F
 
 from graphloom.functions.names import is_key_like, stem
 from graphloom.operators import discovery as dv
-from graphloom.operators import metagraph as mg
 from graphloom.operators import profile as pf
-from graphloom.operators.validate import validate_structure
+from graphloom.operators.proposal import propose_mapping, store_proposal
 from graphloom.session import materialize, new_run_dir
 from graphloom.sources.extracts import MAPPING_TABLE, SOURCE_TABLES, read_tables
 from graphloom.sources.extracts import catalog_table_schemas as schema_rows
-from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -213,69 +211,21 @@ def discover_category_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return dv.category_entities(tables, keys, roles)
 
 
-def discover_graph_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_graph_schema(spark: SparkSession, data_dir: str, categories: bool = False) -> DataFrame:
     """Whole discovery: catalog, profile, propose entities and relationships, validate, store.
 
     The proposal is written as a metagraph (six tables) under a new folder, with
     the validation report beside it.  Returns the proposed relationships with their
-    cardinality and the number of pairs each would produce.
+    cardinality and the number of pairs each would produce.  With ``categories``
+    category columns such as a semester become entities too.
     """
-    tables, prof = _profile(spark, data_dir)
-    keys = materialize(dv.discover_keys(spark, tables, prof))
-    roles = materialize(dv.column_roles(spark, tables, prof))
-    deps = materialize(dv.discover_dependencies(tables))
-    entities = materialize(dv.discover_entities(spark, keys, roles, deps))
-    same = dv.same_table_relationships(tables)
-    dirs = dv.direction(tables, keys)
-    joins = materialize(dv.discover_join_columns(spark, tables, keys))
-    cross = dv.cross_table_relationships(spark, tables, joins)
-    # A column names the entity of its stem, whichever table that entity's own properties come from.
-    stem_of = {(t, c): stem(c, t) for t, df in tables.items() for c in pf.identifier_columns(df)}
-    named = spark.createDataFrame([(t, c, e) for (t, c), e in stem_of.items()],
-                                  "table_name string, source_column string, source_entity string")
-    same_rel = (same.join(dirs, ["table_name", "column_a", "column_b"])
-                .join(F.broadcast(named), ["table_name", "source_column"])
-                .join(F.broadcast(named.toDF("table_name", "target_column", "target_entity")),
-                      ["table_name", "target_column"])
-                .select(F.concat_ws("_to_", "source_entity", "target_entity").alias("relationship"),
-                        "source_entity", F.col("source_column").alias("source_property"),
-                        F.col("table_name").alias("source_table"), "source_column", "target_entity",
-                        F.col("target_column").alias("target_property"), F.col("table_name").alias("target_table"),
-                        "target_column", F.lit(None).cast("string").alias("join_condition"),
-                        "cardinality", F.col("n_pairs").cast("bigint").alias("n_pairs")))
-    cross_rows = []
-    for r in cross.collect():
-        a, b = stem_of[(r["left_table"], r["left_column"])], stem_of[(r["right_table"], r["right_column"])]
-        cross_rows.append((f"{a}_to_{b}", a, r["left_column"], r["left_table"], r["left_column"], b,
-                           r["right_column"], r["right_table"], r["right_column"],
-                           f"{r['left_table']}.{r['join_column']}=={r['right_table']}."
-                           f"{_join_target(joins, r['left_table'], r['join_column'], r['right_table'])}",
-                           "N:M", r["n_pairs"]))
-    cross_rel = spark.createDataFrame(cross_rows, same_rel.schema)
-    proposals = same_rel.unionByName(cross_rel)
-    bindings = entities.withColumn("domain", F.lit("discovered"))
-    rels = proposals.withColumn("domain", F.lit("discovered"))
-    kept, left_out = mg.merge_relationships(rels.drop("cardinality", "n_pairs"),
-                                            bindings.select("domain", "entity").distinct())
-    run = new_run_dir(spark, "discovery")
-    w = SnapshotWriter(spark, run)
-    for name, df in mg.metagraph_tables(mg.merge_bindings(bindings), kept).items():
-        w.write_table(name, df)
-    cat = spark.createDataFrame(schema_rows(tables),
-                                "table_name string, ordinal int, column_name string, data_type string")
-    w.write_table("validation", validate_structure(entities, rels.drop("cardinality", "n_pairs"), cat))
-    w.write_table("proposals", proposals)
-    w.commit()
-    return StoredGraph(spark, run).table("proposals")
-
-
-def _join_target(joins: DataFrame, table: str, column: str, ref_table: str) -> str:
-    row = joins.where((F.col("table_name") == table) & (F.col("column_name") == column)
-                      & (F.col("ref_table") == ref_table)).select("ref_column").first()
-    return row["ref_column"]
-
-
-def _stem_sql(c: str) -> str:
+    tables = _tables(spark, data_dir)
+    proposal = propose_mapping(spark, tables, categories=categories)
+    store_proposal(spark, proposal, tables, new_run_dir(spark, "discovery"))
+    return proposal.relationships
+
+
+def stem_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches(lower({c}), '^[a-z]_.+') THEN substr(lower({c}), 3) ELSE lower({c}) END"
 
 
@@ -291,7 +241,7 @@ DISCOVER_JOIN_COLUMNS_SQL = f"""
 WITH keys AS ({DISCOVER_KEYS_SQL}),
 cat AS (SELECT * FROM (VALUES {_CATALOG_VALUES}) AS c(table_name, column_name, ordinal)),
 cand AS (SELECT c.table_name, c.column_name, k.table_name AS ref_table, k.key_column AS ref_column
-         FROM cat c JOIN keys k ON {_stem_sql("c.column_name")} = {_stem_sql("k.key_column")}
+         FROM cat c JOIN keys k ON {stem_sql("c.column_name")} = {stem_sql("k.key_column")}
          WHERE k.key_column IS NOT NULL AND c.table_name <> k.table_name),
 vals AS ({_VALUES_SQL}),
 counts AS (SELECT cand.table_name, cand.column_name, cand.ref_table, cand.ref_column,
@@ -368,8 +318,8 @@ roles AS ({DISCOVER_COLUMN_ROLES_SQL}),
 deps AS ({DISCOVER_DEPENDENCIES_SQL}),
 cat AS (SELECT * FROM (VALUES {_CATALOG_VALUES}) AS c(table_name, column_name, ordinal)),
 ids AS (SELECT r.table_name, r.column_name, c.ordinal,
-               CASE WHEN {_stem_sql("r.column_name")} = 'id' THEN lower(r.table_name) || '_id'
-                    ELSE {_stem_sql("r.column_name")} END AS entity
+               CASE WHEN {stem_sql("r.column_name")} = 'id' THEN lower(r.table_name) || '_id'
+                    ELSE {stem_sql("r.column_name")} END AS entity
         FROM roles r JOIN cat c USING (table_name, column_name) WHERE r.role = 'identifier'),
 key_stems AS (SELECT i.entity, i.table_name FROM keys k JOIN ids i
               ON i.table_name = k.table_name AND i.column_name = k.key_column),

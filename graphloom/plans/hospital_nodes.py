@@ -225,10 +225,16 @@ def _hospital_node_frames(tables: dict[str, DataFrame]) -> list[tuple[str, str,
 
 
 def node_property_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per label and property: nodes, nodes holding null, distinct non-null values."""
-    frames = []
-    for label, key, nodes in _hospital_node_frames(hospital_tables(spark, data_dir)):
+    """Per label and property: nodes, nodes holding null, distinct non-null values; zeros for a label without nodes."""
+    return property_census(spark, _hospital_node_frames(hospital_tables(spark, data_dir)))
+
+
+def property_census(spark: SparkSession, labels: list[tuple[str, str, DataFrame]]) -> DataFrame:
+    """``node_property_census`` of any labels, given as (label, key property, nodes)."""
+    frames, every = [], []
+    for label, key, nodes in labels:
         props = [c for c in nodes.columns if c != key]
+        every += [(label, p) for p in props]
         kv = F.explode(F.array(*[F.struct(F.lit(p).alias("property"), F.col(p).cast("string").alias("value"))
                                  for p in props]))
         frames.append(nodes.select(F.lit(label).alias("label"), kv.alias("kv"))
@@ -236,10 +242,12 @@ def node_property_census(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked = frames[0]
     for f in frames[1:]:
         stacked = stacked.unionByName(f)
-    return stacked.groupBy("label", "property").agg(
+    counts = stacked.groupBy("label", "property").agg(
         F.count(F.lit(1)).alias("n_nodes"),
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.count_distinct("value").alias("n_distinct"))
+    return (spark.createDataFrame(every, "label string, property string")
+            .join(counts, ["label", "property"], "left").fillna(0))
 
 
 def _latest_nodes_sql() -> str:

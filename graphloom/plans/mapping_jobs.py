@@ -292,6 +292,14 @@ def checked_mapping(spark: SparkSession, bindings: list, rels: list, tables: dic
     return mapping_from_rows(bindings, rels, tuple(tables))
 
 
+def stored_mapping(metagraph: StoredGraph, domain: str, tables: dict[str, DataFrame]) -> Mapping:
+    """The mapping that a stored metagraph holds for a domain, checked against the tables it is to be built from."""
+    bindings = metagraph.table("HAS_PROPERTY").where(F.col("domain") == domain).select(*mg.BINDING_COLUMNS)
+    rels = (mg.stored_relationships(metagraph).where(F.col("domain") == domain)
+            .withColumn("join_keys", _join_keys_of_normalized()))
+    return checked_mapping(metagraph.spark, bindings.collect(), rels.collect(), tables)
+
+
 def validate_mapping_structure(spark: SparkSession, data_dir: str, domain: str = "hospital") -> DataFrame:
     """Rule violations of a domain's merged mapping (all versions) against the catalog.
 
@@ -436,7 +444,8 @@ v AS (
   UNION ALL SELECT 'endpoint_not_key', relationship, 1 FROM ends
             WHERE (entity, property) NOT IN (SELECT entity, property FROM b WHERE is_key)
   UNION ALL SELECT DISTINCT 'generic_name', relationship, 1 FROM r
-            WHERE lower(relationship) IN ({_GENERIC}) OR lower(relationship) IN (SELECT lower(entity) FROM b))
+            WHERE lower(relationship) IN ({_GENERIC})
+               OR EXISTS (SELECT 1 FROM b WHERE contains('_' || lower(relationship) || '_', '_' || lower(entity) || '_')))
 SELECT rule, subject,
        CASE WHEN rule IN ('missing_column', 'key_count', 'conflicting_binding') THEN 'blocking' ELSE 'warning' END
          AS severity,

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from graphloom.session import materialize
 from graphloom.sources.extracts import SOURCE_TABLES, declared_schema, distinct_lines
 
 LEDGER_SCHEMA = ("source_table string, extract_file string, extract_ts timestamp, n_lines bigint, "
@@ -45,30 +46,39 @@ def load_new_extracts(spark: SparkSession, sources: dict[str, DataFrame | list[D
 
     Returns one row per newly loaded file: (source_table, extract_file, extract_ts,
     n_lines, n_null_key), read back from the ledger.  A source may be a list of deliveries,
-    each with columns of its own.  Files of a delivery with other columns than declared are
-    entered as rejected, and load once they arrive corrected.
+    each with columns of its own; a file that comes in several is loaded from the first.  Files of a
+    delivery with other columns than declared are entered once as rejected, with null for provenance
+    that they lack, and load once they arrive corrected.
     """
     run_id = uuid.uuid4().hex
     ledger = read_ledger(spark, ledger_path)
+    seen = {name: {status: ledger.where((F.col("source_table") == name) & (F.col("status") == status))
+                   .select("extract_file") for status in ("loaded", "rejected_schema")} for name in sources}
     frames = []
     deliveries = [(name, i, df) for name, found in sources.items()
                   for i, df in enumerate(found if isinstance(found, list) else [found])]
-    for name, i, df in deliveries:
-        key = SOURCE_TABLES[name][0]
-        done = ledger.where((F.col("source_table") == name) & (F.col("status") == "loaded")).select("extract_file")
+    # Sound deliveries come first, so that a file delivered both sound and broken is loaded and nothing else.
+    for name, i, df in sorted(deliveries, key=lambda d: not schema_matches(d[0], d[2])):
+        key, done = SOURCE_TABLES[name][0], seen[name]
         if not schema_matches(name, df):
-            files = df.join(done, "extract_file", "left_anti").select(F.lit(name).alias("source_table"), "extract_file", "extract_ts").distinct()
-            frames.append(files.select("source_table", "extract_file", "extract_ts",
+            given = [c if c in df.columns else F.lit(None).cast(kind).alias(c)
+                     for c, kind in (("extract_file", "string"), ("extract_ts", "timestamp"))]
+            files = materialize(df.select(*given).groupBy("extract_file").agg(F.max("extract_ts").alias("extract_ts"))
+                                .join(done["loaded"].union(done["rejected_schema"]), "extract_file", "left_anti"),
+                                "rejected-files")
+            done["rejected_schema"] = done["rejected_schema"].union(files.select("extract_file"))
+            frames.append(files.select(F.lit(name).alias("source_table"), "extract_file", "extract_ts",
                                        F.lit(0).cast("bigint").alias("n_lines"),
                                        F.lit(0).cast("bigint").alias("n_null_key"),
                                        F.lit("rejected_schema").alias("status"), F.lit(run_id).alias("run_id")))
             continue
         staged = f"{staging_root}/{name}/run_id={run_id}/delivery={i}"
-        distinct_lines(df.join(done, "extract_file", "left_anti")).write.mode("errorifexists").parquet(staged)
-        fresh = spark.read.parquet(staged)
+        distinct_lines(df.join(done["loaded"], "extract_file", "left_anti")).write.mode("errorifexists").parquet(staged)
+        fresh = spark.read.schema(declared_schema(name)).parquet(staged)
         per_file = fresh.groupBy("extract_file").agg(
             F.max("extract_ts").alias("extract_ts"), F.count(F.lit(1)).alias("n_lines"),
             F.count_if(F.col(key).isNull()).alias("n_null_key"))
+        done["loaded"] = done["loaded"].union(fresh.select("extract_file").distinct())
         frames.append(per_file.select(F.lit(name).alias("source_table"), "extract_file", "extract_ts", "n_lines",
                                       "n_null_key", F.lit("loaded").alias("status"), F.lit(run_id).alias("run_id")))
     if frames:

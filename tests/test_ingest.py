@@ -65,3 +65,21 @@ def test_a_bad_delivery_fails_alone_and_loads_once_corrected(spark, sf001, tmp_p
     assert load(part[0], part[1].drop("doctor_name"), part[2]) == {files[2]}
     assert load(*part) == {files[1]}
     assert read_staging(spark, ledger, staging, "doctors_record").select("extract_file").distinct().count() == 3
+
+
+def test_files_are_recorded_once(spark, tmp_path):
+    """Lines made up for the test: one file comes twice in a run, one lacks its time until it is corrected."""
+    ts = datetime(2024, 5, 1)
+    one = _doctors(spark, [("D1", "Dr. A", "ENT", "d1.csv", 2, ts)])
+    two = _doctors(spark, [("D2", "Dr. B", "ENT", "d2.csv", 2, ts)])
+    ledger, staging = str(tmp_path / "ledger"), str(tmp_path / "staging")
+
+    def load(*found):
+        rows = load_new_extracts(spark, {"doctors_record": list(found)}, ledger, staging).collect()
+        return [r["extract_file"] for r in rows]
+
+    assert load(two.drop("extract_ts"), one, one) == ["d1.csv"]
+    assert load(two.drop("extract_ts"), one) == []
+    assert spark.read.parquet(ledger).groupBy("extract_file").count().where("count > 1").isEmpty()
+    assert load(two.drop("extract_ts"), two) == ["d2.csv"]
+    assert read_staging(spark, ledger, staging, "doctors_record").count() == 2

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from graphloom.plans.hospital_nodes import property_census
 from graphloom.mapping import Entity, MappingError, TableBinding, entities_from_bindings
 from graphloom.operators.nodes import NodeInput, build_nodes, node_upsert
 
@@ -90,3 +91,10 @@ def test_result_ignores_order_partitioning_and_copies(spark, rows, parts):
         if k is not None:
             expect[k] = v
     assert _nodes(spark, list(reversed(rows)) + rows, repartition=parts) == expect
+
+
+def test_a_label_without_nodes_is_counted(spark):
+    nodes = spark.createDataFrame([("k", None, "x")], "id string, a string, b string")
+    rows = property_census(spark, [("Full", "id", nodes), ("Empty", "id", nodes.limit(0))]).collect()
+    assert {tuple(r) for r in rows} == {("Full", "a", 1, 1, 0), ("Full", "b", 1, 0, 1), ("Empty", "a", 0, 0, 0),
+                                        ("Empty", "b", 0, 0, 0)}

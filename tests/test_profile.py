@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from graphloom.operators import discovery as dv
 from graphloom.operators import profile as pf
+from graphloom.operators.proposal import proposal_changes, propose_mapping, store_proposal
 from graphloom.plans import discovery_jobs as dj
 from graphloom.sources.extracts import SOURCE_TABLES, read_tables
 
@@ -85,3 +86,32 @@ def test_whole_discovery_proposes_every_identifier_pair(spark, sf01):
         "patient appointment", "doctor appointment", "patient doctor", "appointment prescription",
         "doctor prescription", "patient prescription", "professor department", "professor course",
         "course department")}
+
+
+def test_columns_without_values_and_tables_without_pairs(spark):
+    table = spark.createDataFrame([(None, "x", "a"), (None, "y", "a")], "lot_id string, size string, hue string")
+    rows = {r["column_name"]: r for r in dv.discover_dependencies({"lots": table}).collect()}
+    assert set(rows) == {"size", "hue"} and all(r["n_keys"] == 0 and r["determines"] for r in rows.values())
+    keys = dv.discover_keys(spark, {"lots": table})
+    assert dv.direction({"lots": table}, keys).isEmpty()
+    assert dv.discover_dependencies({"plain": table.select("size")}).isEmpty()
+
+
+def test_merging_a_proposal_again_adds_nothing(spark, tmp_path):
+    """Rows made up for the test: wards and their beds, then the same tables with a column more."""
+    beds = spark.createDataFrame([(f"B{i}", f"W{i % 4}", "oak" if i % 2 else "steel") for i in range(200)],
+                                 "bed_id string, ward_id string, frame string")
+    stored = store_proposal(spark, propose_mapping(spark, {"beds": beds}), {"beds": beds}, str(tmp_path / "a"))
+    wider = {"beds": beds.selectExpr("*", "concat('room ', bed_id) as room").drop("frame")}
+    fresh = propose_mapping(spark, wider, categories=True)
+    changes = {(r["element"], r["to_name"]): r["status"] for r in proposal_changes(stored, fresh).collect()}
+    assert changes == {("property", "bed_id"): "kept", ("property", "ward_id"): "kept", ("property", "room"): "added",
+                       ("relationship", "bed_id"): "kept"}
+    merged = store_proposal(spark, fresh, wider, str(tmp_path / "b"), stored)
+    again = store_proposal(spark, fresh, wider, str(tmp_path / "c"), merged)
+    for name in ("ENTITY", "PROPERTY", "HAS_PROPERTY", "RELATIONSHIP", "CONNECTS_FROM", "CONNECTS_TO"):
+        held = set(merged.table(name).collect())
+        assert held == set(again.table(name).collect()) and held >= set(stored.table(name).collect())
+    assert merged.table("shared_properties").isEmpty()
+    with_frames = propose_mapping(spark, {"beds": beds}, categories=True)
+    assert ("frame", "beds") in {(r["entity"], r["source_table"]) for r in with_frames.bindings.collect()}

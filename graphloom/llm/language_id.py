@@ -137,7 +137,8 @@ def learn_languages(docs: DataFrame, sample_docs: int = 256, sample_bytes: int =
         table, columns = transition_table(text)
         return pd.DataFrame([Language(found["lang"].iloc[0], save_array(folder, table), columns, len(text))])
 
-    rows = (examples.join(limits, "lang").where(F.col("at") <= F.col("limit")).drop("limit").groupBy("lang")
+    # One row for each language, as many as the models that every task will hold: small enough to send to all tasks.
+    rows = (examples.join(F.broadcast(limits), "lang").where(F.col("at") <= F.col("limit")).drop("limit").groupBy("lang")
             .applyInPandas(build, "lang string, table string, columns binary, size long").collect())
     return sorted(Language(r["lang"], r["table"], bytes(r["columns"]), r["size"]) for r in rows)
 

@@ -29,17 +29,22 @@ RELATIONSHIP_COLUMNS = ("relationship", "source_entity", "source_property", "sou
 
 def flatten_entity_docs(docs: DataFrame) -> DataFrame:
     """One row per property binding of every entity of every readable entities document."""
+    return placed_bindings(docs).drop("place")
+
+
+def placed_bindings(docs: DataFrame) -> DataFrame:
+    """``flatten_entity_docs`` with each binding's ``place`` in its document: the entity's and the property's number."""
     parsed, reason = entity_doc_status(F.col("body"))
     ok = (docs.where(F.col("kind") == "entities")
           .select("doc_id", "domain", "version", parsed.alias("doc"), reason.alias("reason"))
           .where(F.col("reason").isNull()))
-    ents = ok.select("doc_id", "domain", "version", F.explode("doc.entities").alias("e"))
-    props = ents.select("doc_id", "domain", "version", F.col("e.entity").alias("entity"),
-                        F.explode("e.properties").alias("p"))
+    ents = ok.select("doc_id", "domain", "version", F.posexplode("doc.entities").alias("i", "e"))
+    props = ents.select("doc_id", "domain", "version", F.col("e.entity").alias("entity"), "i",
+                        F.posexplode("e.properties").alias("j", "p"))
     return props.select("doc_id", "domain", "version", "entity",
                         F.col("p.property").alias("property"), F.col("p.is_key_property").alias("is_key"),
                         F.col("p.mapping_table").alias("source_table"),
-                        F.col("p.mapping_column").alias("source_column"))
+                        F.col("p.mapping_column").alias("source_column"), F.struct("i", "j").alias("place"))
 
 
 def flatten_relationship_docs(docs: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from graphloom.plans.build import build_graph, upsert_graph
 from graphloom.plans.graph import GraphPlan
 from graphloom.plans.hospital_model import HOSPITAL_GRAPH, SECOND_BATCH_FROM, before, hospital_tables
+from graphloom.plans.hospital_nodes import latest_nodes_sql
 from graphloom.plans.mapping_jobs import validated_mapping
 from graphloom.session import new_run_dir
 from graphloom.sources.extracts import read_table
 from graphloom.sources.graph_store import StoredGraph
+from graphloom.sources.import_files import check_export, describe_export, export_graph
 
 
 def build_hospital_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +58,32 @@ BUILD_HOSPITAL_GRAPH_SQL = "\nUNION ALL".join([
 ])
 
 
+def export_import_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the hospital graph as CSV files for a graph database's bulk import, check them, and describe each group."""
+    snapshot = new_run_dir(spark, "graph")
+    tables = hospital_tables(spark, data_dir)
+    build_graph(spark, tables, validated_mapping(spark, data_dir, "hospital", 1, tables), snapshot)
+    graph = StoredGraph(spark, snapshot)
+    groups = export_graph(graph, new_run_dir(spark, "import-files"))
+    check_export(graph, groups)
+    return describe_export(spark, groups)
+
+
+def _import_files_sql() -> str:
+    q = []
+    for label, key, table, props, latest in latest_nodes_sql():
+        header = ",".join([f"{label}_ID:ID({label})", *[p for p, _ in props], ":LABEL"])
+        q.append(f"SELECT 'node' AS element, '{label}' AS name, '{header}' AS header, count(*) AS n_records, "
+                 f"{' + '.join(f'count({c})' for _, c in props)} AS n_values FROM ({latest})")
+    for r in HOSPITAL_GRAPH.relationships:
+        q.append(f"SELECT 'edge', '{r.name}', ':START_ID({r.source_entity}),:END_ID({r.target_entity}),:TYPE', "
+                 f"(SELECT n_rows FROM ({BUILD_HOSPITAL_GRAPH_SQL}) WHERE name = '{r.name}'), 0")
+    return "\nUNION ALL\n".join(q)
+
+
+EXPORT_IMPORT_FILES_SQL = _import_files_sql()
+
+
 def upsert_hospital_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build from lines before 2024, upsert the later lines as a second run, return all edges.
 

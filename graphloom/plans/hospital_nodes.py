@@ -12,7 +12,7 @@ from graphloom.plans.hospital_model import (APPOINTMENT, DOCTOR, HOSPITAL_GRAPH,
                                             SECOND_BATCH_FROM, before, hospital_tables)
 from graphloom.session import new_run_dir
 from graphloom.sources.extracts import read_table
-from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
+from graphloom.sources.graph_store import SnapshotWriter, StoredGraph, content_digest
 
 # Latest line per key, shared by the oracles below.
 _LATEST = """row_number() OVER (PARTITION BY {key} ORDER BY extract_ts DESC, extract_file DESC, line_no DESC) = 1"""
@@ -250,7 +250,8 @@ def property_census(spark: SparkSession, labels: list[tuple[str, str, DataFrame]
             .join(counts, ["label", "property"], "left").fillna(0))
 
 
-def _latest_nodes_sql() -> str:
+def latest_nodes_sql() -> list[tuple]:
+    """(label, key column, table, properties, SQL of the latest line of each key) of every hospital label."""
     parts = []
     for label, key_col, table, props in _HOSPITAL_PROPERTIES:
         cols = ", ".join(c for _, c in props)
@@ -262,7 +263,7 @@ def _latest_nodes_sql() -> str:
 
 def _census_sql() -> str:
     q = []
-    for label, key_col, table, props, latest in _latest_nodes_sql():
+    for label, key_col, table, props, latest in latest_nodes_sql():
         for p, c in props:
             q.append(f"SELECT '{label}' AS label, '{p}' AS property, count(*) AS n_nodes, "
                      f"count(*) - count({c}) AS n_null, count(DISTINCT {c}) AS n_distinct FROM ({latest})")
@@ -296,16 +297,14 @@ def export_graph_views(spark: SparkSession, data_dir: str) -> DataFrame:
     vw.commit()
     back = StoredGraph(spark, out_dir)
     for name, df in views.items():
-        stored = back.table(name)
-        diff = stored.exceptAll(df).limit(1).count() + df.exceptAll(stored).limit(1).count()
-        if diff:
+        if content_digest(back.table(name)) != content_digest(df):
             raise RuntimeError(f"view {name} read back differs from what was written")
     return back.table("all_properties")
 
 
 def _export_sql() -> str:
     q = []
-    for label, key_col, table, props, latest in _latest_nodes_sql():
+    for label, key_col, table, props, latest in latest_nodes_sql():
         for p, c in props:
             q.append(f"SELECT '{label}' AS label, {key_col} AS node_key, '{p}' AS property, {c} AS value "
                      f"FROM ({latest}) WHERE {c} IS NOT NULL")

@@ -29,14 +29,16 @@ def _docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapping_rows(docs: DataFrame, domain: str, version: int | None = None) -> tuple[list, list]:
     """Distinct binding rows and relationship rows of a domain (and version), collected once.
 
-    Both lists are catalog-sized: a mapping grows with columns, never with data rows.
+    Both lists are catalog-sized: a mapping grows with columns, never with data rows.  Bindings
+    keep the order in which the documents give them, earlier versions first.
     """
-    b = mg.flatten_entity_docs(docs).where(F.col("domain") == domain)
+    b = mg.placed_bindings(docs).where(F.col("domain") == domain)
     r = mg.flatten_relationship_docs(docs).where(F.col("domain") == domain)
     if version is not None:
         b = b.where(F.col("version") == version)
         r = r.where(F.col("version") == version)
-    bindings = b.select(*mg.BINDING_COLUMNS).distinct().collect()
+    bindings = (b.groupBy(*mg.BINDING_COLUMNS).agg(F.min(F.struct("version", "place")).alias("at"))
+                .orderBy("at", *mg.BINDING_COLUMNS).drop("at").collect())
     rels = (mg.relationship_rows(r).withColumn("join_keys", _join_keys_of_normalized())
             .drop("domain").collect())
     return bindings, rels

@@ -160,6 +160,17 @@ class StoredGraph:
                       "src_label string, src_key string, rel_type string, dst_label string, dst_key string")
 
 
+def content_digest(df: DataFrame) -> tuple:
+    """The number of rows and two sums over their hashes: equal for tables with the same rows in any order.
+
+    One scan without a shuffle; null and empty text count as different.  Tables that differ have equal digests with a
+    chance of about 2^-64.
+    """
+    values = [F.coalesce(F.concat(F.lit("="), F.col(f"`{c}`").cast("string")), F.lit("-")) for c in df.columns]
+    return tuple(df.agg(F.count(F.lit(1)), *[F.sum(F.xxhash64(F.lit(i), *values).cast("decimal(20,0)"))
+                                             for i in (0, 1)]).first())
+
+
 def _union(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
     if not frames:
         return spark.createDataFrame([], schema)

@@ -6,8 +6,12 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from graphloom.plans import hospital_edges
 from graphloom.sources.extracts import declared_schema, list_tables, scan_csv_tables
+from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
+from graphloom.sources.import_files import check_export, describe_export, export_graph, read_group
 
 
 def test_csv_tables_load_as_text_and_tables_are_found_by_extension(spark):
@@ -46,3 +50,26 @@ def test_folder_catalog_reads_headers_only(spark):
     got = [tuple(r) for r in catalog_folder(spark, folder).collect()]
     assert got == [("doctors", 1, "Doctor_ID", "string"), ("visits", 1, "Appointment_ID", "string"),
                    ("visits", 2, "Patient_ID", "string")]
+
+
+def test_import_files_keep_every_value(spark, tmp_path):
+    """Names made up for the test, with all that CSV files tend to lose."""
+    names = [None, "", " ", "a,b", 'say "hi"', '"', "two\nlines", "cr\r\nlf", " lead", "tail\t", "\\", "null", "é;ß", "''"]
+    writer = SnapshotWriter(spark, str(tmp_path / "graph"))
+    writer.write_nodes("Ward, old", "Ward", spark.createDataFrame([(f"k,{i}", n, i) for i, n in enumerate(names)],
+                                                                  "Ward string, `Full name` string, Beds int"))
+    writer.write_edges("Ward, old", "Next_To", "Ward, old", spark.createDataFrame([("k,1", "k,2")], "src string, dst string"))
+    writer.commit()
+    graph = StoredGraph(spark, str(tmp_path / "graph"))
+    groups = export_graph(graph, str(tmp_path / "files"))
+    check_export(graph, groups)
+    assert {r["Full name"] for r in read_group(spark, groups[0]).collect()} == set(names)
+    rows = {r["name"]: r for r in describe_export(spark, groups).collect()}
+    assert rows["Ward, old"]["header"] == '"Ward:ID(Ward, old)",Full name,Beds,:LABEL'
+    assert (rows["Ward, old"]["n_records"], rows["Ward, old"]["n_values"]) == (len(names), 2 * len(names) - 1)
+    assert (rows["Next_To"]["n_records"], rows["Next_To"]["n_values"]) == (1, 0)
+    lines = "\n".join(p.read_text() for p in (tmp_path / "files").glob("nodes/*/data/*.txt"))
+    assert '"k,0",,0,"Ward, old"' in lines and '"k,1","",1,"Ward, old"' in lines
+    other = groups[0]._replace(columns=("Ward", "Beds", "Full name"))
+    with pytest.raises(RuntimeError):
+        check_export(graph, [other, groups[1]])

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.functions.names import is_key_like, stem
+from graphloom.operators import composite_keys
 from graphloom.operators import discovery as dv
 from graphloom.operators import profile as pf
 from graphloom.operators.proposal import propose_mapping, store_proposal
+from graphloom.operators.value_references import value_references
 from graphloom.session import materialize, new_run_dir
 from graphloom.sources.extracts import MAPPING_TABLE, SOURCE_TABLES, read_tables
 from graphloom.sources.extracts import catalog_table_schemas as schema_rows
@@ -225,6 +227,21 @@ def discover_graph_schema(spark: SparkSession, data_dir: str, categories: bool =
     return proposal.relationships
 
 
+COMPOSITE_KEY_TABLES = ("patient_visits", "prescription_record", "course_records", "orders", "lineitem", "events")
+REFERENCE_TABLES = (*SOURCE_TABLES, "patient_register", "customer", "supplier", "part", "orders", "lineitem", "nation",
+                    "events")
+
+
+def discover_composite_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest column sets that identify the rows of extracts and of tables such as order lines."""
+    return composite_keys.discover_composite_keys(spark, read_tables(spark, data_dir, COMPOSITE_KEY_TABLES))
+
+
+def discover_value_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns whose values are those of another table's key, renamed foreign keys included."""
+    return value_references(read_tables(spark, data_dir, REFERENCE_TABLES))
+
+
 def stem_sql(c: str) -> str:
     return f"CASE WHEN regexp_matches(lower({c}), '^[a-z]_.+') THEN substr(lower({c}), 3) ELSE lower({c}) END"
 

@@ -28,22 +28,30 @@ EQUIVALENT_SPELLINGS = (
 )
 
 
-def canonical_text(text: str | Column) -> Column:
-    """A text without what differs between copies of one licence; lines stay apart.
+# A copyright notice: the word or sign with a year or placeholder, or both word and sign.  It ends with its paragraph,
+# or where the terms begin.
+_NOTICE = (r"(?:copyright|\(c\)|©)[ :,]*(?:(?:copyright|\(c\)|©)|(?=(?:19|20)\d\d|[<\[{]))"
+           r".*?(?=\n|\z|all rights reserved|everyone is permitted|permission is hereby|permission to use|"
+           r"redistribution and use|licensed under|this program is|this library is)")
 
-    Lower-cases, drops copyright lines, turns everything but letters and digits into single spaces and unifies
-    equivalent spellings.  Null becomes empty.
-    """
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))),
-                             r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
+
+def _unified(text: Column) -> Column:
+    """Lower-case text with equivalent spellings unified and everything but letters, digits and line breaks as spaces."""
+    plain = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, spelling in EQUIVALENT_SPELLINGS:
         plain = F.regexp_replace(plain, pattern, spelling)
     return plain
 
 
-def _whole(canonical: Column) -> Column:
-    return F.trim(F.regexp_replace(canonical, r"\s+", " "))
+def canonical_text(text: str | Column) -> Column:
+    """A text without what differs between copies of one licence: case, punctuation, spelling, notices and line ends.
+
+    Copyright notices go, the terms of a licence stay, also where they speak of copyright or are numbered "(c)".
+    Null becomes empty.
+    """
+    paragraphs = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"\s*\n\s*\n\s*", "\u2029")
+    lines = F.translate(F.regexp_replace(paragraphs, r"\s+", " "), "\u2029", "\n")
+    return F.trim(_unified(F.translate(F.regexp_replace(lines, _NOTICE, " "), "\n", " ")))
 
 
 def _forms(text: str) -> list[str]:
@@ -76,13 +84,14 @@ def scan_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     shuffles by digest beyond that.  Null and empty texts have no licence.  Of two known licences with equal
     canonical texts the first by name counts.  Repeated rows stay repeated.
     """
-    known = materialize(known.select("license_id", F.sha2(_whole(canonical_text("text")), 256).alias("digest"))
+    known = materialize(known.select("license_id", F.sha2(canonical_text("text"), 256).alias("digest"))
                         .where(F.col("digest") != F.sha2(F.lit(""), 256))
                         .groupBy("digest").agg(F.min("license_id").alias("license_id")), "licences")
-    canonical = docs.select("doc_id", canonical_text("text").alias("canonical"))
+    canonical = docs.select("doc_id", canonical_text("text").alias("whole"),
+                            _unified(F.lower(F.coalesce("text", F.lit("")))).alias("lines"))
     parts = F.concat(
-        F.array(F.struct(F.lit(0).alias("line_no"), F.sha2(_whole(F.col("canonical")), 256).alias("digest"))),
-        F.transform(F.split("canonical", "\n"), lambda line, i: F.struct(
+        F.array(F.struct(F.lit(0).alias("line_no"), F.sha2("whole", 256).alias("digest"))),
+        F.transform(F.split("lines", "\n"), lambda line, i: F.struct(
             (i + 1).alias("line_no"), F.sha2(F.trim(line), 256).alias("digest"))))
     return (canonical.select("doc_id", F.inline(parts)).join(known, "digest", "left")
             .where("line_no = 0 or license_id is not null").select("doc_id", "line_no", "digest", "license_id"))

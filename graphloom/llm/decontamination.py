@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import string
 from collections.abc import Callable, Iterator
-from heapq import heapify, heappop, heappush
 from typing import NamedTuple
 
 import numpy as np
@@ -20,113 +19,160 @@ LEAST_COVERAGE = 0.5
 BYTES_PER_BLOCK = 32 << 20
 _FILTER_BITS = 22
 _ROLL = np.uint64(0xD6E8FEB86659FD93)
+_UNROLL = np.uint64(pow(int(_ROLL), -1, 1 << 64))
 _PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
-class Seeds(NamedTuple):
-    """Every run of ``LEAST_TILE`` words of some benchmark items, sorted by hash."""
+class Items(NamedTuple):
+    """Some benchmark items, and which of them have a given run of ``LEAST_TILE`` words."""
 
-    hashes: np.ndarray
-    item: np.ndarray         # place of the item in ``ids``
-    at: np.ndarray           # the run's first word in its item
     ids: list
-    lengths: np.ndarray      # words in each item
-    may_hold: np.ndarray     # by leading bits of a hash: whether some run has them
+    words: list[np.ndarray]          # codes of each item's words
+    runs: list[np.ndarray]           # hashes of each item's runs, sorted
+    hashes: np.ndarray               # distinct pairs of run hash and item, sorted by hash
+    item: np.ndarray                 # place of the item in ``ids``
+    may_hold: np.ndarray             # by leading bits of a hash: whether some run has them
+    short: dict[bytes, list[int]]    # items too short for a run, by their word codes
 
 
-def _runs(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For groups of texts: the first text's place, then hash, text and first word of each run, and text lengths.
+class Sums(NamedTuple):
+    """Running sums of word codes times powers of an odd number, from which the hash of any window follows."""
 
-    The hash is a Karp-Rabin hash over word codes; punctuation and case do not count.
-    """
+    sums: np.ndarray
+    inverse: np.ndarray
+
+    def hashes(self, starts: np.ndarray, size: int) -> np.ndarray:
+        return (self.sums[starts + size] - self.sums[starts]) * self.inverse[starts]
+
+
+def _sums(codes: np.ndarray) -> Sums:
+    powers = np.ones((2, len(codes) + 1), dtype=np.uint64)
+    powers[:, 1:] = np.array([[_ROLL], [_UNROLL]])
+    np.multiply.accumulate(powers, axis=1, out=powers)
+    return Sums(np.concatenate([[np.uint64(0)], np.cumsum(codes * powers[0, :-1])]), powers[1])
+
+
+def _words(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray]]:
+    """The place of each text and the codes of its words; punctuation and case do not count."""
     for first, raws in text_groups(texts):
         found = hash_words([r.translate(_PUNCTUATION) for r in raws])
-        lengths = np.bincount(found.text, minlength=len(raws))
-        n = max(len(found.codes) - LEAST_TILE + 1, 0)
-        hashes = np.zeros(n, dtype=np.uint64)
-        for k in range(LEAST_TILE):
-            hashes = hashes * _ROLL + found.codes[k:k + n]
-        inside = np.flatnonzero(found.text[:n] == found.text[LEAST_TILE - 1:][:n])
-        starts = np.cumsum(lengths) - lengths
-        text = found.text[inside]
-        yield first, hashes[inside], text, inside - starts[text], lengths
-
-
-def index_benchmark(ids: list, texts: list[str | None]) -> Seeds:
-    """Index benchmark items; those with fewer than ``LEAST_TILE`` words have no runs and are never found."""
-    parts = [(h, t + first, at, n) for first, h, t, at, n in _runs(texts)]
-    hashes, item, at, lengths = (np.concatenate(x) if parts else np.empty(0, dtype=np.int64)
-                                 for x in (zip(*parts, strict=True) if parts else [()] * 4))
+        ends = np.cumsum(np.bincount(found.text, minlength=len(raws)))
+        yield from enumerate(np.split(found.codes, ends[:-1]), first)
+
+
+def _run_hashes(codes: np.ndarray) -> np.ndarray:
+    """Karp-Rabin hashes of all runs of ``LEAST_TILE`` words, in order."""
+    n = max(len(codes) - LEAST_TILE + 1, 0)
+    hashes = np.zeros(n, dtype=np.uint64)
+    for k in range(LEAST_TILE):
+        hashes = hashes * _ROLL + codes[k:k + n]
+    return hashes
+
+
+def index_benchmark(ids: list, texts: list[str | None]) -> Items:
+    """Index benchmark items; null texts and those without words are never found."""
+    words = [np.empty(0, dtype=np.uint64)] * len(ids)
+    short: dict[bytes, list[int]] = {}
+    for i, codes in _words(texts):
+        words[i] = codes
+        if 0 < len(codes) < LEAST_TILE:
+            short.setdefault(codes.tobytes(), []).append(i)
+    runs = [np.unique(_run_hashes(w)) for w in words]
+    hashes = np.concatenate([np.empty(0, dtype=np.uint64), *runs])
+    item = np.repeat(np.arange(len(ids)), [len(r) for r in runs])
     order = np.argsort(hashes, kind="stable")
     may_hold = np.zeros(1 << _FILTER_BITS, dtype=bool)
-    may_hold[hashes.astype(np.uint64) >> np.uint64(64 - _FILTER_BITS)] = True
-    return Seeds(hashes[order], item[order], at[order], list(ids), lengths, may_hold)
+    may_hold[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+    return Items(list(ids), words, runs, hashes[order], item[order], may_hold, short)
 
 
-def tile(doc_at: np.ndarray, item_at: np.ndarray, item_length: int) -> tuple[int, int]:
-    """Greedy string tiling of one document and one item from the places of their shared runs.
+def _longest_shared(doc: tuple[Sums, np.ndarray], item: tuple[Sums, np.ndarray], most: int) -> tuple[int, int, int]:
+    """The longest window of free words that both sides have, of at most ``most`` words: its size and first places.
 
-    Runs that continue each other form matches.  The longest match whose words are unmarked on both sides becomes a
-    tile and marks them; a match that is partly marked gives way to its longest unmarked rest.  Returns the item's
-    words under tiles and the number of tiles.
+    Each side is given with the number of free words from each place on.  If two sides share a window they share its
+    shorter beginnings too, so the size is found by halving.
+    """
+    def shared(size: int) -> tuple[int, int, int] | None:
+        starts = [np.flatnonzero(free >= size) for _, free in (doc, item)]
+        hashes = [sums.hashes(at, size) for (sums, _), at in zip((doc, item), starts, strict=True)]
+        both = np.isin(hashes[0], hashes[1])
+        if not both.any():
+            return None
+        first = int(both.argmax())
+        return size, int(starts[0][first]), int(starts[1][(hashes[1] == hashes[0][first]).argmax()])
+
+    best, low, size = (0, 0, 0), LEAST_TILE, most
+    while low <= most:
+        found = shared(size)
+        if found:
+            best, low = found, size + 1
+        else:
+            most = size - 1
+        size = (low + most + 1) // 2
+    return best
+
+
+def tile(doc: np.ndarray, item: np.ndarray, runs: np.ndarray) -> tuple[int, int]:
+    """Greedy string tiling of a document and an item, both given as word codes.
+
+    ``runs`` are the places in the document where a run of the item begins; other words cannot be part of a tile.  The
+    longest window that is unmarked on both sides becomes a tile and marks its words, the first one of equals, until
+    none of ``LEAST_TILE`` words is left.  Returns the item's words under tiles and the number of tiles.  Memory grows
+    with the lengths of both sides, also where one word repeats all the time.
+    """
+    covered = np.zeros(len(doc) + 1, dtype=np.int64)
+    np.add.at(covered, runs, 1)
+    np.add.at(covered, runs + LEAST_TILE, -1)
+    usable = np.flatnonzero(np.cumsum(covered)[:-1])
+    gaps = np.flatnonzero(np.diff(usable) > 1) + 1
+    doc = np.insert(doc[usable], gaps, 0)
+    taken = [np.zeros(len(doc), dtype=bool), np.zeros(len(item), dtype=bool)]
+    taken[0][gaps + np.arange(len(gaps))] = True
+    sums = [_sums(doc), _sums(item)]
+    size, tiles = len(item), 0
+    while True:
+        free = []
+        for marks in taken:
+            ends = np.append(np.flatnonzero(marks), len(marks))
+            places = np.arange(len(marks))
+            free.append(ends[np.searchsorted(ends, places)] - places)
+        size, a, b = _longest_shared((sums[0], free[0]), (sums[1], free[1]),
+                                     min(size, int(free[0].max(initial=0)), int(free[1].max(initial=0))))
+        if not size:
+            return int(taken[1].sum()), tiles
+        taken[0][a:a + size] = True
+        taken[1][b:b + size] = True
+        tiles += 1
+
+
+def find_items(texts: list[str | None], items: Items, least_coverage: float) -> list[list[tuple]]:
+    """For each text, the benchmark items of which tiles cover at least a share: id, coverage, number of tiles.
+
+    One text and one item are looked at together at any time.
     """
-    order = np.lexsort((doc_at, doc_at - item_at))
-    d, i = doc_at[order], item_at[order]
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(d) != 1) | (np.diff(i) != 1)]))
-    sizes = np.diff(begins, append=len(d)) + LEAST_TILE - 1
-    matches = [(-int(n), int(a), int(b)) for n, a, b in zip(sizes, d[begins], i[begins], strict=True)]
-    heapify(matches)
-    doc_marked: set[int] = set()
-    item_marked: set[int] = set()
-    tiles = 0
-    while matches and len(item_marked) <= item_length - LEAST_TILE:
-        size, a, b = heappop(matches)
-        free, longest = 0, (0, 0)
-        for k in range(-size + 1):
-            if k < -size and a + k not in doc_marked and b + k not in item_marked:
-                free += 1
-                continue
-            if free >= LEAST_TILE:
-                if free == -size:
-                    longest = (free, 0)
-                else:
-                    heappush(matches, (-free, a + k - free, b + k - free))
-            free = 0
-        if longest[0]:
-            doc_marked.update(range(a, a - size))
-            item_marked.update(range(b, b - size))
-            tiles += 1
-    return len(item_marked), tiles
-
-
-def find_items(texts: list[str | None], seeds: Seeds, least_coverage: float) -> list[list[tuple]]:
-    """For each text, the benchmark items of which tiles cover at least a share: id, coverage, number of tiles."""
     found: list[list[tuple]] = [[] for _ in texts]
-    if not len(seeds.hashes):
-        return found
-    for first, hashes, text, at, _ in _runs(texts):
-        likely = np.flatnonzero(seeds.may_hold[hashes >> np.uint64(64 - _FILTER_BITS)])
-        low = np.searchsorted(seeds.hashes, hashes[likely], side="left")
-        times = np.searchsorted(seeds.hashes, hashes[likely], side="right") - low
-        run = np.repeat(likely, times)
-        seed = np.arange(len(run)) - np.repeat(np.cumsum(times) - times, times) + np.repeat(low, times)
-        pair = text[run] * len(seeds.ids) + seeds.item[seed]
-        order = np.argsort(pair, kind="stable")
-        for rows in np.split(order, np.flatnonzero(np.diff(pair[order])) + 1) if len(order) else []:
-            item = int(seeds.item[seed[rows[0]]])
-            covered, tiles = tile(at[run[rows]], seeds.at[seed[rows]], int(seeds.lengths[item]))
-            if covered >= least_coverage * seeds.lengths[item]:
-                found[first + int(text[run[rows[0]]])].append(
-                    (seeds.ids[item], covered / float(seeds.lengths[item]), tiles))
+    for i, codes in _words(texts):
+        if len(codes) < LEAST_TILE:
+            found[i] = [(items.ids[k], 1.0, 1) for k in items.short.get(codes.tobytes(), ())]
+            continue
+        hashes = _run_hashes(codes)
+        likely = np.unique(hashes[items.may_hold[hashes >> np.uint64(64 - _FILTER_BITS)]])
+        low, high = (np.searchsorted(items.hashes, likely, side=side) for side in ("left", "right"))
+        met = [items.item[a:b] for a, b in zip(low, high, strict=True) if a < b]
+        for k in np.unique(np.concatenate(met)) if met else ():
+            words = items.words[k]
+            covered, tiles = tile(codes, words, np.flatnonzero(np.isin(hashes, items.runs[k])))
+            if covered >= least_coverage * len(words):
+                found[i].append((items.ids[k], covered / len(words), tiles))
     return found
 
 
-def _finder(seeds: Broadcast, least_coverage: float) -> Callable[[str | Column], Column]:
+def _finder(items: Broadcast, least_coverage: float) -> Callable[[str | Column], Column]:
     @F.pandas_udf("array<struct<item_id:long,coverage:double,tiles:int>>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([[{"item_id": i, "coverage": c, "tiles": n} for i, c, n in row]
-                             for row in find_items(list(texts), seeds.value, least_coverage)], dtype=object)
+                             for row in find_items(list(texts), items.value, least_coverage)], dtype=object)
 
     return find
 
@@ -142,11 +188,11 @@ def benchmark_items(benchmark: DataFrame, text: str | Column = "text",
     blocks = 1 + size // BYTES_PER_BLOCK
     columns = []
     for block in range(blocks):
-        items = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(
+        rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select(
             F.col("item_id").cast("long"), "text").collect()
-        seeds = benchmark.sparkSession.sparkContext.broadcast(
-            index_benchmark([r["item_id"] for r in items], [r["text"] for r in items]))
-        columns.append(_finder(seeds, least_coverage)(text))
+        items = benchmark.sparkSession.sparkContext.broadcast(
+            index_benchmark([r["item_id"] for r in rows], [r["text"] for r in rows]))
+        columns.append(_finder(items, least_coverage)(text))
     return F.concat(*columns)
 
 
@@ -154,8 +200,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least_coverage: fl
     """The benchmark items that documents contain: ``doc_id``, ``item_id``, ``coverage`` and ``tiles``.
 
     One row for each document and item of which at least half the words lie in common runs of five words or more,
-    in any order.  Clean documents have no row.  Null, empty and very short texts contain nothing; repeated rows
-    are reported each.
+    in any order.  An item of fewer than five words is found only in texts that have exactly its words, as it would be
+    met everywhere by chance.  Clean documents have no row.  Null and empty texts contain nothing; repeated rows are
+    reported each.
     """
     return docs.select("doc_id", F.inline(benchmark_items(benchmark, "text", least_coverage)))
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from graphloom.functions.names import is_key_like
@@ -92,6 +92,44 @@ def profile_columns_approx(tables: dict[str, DataFrame]) -> DataFrame:
         _distinct_estimate(F.col("value")).alias("distinct_estimate"))).drop("ordinal")
 
 
+FILE_PROFILE = ("table_name string, column_name string, extract_file string, extract_ts timestamp, n_lines bigint, "
+                "n_null bigint, sketch binary")
+
+
+def profile_new_files(tables: dict[str, DataFrame], known: DataFrame) -> DataFrame:
+    """One profile for each column of each extract file that ``known`` (profiles stored before) lacks.
+
+    Lines of other files are left out before anything is counted.  ``sketch`` holds the column's distinct values in a
+    form that can be merged with those of other files.
+    """
+    files = known.select("table_name", "extract_file").distinct()
+    fresh = {t: df.join(files.where(F.col("table_name") == t).select("extract_file"), "extract_file", "left_anti")
+             for t, df in tables.items()}
+    return stacked(lines(fresh), keep=("extract_file", "extract_ts")).groupBy(
+        "table_name", "column_name", "extract_file").agg(
+        F.max("extract_ts").alias("extract_ts"), F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("value").isNull()).alias("n_null"),
+        F.theta_sketch_agg(F.concat(F.lit("="), "value"), SKETCH_BITS).alias("sketch"))
+
+
+def monthly_profiles(profiles: DataFrame) -> DataFrame:
+    """(table_name, column_name, month, n_lines, n_null, distinct_estimate): every column as it stood at each month's end.
+
+    Counts and sketches of files are merged by month and then over all months so far, so no line is read again.
+    """
+    monthly = profiles.groupBy("table_name", "column_name", F.date_format("extract_ts", "yyyy-MM").alias("month")).agg(
+        F.sum("n_lines").alias("n_lines"), F.sum("n_null").alias("n_null"),
+        F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    so_far = (Window.partitionBy("table_name", "column_name").orderBy("month")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return monthly.select(
+        "table_name", "column_name", "month", F.sum("n_lines").over(so_far).alias("n_lines"),
+        F.sum("n_null").over(so_far).alias("n_null"),
+        F.theta_union_agg("sketch", SKETCH_BITS).over(so_far).alias("sketch")).select(
+        "table_name", "column_name", "month", "n_lines", "n_null",
+        F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("double").alias("distinct_estimate"))
+
+
 def identifier_pairs(tables: dict[str, DataFrame]) -> list[tuple[str, str, str]]:
     """(table, column_a, column_b) for every unordered pair of identifier columns, a before b."""
     out = []

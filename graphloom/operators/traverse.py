@@ -8,10 +8,13 @@ node with partial aggregation, so a hub node does not pull its rows into one tas
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from graphloom.session import materialize
+
 
 def reverse(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
@@ -64,24 +67,70 @@ def reachable_within(adjacency: DataFrame, start: DataFrame, max_hops: int) -> D
 
     ``adjacency`` is :func:`undirected` output; ``start`` holds ``(label, node_key)``.
     Each round joins the frontier to the adjacency and removes visited nodes with
-    an anti-join.  Every new frontier is checkpointed to the shared checkpoint
-    folder (``spark.checkpoint.dir``), and the visited set is the union of those
-    frontiers, so plans stay one round deep and a lost executor recomputes one
-    round only.
+    an anti-join.  Every new frontier is written to the shared work folder, and the
+    visited set is the union of those frontiers, so plans stay one round deep and a
+    lost executor recomputes one round only.
     """
-    frontier = start.select("label", "node_key", F.lit(0).alias("hops")).distinct().checkpoint(eager=True)
+    frontier = materialize(start.select("label", "node_key", F.lit(0).alias("hops")).distinct(), "reached")
     rounds = [frontier]
     for hop in range(1, max_hops + 1):
         visited = rounds[0]
         for r in rounds[1:]:
             visited = visited.unionByName(r)
-        frontier = (frontier.select("label", "node_key").join(adjacency, ["label", "node_key"])
-                    .select(F.col("n_label").alias("label"), F.col("n_key").alias("node_key")).distinct()
-                    .join(visited.select("label", "node_key"), ["label", "node_key"], "left_anti")
-                    .withColumn("hops", F.lit(hop))
-                    .checkpoint(eager=True))
+        frontier = materialize(
+            frontier.select("label", "node_key").join(adjacency, ["label", "node_key"])
+            .select(F.col("n_label").alias("label"), F.col("n_key").alias("node_key")).distinct()
+            .join(visited.select("label", "node_key"), ["label", "node_key"], "left_anti")
+            .withColumn("hops", F.lit(hop)), "reached")
         rounds.append(frontier)
     out = rounds[0]
     for r in rounds[1:]:
         out = out.unionByName(r)
     return out
+
+
+def neighbours(edges: DataFrame) -> DataFrame:
+    """Uniform edges in both directions: each ``node`` with the ``next`` one and the relationship that links them.
+
+    ``node`` is (label, node_key) and ``next`` is (label, node_key, rel_type).
+    """
+    ends = [F.struct(F.col(f"{end}_label").alias("label"), F.col(f"{end}_key").alias("node_key")) for end in ("src", "dst")]
+    return reduce(DataFrame.union, [edges.select(a.alias("node"), F.struct(
+        b["label"].alias("label"), b["node_key"].alias("node_key"), "rel_type").alias("next"))
+        for a, b in (ends, reversed(ends))])
+
+
+def shortest_route(adjacency: DataFrame, start: tuple[str, str], end: tuple[str, str]) -> DataFrame:
+    """The shortest route between two nodes, each given as (label, key): (step, label, node_key, rel_type).
+
+    ``adjacency`` is a stored table of :func:`neighbours`.  Of several shortest routes the one whose nodes are smallest
+    in order of label and key wins, compared from the start.  No route gives no rows.
+
+    The search goes on from both ends in turn, always where fewer nodes were reached last, until they meet.  Every node
+    reached keeps the smallest way to its end, so each round is one join and one aggregation, and the way is read off
+    where the searches meet.  Only the sizes of rounds come to the driver.
+    """
+    spark = adjacency.sparkSession
+    way = "array<struct<label:string,node_key:string,rel_type:string>>"
+    sides = [[materialize(spark.createDataFrame([(node, [])], f"node struct<label:string,node_key:string>, way {way}"),
+                          "route")] for node in (start, end)]
+    sizes = [1, 1]
+    while (met := materialize(sides[0][-1].alias("a").join(sides[1][-1].alias("b"), "node").select(
+            F.concat("a.way", "b.way").alias("way")), "route")).isEmpty():
+        side = int(sizes[1] < sizes[0])
+        last, earlier = sides[side][-1], reduce(DataFrame.union, [d.select("node") for d in sides[side]])
+        step = last.join(adjacency, "node")
+        reached = F.struct("next.label", "next.node_key")
+        # From the start a way ends with the new node; from the end it begins with the node that was reached before.
+        grown = F.concat("way", F.array("next")) if side == 0 else F.concat(F.array(F.struct(
+            "node.label", "node.node_key", "next.rel_type")), "way")
+        found = (step.select(reached.alias("node"), grown.alias("way")).groupBy("node").agg(F.min("way").alias("way"))
+                 .join(earlier, "node", "left_anti"))
+        sides[side].append(materialize(found, "route"))
+        sizes[side] = sides[side][-1].count()
+        if not sizes[side]:
+            return spark.createDataFrame([], "step int, label string, node_key string, rel_type string")
+    first = F.array(F.struct(F.lit(start[0]).alias("label"), F.lit(start[1]).alias("node_key"),
+                             F.lit(None).cast("string").alias("rel_type")))
+    return met.agg(F.min("way").alias("way")).select(F.posexplode(F.concat(first, "way")).alias("step", "at")).select(
+        "step", "at.*")

@@ -9,12 +9,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from graphloom.operators.profile import FILE_PROFILE, monthly_profiles, profile_new_files
 from graphloom.plans.hospital_model import SECOND_BATCH_FROM, before
 from graphloom.session import new_run_dir
 from graphloom.sources.extracts import (SOURCE_TABLES, check_columns, declared_schema, distinct_lines,
                                         read_table, read_tables)
 from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
-from graphloom.sources.ledger import load_new_extracts
+from graphloom.sources.ledger import load_new_extracts, path_exists
 
 
 def ingest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +95,25 @@ WHERE extract_file NOT IN (SELECT extract_file FROM {t} WHERE extract_ts < TIMES
 GROUP BY extract_file"""
     for t, cols in SOURCE_TABLES.items())
 
+def update_profiles(spark: SparkSession, tables: dict[str, DataFrame], store: str) -> DataFrame:
+    """Add the profiles of extract files that ``store`` lacks to it, and return all that it holds then."""
+    known = spark.read.schema(FILE_PROFILE).parquet(store) if path_exists(spark, store) else spark.createDataFrame(
+        [], FILE_PROFILE)
+    profile_new_files(tables, known).write.mode("append").parquet(store)
+    return spark.read.schema(FILE_PROFILE).parquet(store)
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every column of the five extracts has grown from month to month, from one stored profile for each file.
+
+    The first run profiles the files extracted before 2024; the second is given every file and reads the new ones.
+    """
+    tables = read_tables(spark, data_dir, SOURCE_TABLES)
+    store = f"{new_run_dir(spark, 'profiles')}/files"
+    update_profiles(spark, {n: df.where(before(SECOND_BATCH_FROM)) for n, df in tables.items()}, store)
+    return monthly_profiles(update_profiles(spark, tables, store))
+
+
 VISIT_DATA_COLUMNS = ("appointment_date", "patient_id", "patient_name", "patient_age", "doctor_id", "comments")
 
 

@@ -23,14 +23,14 @@ LEDGER_SCHEMA = ("source_table string, extract_file string, extract_ts timestamp
                  "n_null_key bigint, status string, run_id string")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
-    if _exists(spark, ledger_path):
+    if path_exists(spark, ledger_path):
         return spark.read.parquet(ledger_path)
     return spark.createDataFrame([], LEDGER_SCHEMA)
 

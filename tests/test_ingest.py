@@ -8,6 +8,8 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from graphloom.plans import ingest
+from graphloom.operators.profile import monthly_profiles
+from graphloom.plans.ingest import update_profiles
 from graphloom.sources.ledger import load_new_extracts, read_staging
 
 
@@ -83,3 +85,24 @@ def test_files_are_recorded_once(spark, tmp_path):
     assert spark.read.parquet(ledger).groupBy("extract_file").count().where("count > 1").isEmpty()
     assert load(two.drop("extract_ts"), two) == ["d2.csv"]
     assert read_staging(spark, ledger, staging, "doctors_record").count() == 2
+
+
+def test_profiles_grow_by_month_and_read_each_file_once(spark, sf001, tmp_path):
+    tables = {"patient_visits": spark.read.parquet(f"{sf001}/patient_visits.parquet")}
+    store = str(tmp_path / "profiles")
+    early = F.col("extract_ts") < F.lit("2023-02-10").cast("timestamp")
+    first = update_profiles(spark, {t: df.where(early) for t, df in tables.items()}, store).count()
+    stored = update_profiles(spark, tables, store)
+    n = stored.count()
+    assert 0 < first < n == stored.select("column_name", "extract_file").distinct().count()
+    again = {t: df.union(df.limit(50)) for t, df in tables.items()}
+    assert update_profiles(spark, again, store).count() == n
+    found = {(r["column_name"], r["month"]): r for r in monthly_profiles(stored).collect()}
+    lines = tables["patient_visits"].dropDuplicates(["extract_file", "line_no"]).toPandas()
+    months = lines["extract_ts"].dt.strftime("%Y-%m")
+    assert {m for _, m in found} == set(months)
+    for (column, month), row in found.items():
+        values = lines[column][months <= month]
+        exact = values.dropna().nunique()
+        assert (row["n_lines"], row["n_null"]) == (len(values), values.isna().sum())
+        assert row["distinct_estimate"] == exact if exact <= 100 else abs(row["distinct_estimate"] - exact) <= 0.05 * exact

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
 from collections import deque
 
 from pyspark.sql import functions as F
 
-from graphloom.operators.traverse import latest_neighbor, reachable_within, two_hop, undirected
+from graphloom.operators.traverse import (latest_neighbor, neighbours, reachable_within, shortest_route, two_hop,
+                                          undirected)
 from graphloom.plans import hospital_questions as hq
 
 
@@ -63,3 +65,33 @@ def test_two_hop_second_backwards(spark):
     han = spark.createDataFrame([("d1", "a1")], "src string, dst string")
     got = {tuple(r) for r in two_hop(att, han, second_backwards=True).collect()}
     assert got == {("p1", "d1"), ("p2", "d1")}
+
+
+def _brute_route(edges, start, end):
+    links = {}
+    for a, b, rel in edges:
+        links.setdefault(a, set()).add((*b, rel))
+        links.setdefault(b, set()).add((*a, rel))
+    routes, seen = [[(*start, None)]], {start}
+    while routes:
+        there = [r for r in routes if r[-1][:2] == end]
+        if there:
+            return min(there, key=lambda r: [(*n[:2], n[2] or "") for n in r])
+        routes = [[*r, n] for r in routes for n in links.get(r[-1][:2], ()) if n[:2] not in seen]
+        seen |= {r[-1][:2] for r in routes}
+    return []
+
+
+def test_shortest_routes_match_brute_force(spark):
+    """Random graphs made up for the test: three kinds of nodes, many routes of equal length, and parts apart."""
+    rng = random.Random(12)
+    nodes = [(label, f"k{i}") for label in "ABC" for i in range(12)]
+    edges = sorted({(rng.choice(nodes[:30]), rng.choice(nodes[:30]), rng.choice("xy")) for _ in range(45)})
+    table = spark.createDataFrame([(*a, rel, *b) for a, b, rel in edges],
+                                  "src_label string, src_key string, rel_type string, dst_label string, dst_key string")
+    adjacency = neighbours(table).persist()
+    pairs = [tuple(rng.sample(nodes[:30], 2)) for _ in range(6)] + [(nodes[0], nodes[-1]), (nodes[3], nodes[3])]
+    for start, end in pairs:
+        found = [tuple(r)[1:] for r in shortest_route(adjacency, start, end).orderBy("step").collect()]
+        assert found == _brute_route(edges, start, end)
+    adjacency.unpersist()

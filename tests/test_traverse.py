@@ -95,3 +95,12 @@ def test_shortest_routes_match_brute_force(spark):
         found = [tuple(r)[1:] for r in shortest_route(adjacency, start, end).orderBy("step").collect()]
         assert found == _brute_route(edges, start, end)
     adjacency.unpersist()
+
+
+def test_patients_are_connected_by_the_smallest_shortest_route(spark, sf001):
+    edges = [((r["src_label"], r["src_key"]), (r["dst_label"], r["dst_key"]), r["rel_type"])
+             for r in hq.hospital_uniform_edges(hq._plan(spark, sf001)).collect()]
+    patients = sorted(a for a, _, rel in edges if rel == "Attends")
+    rows = [tuple(r) for r in hq.shortest_connection(spark, sf001).orderBy("step").collect()]
+    assert [r[0] for r in rows] == list(range(len(rows))) and len(rows) > 2
+    assert [r[1:] for r in rows] == _brute_route(edges, patients[0], patients[-1])

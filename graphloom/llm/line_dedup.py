@@ -6,16 +6,20 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType
 
+from graphloom.llm.arrays import pack, unpack
 from graphloom.llm.words import hash_words, mix, text_groups
 from graphloom.session import materialize
 
 SIMILARITY = 0.8
 _RARITY_BITS = 20
+_REPEAT_BITS = 24
+_SURVEY_PARTS = 64
 _WANTED_BITS = 23
 _SKETCH = ("sketch_0", "sketch_1", "sketch_2", "sketch_3")
 _SKETCH_COLUMNS = ", ".join(f"{name} long" for name in _SKETCH)
@@ -83,28 +87,64 @@ def _first_words(lines: Lines, chosen: np.ndarray | slice, sizes: np.ndarray) ->
     return lines.words[place]
 
 
-def _lists(words: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+def _lists(words: np.ndarray, sizes: np.ndarray, left_out: np.ndarray | None = None) -> pa.ListArray:
+    """Lists of the given sizes; words that are ``left_out`` become null and keep their place."""
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()),
-                                    pa.array(_short(words)))
+                                    pa.array(_short(words), mask=left_out))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class WordUse(NamedTuple):
+    """What is known of all words: how common those of a range are, and which may occur more than once."""
+
+    rarity: np.ndarray       # a level from 0 for each of 2^20 ranges of word codes
+    repeated: np.ndarray     # one bit for each of 2^24 ranges
+
+    def is_single(self, words: np.ndarray) -> np.ndarray:
+        """True for words that occur once in all texts, so no two lines share them."""
+        place = words >> np.uint64(64 - _REPEAT_BITS)
+        return (self.repeated[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 0
+
+
+def _survey_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(1 << _RARITY_BITS, dtype=np.int64)
+    seen, again = np.zeros((2, 1 << _REPEAT_BITS), dtype=bool)
+    last = np.zeros(1 << _REPEAT_BITS, dtype=np.int32)
     for batch in batches:
         for _, raws in text_groups(batch.column(0).to_pylist()):
-            counts += np.bincount((hash_words(raws).codes >> np.uint64(64 - _RARITY_BITS)).astype(np.int64),
-                                  minlength=len(counts))
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["place", "n"])
-
-
-def word_rarity(docs: DataFrame) -> np.ndarray:
-    """How common words are: a level from 0 for each of 2^20 ranges of word codes, however many words there are."""
-    rows = docs.select("text").mapInArrow(_count_words, "place long, n long").groupBy("place").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    counts = np.zeros(1 << _RARITY_BITS)
-    counts[table["place"].to_numpy()] = table["n"].to_numpy()
-    return np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint8)
+            codes = hash_words(raws).codes
+            np.add.at(counts, (codes >> np.uint64(64 - _RARITY_BITS)).astype(np.int64), 1)
+            place = (codes >> np.uint64(64 - _REPEAT_BITS)).astype(np.int64)
+            order = np.arange(len(place), dtype=np.int32)
+            last[place] = order
+            again[place[seen[place] | (last[place] != order)]] = True
+            seen[place] = True
+    parts = [x.reshape(_SURVEY_PARTS, -1) for x in (counts, seen, again)]
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(range(_SURVEY_PARTS), pa.int32()), pa.array([pack(c) for c in parts[0]], pa.binary()),
+         *(pa.array([np.packbits(x, bitorder="little").tobytes() for x in part], pa.binary()) for part in parts[1:])],
+        ["part", "counts", "seen", "again"])
+
+
+def _join_surveys(found: pd.DataFrame) -> pd.DataFrame:
+    """One part of the tables, from those of all tasks: a word is repeated if one task says so or two have seen it."""
+    counts, seen, again = 0, 0, 0
+    for row in found.itertuples():
+        here = np.frombuffer(row.seen, dtype=np.uint8)
+        again = again | np.frombuffer(row.again, dtype=np.uint8) | (seen & here)
+        seen, counts = seen | here, counts + unpack(row.counts, np.int64)
+    return pd.DataFrame({"part": found["part"].iloc[:1], "counts": [pack(counts)], "again": [again.tobytes()]})
+
+
+def survey_words(docs: DataFrame) -> WordUse:
+    """Count the words of all texts in tables whose size does not depend on how many words there are."""
+    rows = (docs.select("text").mapInArrow(_survey_words, "part int, counts binary, seen binary, again binary")
+            .groupBy("part").applyInPandas(_join_surveys, "part int, counts binary, again binary")
+            .orderBy("part").collect())
+    if not rows:
+        return WordUse(np.zeros(1 << _RARITY_BITS, dtype=np.uint8), np.zeros(1 << (_REPEAT_BITS - 3), dtype=np.uint8))
+    counts = np.concatenate([unpack(bytes(r["counts"]), np.int64) for r in rows])
+    return WordUse(np.minimum(np.log2(counts + 1) * 6, 255).astype(np.uint8),
+                   np.concatenate([np.frombuffer(r["again"], dtype=np.uint8) for r in rows]))
 
 
 def _least_overlap(a: Column, b: Column) -> Column:
@@ -112,10 +152,16 @@ def _least_overlap(a: Column, b: Column) -> Column:
     return F.ceil(SIMILARITY / (1 + SIMILARITY) * (a + b) - 1e-9)
 
 
-def _may_match(least: Column) -> Column:
-    """Length and positional filters for rows ``a`` and ``b`` that share a word at ``at`` of their ordered sets."""
-    return (F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * SIMILARITY - 1e-9) & (
-        1 + F.least("a.at", "b.at") + F.least(F.expr("a.size - a.at"), F.expr("b.size - b.at")) - 1 >= least)
+def _may_match(size_a: Column, size_b: Column, least: Column) -> Column:
+    """Length and positional filters for rows ``a`` and ``b`` that share a word at some place of their ordered sets."""
+    at_a, at_b = (F.col(f"{side}.size_at").bitwiseAND(0xFFFFFFFF) for side in "ab")
+    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * SIMILARITY - 1e-9) & (
+        F.least(at_a, at_b) + F.least(size_a - at_a, size_b - at_b) >= least)
+
+
+def text_identity(text: str = "text") -> Column:
+    """Tells apart texts that share a ``doc_id``."""
+    return F.xxhash64(text)
 
 
 def find_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -125,56 +171,75 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
     and place, shares at least 0.8 of their joint words (Jaccard).  Returns one row for each ``doc_id``: ``n_lines``
     (non-blank lines) and ``removed`` (numbers of removed lines, from 1, ascending).  Documents without words have
     no lines; rows that share an id are reported together; null ids come first.
+    """
+    return _removed_lines(judge_lines(docs), "doc_id")
+
+
+def _removed_lines(judged: DataFrame, *by: str) -> DataFrame:
+    return judged.groupBy(*by).agg(F.count("line_no").alias("n_lines"), F.array_sort(
+        F.collect_set(F.when(F.col("repeats"), F.col("line_no")))).alias("removed"))
+
+
+def judge_lines(docs: DataFrame) -> DataFrame:
+    """Whether each non-blank line repeats an earlier one: ``doc_id``, ``text_id``, ``line_no`` and ``repeats``.
+
+    A text without lines has one row with nulls.
 
     Equal sets are joined once.  A first join over the rarest words only marks sets that may have a partner, by
-    size, position and parity of words; a second one, over marked sets, compares parity at more places; a third one,
+    size, position and parity of words, and leaves out words that occur only once; a second one, over marked sets, compares parity at more places; a third one,
     over what is left with all words, counts the overlap.  All are semi-joins, which stop at a set's first partner,
     so no pairs of a large group are written out.  A word
     whose predecessors in both sets are equal too is passed over, since the pair also meets at those; so whole word
     lists travel once for each run of shared words, not for each word.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
-    rarity = spark.sparkContext.broadcast(word_rarity(docs))
+    docs = docs.select("doc_id", text_identity().alias("text_id"), "text")
+    use = spark.sparkContext.broadcast(survey_words(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
-            for first, raws in text_groups(batch.column(1).to_pylist()):
-                lines = line_sets(raws, rarity.value)
+            ids = batch.columns[:2]
+            for first, raws in text_groups(batch.column(2).to_pylist()):
+                lines = line_sets(raws, use.value.rarity)
                 rarest = _prefix(lines.sizes)
+                words = _first_words(lines, slice(None), rarest)
                 empty = np.setdiff1d(np.arange(len(raws)), lines.text)
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + lines.text)), pa.array(lines.line_no, pa.int32()),
+                    *(i.take(pa.array(first + lines.text)) for i in ids), pa.array(lines.line_no, pa.int32()),
                     pa.array(lines.set_id), pa.array(lines.sizes, pa.int32()), pa.array(lines.bits),
-                    _lists(_first_words(lines, slice(None), rarest), rarest)], schema.names)
+                    _lists(words, rarest, use.value.is_single(words))], schema.names)
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + empty)), *(pa.nulls(len(empty), t) for t in kinds)], schema.names)
+                    *(i.take(pa.array(first + empty)) for i in ids), *(pa.nulls(len(empty), t) for t in kinds)],
+                    schema.names)
 
-    schema = docs.select("doc_id").schema
+    schema = docs.select("doc_id", "text_id").schema
     for name, kind in (("line_no", IntegerType()), ("set_id", LongType()), ("size", IntegerType()),
                        ("bits", LongType()), ("rarest", ArrayType(IntegerType()))):
         schema = schema.add(name, kind)
     kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
     lines = materialize(docs.mapInArrow(describe, schema), "lines")
     sets = materialize(lines.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.min(F.struct("size", "bits", "rarest")).alias("set"))
+        F.min(F.struct("doc_id", "line_no", "text_id")).alias("first"), F.min(F.struct("size", "bits", "rarest")).alias("set"))
         .select("set_id", "first", "set.*"), "line-sets")
 
-    rows = sets.select("set_id", "size", "bits", "rarest", F.posexplode("rarest").alias("at", "word")).withColumn(
-        "before", F.when(F.col("at") > 0, F.get("rarest", F.col("at") - 1))).drop("rarest")
-    least = _least_overlap(F.col("a.size"), F.col("b.size"))
+    rows = sets.select("set_id", "size", "bits", "rarest", F.posexplode("rarest").alias("at", "word")).where(
+        "word is not null").select("set_id", "bits", "word", F.when(
+            F.col("at") > 0, F.get("rarest", F.col("at") - 1)).alias("before"),
+            F.shiftleft(F.col("size").cast("long"), 32).bitwiseOR(F.col("at").cast("long")).alias("size_at"))
+    size_a, size_b = (F.shiftright(f"{side}.size_at", 32) for side in "ab")
+    least = _least_overlap(size_a, size_b)
     marked = materialize(rows.alias("a").join(
         rows.alias("b"), (F.col("a.word") == F.col("b.word")) & (F.col("a.set_id") != F.col("b.set_id"))
-        & F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & _may_match(least) & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-                               <= F.col("a.size") + F.col("b.size") - 2 * least), "left_semi")
-        .select("set_id", "size", "word"), "marked-lines")
+        & F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True)) & _may_match(size_a, size_b, least)
+        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= size_a + size_b - 2 * least), "left_semi")
+        .select("set_id", F.shiftright("size_at", 32).cast("int").alias("size"), "word"), "marked-lines")
+    least = _least_overlap(F.col("a.size"), F.col("b.size"))
     wanted = spark.sparkContext.broadcast(_id_filter(marked))
 
     def spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, raws in text_groups(batch.column(0).to_pylist()):
-                found = line_sets(raws, rarity.value)
+                found = line_sets(raws, use.value.rarity)
                 place = found.set_id.view(np.uint64) >> np.uint64(64 - _WANTED_BITS)
                 mine = np.flatnonzero(wanted.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
                 mine = mine[np.unique(found.set_id[mine], return_index=True)[1]]
@@ -201,10 +266,9 @@ def find_repeated_lines(docs: DataFrame) -> DataFrame:
         "left_semi").select("set_id").distinct(), "near-lines")
     verdicts = materialize(sets.select("set_id", "first").join(near.withColumn("near", F.lit(True)), "set_id", "left"),
                            "line-verdicts")
-    repeats = F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first"))
-    return lines.select("doc_id", "line_no", "set_id").join(verdicts, "set_id", "left").groupBy("doc_id").agg(
-        F.count("line_no").alias("n_lines"),
-        F.array_sort(F.collect_set(F.when(repeats, F.col("line_no")))).alias("removed"))
+    repeats = F.col("near").isNotNull() | (F.struct("doc_id", "line_no", "text_id") != F.col("first"))
+    return lines.select("doc_id", "text_id", "line_no", "set_id").join(verdicts, "set_id", "left").select(
+        "doc_id", "text_id", "line_no", repeats.alias("repeats"))
 
 
 def _id_filter(marked: DataFrame) -> np.ndarray:
@@ -222,12 +286,15 @@ def _id_filter(marked: DataFrame) -> np.ndarray:
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
-    """The documents with the lines of ``find_repeated_lines`` taken out of ``text``; other columns unchanged."""
-    removed = materialize(find_repeated_lines(docs).where("size(removed) > 0").select("doc_id", "removed"), "removed")
+    """The documents with their repeated lines taken out of ``text``; other columns unchanged.
+
+    Texts that share an id are looked at each on its own.
+    """
+    removed = materialize(_removed_lines(judge_lines(docs), "doc_id", "text_id").where("size(removed) > 0"), "removed")
     kept = F.concat_ws("\n", F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("r.removed", i + 1)))
     text = F.when(F.col("r.removed").isNull(), F.col("d.text")).otherwise(kept).alias("text")
-    return docs.alias("d").join(removed.alias("r"), F.expr("d.doc_id <=> r.doc_id"), "left").select(
-        *[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
+    return docs.alias("d").join(removed.alias("r"), F.expr("d.doc_id <=> r.doc_id and xxhash64(d.text) = r.text_id"),
+                                "left").select(*[text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns])
 
 
 def find_repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:

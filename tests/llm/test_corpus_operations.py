@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 import random
+import re
+import textwrap
 from importlib.resources import files
 from itertools import combinations
 
@@ -151,3 +153,26 @@ def test_archives_round_trip(spark):
     some = read_records(index.where("url = 'u'")).collect()
     assert {r["page_id"] for r in some} == {4, 5, None}
     assert read_records(write_archives(pages.limit(0), new_run_dir(spark, "test-archives"))).isEmpty()
+
+
+def _wrapped(text: str, width: int) -> str:
+    paragraphs = re.split(r"\n\s*\n", text)
+    return "\n\n".join(textwrap.fill(" ".join(p.split()), width) for p in paragraphs)
+
+
+def test_licences_are_known_however_lines_are_wrapped(spark):
+    known = bundled_licences(spark)
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8")
+             for f in files("graphloom.llm").joinpath("licences").iterdir() if f.name.endswith(".txt")}
+    rows = [(i, _wrapped(t, width)) for i, t in enumerate(texts.values()) for width in (60, 80, 100, 10 ** 6)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, text string"), known).where("line_no = 0").collect()
+    names = list(texts)
+    assert {(names[r["doc_id"]], r["license_id"]) for r in found} == {(n, n) for n in names}
+    clause = "(c) You must retain"
+    assert clause in texts["Apache-2.0"]
+    changed = [(1, texts["Apache-2.0"].replace(clause, "(c) You need not retain")),
+               (2, texts["MIT"].replace("<year> <copyright holders>", "2020 Ada").replace("[year] [fullname]", "2020 Ada"))]
+    found = {r["doc_id"]: r["license_id"] for r in scan_licences(
+        spark.createDataFrame(changed, "doc_id long, text string"), known).where("line_no = 0").collect()}
+    assert found == {1: None, 2: "MIT"}
+    assert scan_licences(spark.createDataFrame([], "doc_id long, text string"), known).isEmpty()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
 
 from graphloom.llm.components import connected_components
-from graphloom.llm.decontamination import find_contamination
+from graphloom.llm.decontamination import drop_contaminated, find_contamination, find_items, index_benchmark
 from graphloom.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from graphloom.llm.simhash import drop_near_duplicates, linked_pairs, near_duplicate_groups, simhash
 
@@ -126,3 +127,51 @@ def test_reordered_benchmark_passages_are_found_and_clean_texts_are_not(spark):
     found = {(r["doc_id"], r["item_id"]): (r["coverage"], r["tiles"]) for r in find_contamination(docs, benchmark).collect()}
     assert found == {(1, 7): (1.0, 2), (4, 7): (1.0, 1)}
     assert find_contamination(docs, benchmark.limit(0)).isEmpty() and find_contamination(docs.limit(0), benchmark).isEmpty()
+
+
+def test_lines_of_texts_that_share_an_id_are_judged_each(spark):
+    texts = ["one two three four five six", "seven eight nine\none two three four five six", "seven eight nine\nten eleven"]
+    docs = spark.createDataFrame([(1, texts[0]), (2, texts[1]), (2, texts[2])], "doc_id long, text string")
+    kept = sorted(r["text"] for r in drop_repeated_lines(docs).collect())
+    assert sum(t.count("ten eleven") for t in kept) == 1 and sum(t.count("seven eight nine") for t in kept) == 1
+    assert sum(t.count("one two three") for t in kept) == 1
+
+
+def _tiles(doc: list[str], item: list[str]) -> tuple[int, int]:
+    """Greedy string tiling word by word."""
+    marked, used, tiles = set(), set(), 0
+    while True:
+        best = (0, 0, 0)
+        for a in range(len(doc)):
+            for b in range(len(item)):
+                n = 0
+                while (a + n < len(doc) and b + n < len(item) and doc[a + n] == item[b + n]
+                       and a + n not in marked and b + n not in used):
+                    n += 1
+                best = max(best, (n, -a, -b))
+        n, a, b = best[0], -best[1], -best[2]
+        if n < 5:
+            return len(used), tiles
+        marked |= set(range(a, a + n))
+        used |= set(range(b, b + n))
+        tiles += 1
+
+
+def test_tiling_matches_a_word_by_word_search():
+    rng = random.Random(9)
+    for vocabulary in (1, 2, 3, 8, 50):
+        for _ in range(12):
+            item = _words(rng, rng.randrange(5, 40), vocabulary)
+            doc = _words(rng, 25, vocabulary) + item[15:] + _words(rng, 4, 99) + item[:15] + _words(rng, 9, vocabulary)
+            found = find_items([" ".join(doc), None], index_benchmark([7], [" ".join(item)]), 0)
+            covered, tiles = _tiles(doc, item)
+            assert found[1] == [] and [(round(c * len(item)), n) for _, c, n in found[0]] in ([(covered, tiles)], [] if not tiles else None)
+
+
+def test_repetitive_texts_take_little_memory():
+    items = index_benchmark([1, 2], ["same " * 500, "too short"])
+    tracemalloc.start()
+    found = find_items(["same " * 60_000, "Too short!", "much too short"], items, 0.5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [[(1, 1.0, 1)], [(2, 1.0, 1)], []] and peak < 60e6

@@ -186,7 +186,8 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     A text without lines has one row with nulls.
 
     Equal sets are joined once.  A first join over the rarest words only marks sets that may have a partner, by
-    size, position and parity of words, and leaves out words that occur only once; a second one, over marked sets, compares parity at more places; a third one,
+    size, position and parity of words, and leaves out words that occur only once; a second one, over marked sets,
+    compares parity at more places; a third one,
     over what is left with all words, counts the overlap.  All are semi-joins, which stop at a set's first partner,
     so no pairs of a large group are written out.  A word
     whose predecessors in both sets are equal too is passed over, since the pair also meets at those; so whole word
@@ -219,7 +220,8 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     kinds = [pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int32())]
     lines = materialize(docs.mapInArrow(describe, schema), "lines")
     sets = materialize(lines.where("set_id is not null").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "line_no", "text_id")).alias("first"), F.min(F.struct("size", "bits", "rarest")).alias("set"))
+        F.min(F.struct("doc_id", "line_no", "text_id")).alias("first"),
+        F.min(F.struct("size", "bits", "rarest")).alias("set"))
         .select("set_id", "first", "set.*"), "line-sets")
 
     rows = sets.select("set_id", "size", "bits", "rarest", F.posexplode("rarest").alias("at", "word")).where(

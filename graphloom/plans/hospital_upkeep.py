@@ -1,10 +1,11 @@
-"""Keep a stored hospital graph right: prune stale edges, apply late doctors, merge variant keys.
+"""Keep a stored hospital graph right: prune stale edges, apply late doctors, merge variant keys, erase old patients.
 
 Every job reads one snapshot and writes another, so a failed run never harms the graph in use.
 """
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +16,8 @@ from graphloom.mapping import Mapping
 from graphloom.operators.edges import KEPT, candidate_pairs
 from graphloom.operators.nodes import entity_nodes
 from graphloom.plans.build import build_graph, classified_edges
-from graphloom.plans.hospital_model import DOCTOR, HOSPITAL_GRAPH, hospital_tables
-from graphloom.session import new_run_dir
+from graphloom.plans.hospital_model import DOCTOR, HOSPITAL_GRAPH, before, hospital_tables
+from graphloom.session import materialize, new_run_dir
 from graphloom.sources.extracts import read_table
 from graphloom.sources.graph_store import SnapshotWriter, StoredGraph
 
@@ -175,3 +176,77 @@ doctors AS ({_canonical_sql("doctors_record", ("doctor_id",))})
 {_edges_sql("SELECT * FROM visits", "SELECT * FROM prescriptions")
  .replace("FROM doctors_record", "FROM doctors").replace("FROM patient_visits", "FROM visits")}
 """
+
+
+def erase_nodes(spark: SparkSession, stored_snapshot: str, gone: dict[str, DataFrame], snapshot: str) -> StoredGraph:
+    """Copy a stored graph without some nodes, given as one ``node_key`` column for each label.
+
+    Every edge that one of them ends goes too, and so does every dropped pair that names one: the new snapshot holds
+    nothing about them.  The old one is left for the caller to delete.
+    """
+    old = StoredGraph(spark, stored_snapshot)
+    w = SnapshotWriter(spark, snapshot)
+
+    def without(rows: DataFrame, label: str, column: str) -> DataFrame:
+        return rows.join(gone[label].withColumnRenamed("node_key", column), column, "left_anti") if label in gone else rows
+
+    for label, key in old.labels().items():
+        w.write_nodes(label, key, without(old.nodes(label), label, key))
+    for src, rel_type, dst in old.edge_types():
+        w.write_classified_pairs(src, rel_type, dst, without(without(old.pairs(src, rel_type, dst), src, "src"), dst, "dst"))
+    w.commit()
+    return StoredGraph(spark, snapshot)
+
+
+def _ended_only_by(edges: DataFrame, gone: DataFrame) -> DataFrame:
+    """Targets whose edges all come from nodes that go."""
+    return (edges.join(gone.select(F.col("node_key").alias("src"), F.lit(True).alias("goes")), "src", "left")
+            .groupBy(F.col("dst").alias("node_key")).agg(F.bool_and(F.col("goes").isNotNull()).alias("all_go"))
+            .where("all_go").select("node_key"))
+
+
+def expired_nodes(graph: StoredGraph, visits: DataFrame, cutoff: datetime) -> dict[str, DataFrame]:
+    """Nodes to erase, by label: patients whose visit lines are all older than ``cutoff``, and what is theirs alone.
+
+    That is appointments that only such patients attend, and prescriptions that only such appointments yield.
+    """
+    old = visits.groupBy(F.col("patient_id").alias("node_key")).agg(F.max("extract_ts").alias("extract_ts")).where(before(cutoff))
+    gone = {"Patient": materialize(graph.nodes("Patient").select(F.col("Patient_ID").alias("node_key"))
+                                   .join(old, "node_key", "left_semi"), "expired")}
+    for source, rel_type, target in (("Patient", "Attends", "Appointment"), ("Appointment", "Yields", "Prescription")):
+        gone[target] = materialize(_ended_only_by(graph.edges(source, rel_type, target), gone[source]), "expired")
+    return gone
+
+
+def expire_patients(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc)
+                    ) -> DataFrame:
+    """Nodes erased because their patients were last seen before a date, with the number of edges each had."""
+    tables = hospital_tables(spark, data_dir)
+    stored = new_run_dir(spark, "graph")
+    build_graph(spark, tables, HOSPITAL_GRAPH, stored)
+    graph = StoredGraph(spark, stored)
+    gone = expired_nodes(graph, tables["patient_visits"], cutoff)
+    erase_nodes(spark, stored, gone, new_run_dir(spark, "graph"))
+    ends = reduce(DataFrame.union, [
+        graph.edges(*ends).select(F.lit(label).alias("label"), F.col(column).alias("node_key"))
+        for ends in graph.edge_types() for label, column in ((ends[0], "src"), (ends[2], "dst")) if label in gone])
+    erased = reduce(DataFrame.union, [keys.select(F.lit(label).alias("label"), "node_key") for label, keys in gone.items()])
+    return (erased.join(ends.groupBy("label", "node_key").agg(F.count("*").alias("n_edges")), ["label", "node_key"], "left")
+            .select("label", "node_key", F.coalesce("n_edges", F.lit(0)).cast("bigint").alias("n_edges")))
+
+
+EXPIRE_PATIENTS_SQL = f"""
+WITH e AS ({_edges_sql("SELECT * FROM patient_visits", "SELECT * FROM prescription_record")}),
+p AS (SELECT patient_id AS k FROM patient_visits WHERE patient_id IS NOT NULL GROUP BY ALL
+      HAVING max(extract_ts) < TIMESTAMPTZ '2024-01-01 00:00:00+00'),
+a AS (SELECT dst_key AS k FROM e WHERE rel_type = 'Attends'
+      EXCEPT SELECT dst_key FROM e WHERE rel_type = 'Attends' AND src_key NOT IN (SELECT k FROM p)),
+r AS (SELECT dst_key AS k FROM e WHERE rel_type = 'Yields'
+      EXCEPT SELECT dst_key FROM e WHERE rel_type = 'Yields' AND src_key NOT IN (SELECT k FROM a))
+SELECT 'Patient' AS label, k AS node_key, (SELECT count(*) FROM e WHERE rel_type = 'Attends' AND src_key = k) AS n_edges FROM p
+UNION ALL
+SELECT 'Appointment', k, (SELECT count(*) FROM e WHERE rel_type IN ('Attends', 'Handles') AND dst_key = k
+                          OR rel_type = 'Yields' AND src_key = k) FROM a
+UNION ALL
+SELECT 'Prescription', k, (SELECT count(*) FROM e WHERE rel_type IN ('Yields', 'Writes') AND dst_key = k) FROM r
+"""

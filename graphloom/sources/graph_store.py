@@ -131,6 +131,13 @@ class StoredGraph:
         path = pairs_path(self.snapshot, src_label, rel_type, dst_label)
         return self._pairs(path).where(F.col("status") != "kept")
 
+    def pairs(self, src_label: str, rel_type: str, dst_label: str) -> DataFrame:
+        """(src, dst, status) of all pairs that the snapshot holds: the edges, and dropped pairs if it keeps them."""
+        edges = self.edges(src_label, rel_type, dst_label).withColumn("status", F.lit("kept"))
+        if self._entry("pairs", src_label, rel_type, dst_label) is None:
+            return edges
+        return edges.unionByName(self.dropped_pairs(src_label, rel_type, dst_label).select("src", "dst", "status"))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.snapshot}/{_part(name)}")
 

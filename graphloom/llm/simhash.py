@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from graphloom.llm.components import connected_components
+from graphloom.operators.components import connected_components
 from graphloom.session import materialize
 
 _SEED = 42

@@ -8,10 +8,10 @@ import tracemalloc
 import numpy as np
 import xxhash
 
-from graphloom.llm.components import connected_components
 from graphloom.llm.decontamination import drop_contaminated, find_contamination, find_items, index_benchmark
 from graphloom.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from graphloom.llm.simhash import drop_near_duplicates, linked_pairs, near_duplicate_groups, simhash
+from graphloom.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 

@@ -90,15 +90,18 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 3, most_bits
     that can be reached over links, the document itself included: one row for each row of ``docs``.
 
     Equal texts share one fingerprint and are linked as one, so thousands of copies cost one entry in the index.
-    Null and empty texts have fingerprint zero and group together.  Rows without a ``doc_id`` get the group of
-    their fingerprint, null if no row with an id has it.  Repeated rows stay repeated; no rows give no rows.
+    Null and empty texts have fingerprint zero and group together.  Rows without a ``doc_id`` link
+    others like any row; their group is null if no row with an id is in it.  Repeated rows stay repeated; no rows give no rows.
     """
     printed = materialize(docs.select("doc_id", simhash_column("text", words_per_shingle).alias("fingerprint")),
                           "simhash")
     codes = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("id")), "simhash-codes")
-    roots = connected_components(linked_pairs(codes, most_bits))
-    groups = materialize(codes.join(roots, codes["id"] == roots["node"], "left").select(
-        "fingerprint", F.coalesce("root", "id").alias("component_id")), "simhash-groups")
+    # Fingerprints are the nodes, so one that only rows without a doc_id have still links others.
+    roots = connected_components(linked_pairs(codes.select("fingerprint", F.col("fingerprint").alias("id")), most_bits))
+    rooted = codes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "id", F.coalesce("root", "fingerprint").alias("root"))
+    groups = materialize(rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component_id")), "root").select(
+        "fingerprint", "component_id"), "simhash-groups")
     return printed.join(groups, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 

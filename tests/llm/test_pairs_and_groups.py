@@ -76,6 +76,22 @@ def test_near_duplicates_keep_one_row_of_each_group(spark):
     assert near_duplicate_groups(docs.limit(0)).isEmpty()
 
 
+def test_rows_without_an_id_link_others(spark):
+    rng = random.Random(11)
+    words = _words(rng, 400)
+    middle = " ".join(words)
+    near = []
+    for place in range(400):
+        text = " ".join([*words[:place], "other", *words[place + 1:]])
+        if 1 <= (simhash(text) ^ simhash(middle)).bit_count() <= 2:
+            near.append(text)
+    left, right = next((x, y) for x in near for y in near if (simhash(x) ^ simhash(y)).bit_count() > 2)
+    rows = [(7, left), (4, right), (None, middle), (9, "far from these"), (None, "known to no row with an id")]
+    found = {(r["doc_id"], r["component_id"]) for r in near_duplicate_groups(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(7, 4), (4, 4), (None, 4), (9, 9), (None, None)}
+
+
 def test_repeated_lines_match_a_brute_force_join(spark):
     rng = random.Random(3)
     lines = [_words(rng, rng.randrange(1, 30)) for _ in range(60)]

@@ -76,6 +76,14 @@ def test_one_edit_pairs_match_brute_force(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_variants_of_a_small_table_are_not_broadcast(spark, tmp_path, capsys):
+    """Every text makes many variants, so a table that is small as a file need not be small in the join."""
+    spark.createDataFrame([("x", "ab"), ("x", "abc")], "block string, text string").write.parquet(str(tmp_path / "texts"))
+    one_edit_pairs(spark.read.parquet(str(tmp_path / "texts")), "block", "text").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 REGISTER = "patient_id string, patient_name string, birth_date string, extract_file string, line_no long, extract_ts timestamp"
 
 

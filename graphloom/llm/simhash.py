@@ -69,6 +69,9 @@ def linked_pairs(codes: DataFrame, most_bits: int = 2) -> DataFrame:
     ``codes`` has one row for each distinct ``fingerprint``, with an ``id``.  The join meets a pair under each key
     it shares; only one of these counts.  A lower half that differs by one bit has one common key, an equal one is
     taken at bit 0, and the upper half counts only where the lower one differs by two bits.
+
+    A fingerprint makes 64 keys, which Spark's estimate of the table's size leaves out: without the hint it would
+    broadcast millions of keys from a small file.
     """
     if not 1 <= most_bits <= 2:
         raise ValueError("two halves find fingerprints that differ by one or two bits only")
@@ -78,7 +81,7 @@ def linked_pairs(codes: DataFrame, most_bits: int = 2) -> DataFrame:
     low = apart.bitwiseAND(0xFFFFFFFF)
     place = F.shiftrightunsigned(F.col("a.key"), 32)
     first = F.when(low == 0, place == 0).when(F.bit_count(low) == 1, place < 32).otherwise(place == 32)
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
+    return a.join(b.hint("merge"), (F.col("a.key") == F.col("b.key")) & (F.col("a.fingerprint") < F.col("b.fingerprint"))
                   & (F.bit_count(apart) <= most_bits) & first).select(
         F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 

@@ -40,6 +40,14 @@ def test_links_are_all_pairs_within_two_bits(spark):
     assert len(found) == len(set(found)) and set(found) == expected
 
 
+def test_index_keys_of_fingerprints_are_not_broadcast(spark, tmp_path, capsys):
+    """Every fingerprint makes 64 keys, so a table that is small as a file is not small in the join."""
+    spark.range(100).selectExpr("id", "id * 3 AS fingerprint").write.parquet(str(tmp_path / "codes"))
+    linked_pairs(spark.read.parquet(str(tmp_path / "codes"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_long_chains_and_odd_links(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (5, 5), (None, 3)]
     found = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

@@ -122,12 +122,14 @@ def match_by_property(pairs: DataFrame, source_nodes: DataFrame, source_property
     """Resolve the source end on a non-key property: one edge per node carrying that value.
 
     ``pairs.src`` holds property values; the result's ``src`` holds node keys.
-    Null values match nothing.
+    Null values match nothing.  ``source_nodes`` holds each key once, so distinct
+    pairs give distinct edges: the edges, far more than the pairs where many nodes
+    share a value, are never shuffled.
     """
     by_value = (source_nodes.where(_c(source_property).isNotNull())
                 .select(_c(source_property).alias("__v"), _c(source_key).alias("__k")))
-    p = pairs.where(F.col("src").isNotNull()).withColumnRenamed("src", "__v")
-    return p.join(by_value, "__v", "inner").select(F.col("__k").alias("src"), "dst").distinct()
+    p = pairs.where(F.col("src").isNotNull()).select(F.col("src").alias("__v"), "dst").distinct()
+    return p.join(by_value, "__v", "inner").select(F.col("__k").alias("src"), "dst")
 
 
 def edge_upsert(existing: DataFrame, batch: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def attends_by_patient_name(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = _plan(spark, data_dir)
     pv = plan.tables["patient_visits"]
     pairs = (pv.where(F.col("patient_name").isNotNull() & F.col("appointment_id").isNotNull())
-             .select(F.col("patient_name").alias("src"), F.col("appointment_id").alias("dst")).distinct())
+             .select(F.col("patient_name").alias("src"), F.col("appointment_id").alias("dst")))
     return match_by_property(pairs, plan.nodes("Patient"), "Patient_Name", "Patient_ID")
 
 

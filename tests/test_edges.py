@@ -81,6 +81,17 @@ def test_match_on_non_key_property_links_every_carrier(spark):
     assert got == {("p1", "a1"), ("p2", "a1")}
 
 
+def test_edges_matched_on_a_property_are_distinct_without_a_shuffle_of_their_own(spark, capsys):
+    nodes = spark.createDataFrame([(f"p{i}", "Ann") for i in range(3)], "K string, Name string")
+    pairs = spark.createDataFrame([("Ann", "a1"), ("Ann", "a1"), ("Ann", "a2")], "src string, dst string")
+    edges = match_by_property(pairs, nodes, "Name", "K")
+    assert sorted(map(tuple, edges.collect())) == [(f"p{i}", a) for i in range(3) for a in ("a1", "a2")]
+    capsys.readouterr()
+    edges.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("Join") < min(plan.index("Exchange"), plan.index("HashAggregate"))
+
+
 def test_upsert_adds_and_never_removes(spark):
     old = spark.createDataFrame([("a", "p")], "src string, dst string")
     new = spark.createDataFrame([("a", "q"), ("a", "p")], "src string, dst string")

@@ -11,7 +11,9 @@ import xxhash
 from graphloom.llm.decontamination import drop_contaminated, find_contamination, find_items, index_benchmark
 from graphloom.llm.line_dedup import drop_repeated_lines, find_repeated_lines
 from graphloom.llm.simhash import drop_near_duplicates, linked_pairs, near_duplicate_groups, simhash
+from graphloom.operators import components
 from graphloom.operators.components import connected_components
+from graphloom.session import materialize
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -55,6 +57,21 @@ def test_components_of_long_chains_and_odd_links(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).isEmpty()
 
 
+def test_links_left_shrink_from_turn_to_turn(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, kind):
+        stored = materialize(df, kind)
+        if kind == "links":
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(components, "materialize", counted)
+    chain = spark.range(500).selectExpr("id AS a", "id + 1 AS b")
+    assert components.connected_components(chain).where("root = 0").count() == 500
+    assert sizes[0] == 500 and sum(sizes) < 4 * 500
+
+
 def test_component_of_two_nodes_that_share_a_larger_one(spark):
     found = connected_components(spark.createDataFrame([(1, 3), (2, 3)], "a long, b long"))
     assert sorted(map(tuple, found.select("node", "root").collect())) == [(2, 1), (3, 1)]

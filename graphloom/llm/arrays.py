@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 from urllib.parse import urlparse
 
 import numpy as np
@@ -69,6 +70,19 @@ def unpack(data: bytes, kind: type = np.uint64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def pack_small(array: np.ndarray) -> bytes:
+    """``pack`` for 64-bit integers that are mostly small, compressed at once.
+
+    Rows of such arrays would otherwise cross the JVM at full width and fill its memory with zeros.
+    """
+    return zlib.compress(pack(array), 1)
+
+
+def unpack_small(data: bytes) -> np.ndarray:
+    """The signed integers that ``pack_small`` was given."""
+    return unpack(zlib.decompress(data), np.int64)
+
+
 def pack_sorted(keys: np.ndarray) -> bytes:
     """``pack`` of the steps between ascending 64-bit keys."""
     return pack(np.diff(keys, prepend=np.uint64(0)))

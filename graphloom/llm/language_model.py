@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from graphloom.llm.arrays import (count_keys, map_array, pack, pack_sorted, save_array, sum_by_key, unpack,
+from graphloom.llm.arrays import (count_keys, map_array, pack_small, pack_sorted, save_array, sum_by_key, unpack_small,
                                   unpack_sorted, use_small_batches)
 from graphloom.llm.words import hash_words, mix, text_groups
 from graphloom.session import new_run_dir
@@ -69,7 +69,7 @@ def _part_of(keys: np.ndarray, parts: int) -> np.ndarray:
 
 def _split(keys: np.ndarray, counts: np.ndarray, parts: int) -> pd.DataFrame:
     cuts = np.searchsorted(_part_of(keys, parts), np.arange(parts + 1))
-    return pd.DataFrame([(i, pack_sorted(keys[a:b]), pack(counts[a:b].astype(np.int64)))
+    return pd.DataFrame([(i, pack_sorted(keys[a:b]), pack_small(counts[a:b].astype(np.int64)))
                          for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a],
                         columns=["part", "keys", "counts"])
 
@@ -107,7 +107,7 @@ def _counter(parts: int, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 def _merged(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return sum_by_key(np.concatenate([unpack_sorted(x) for x in rows["keys"]]),
-                      np.concatenate([unpack(x, np.int64) for x in rows["counts"]]))
+                      np.concatenate([unpack_small(x) for x in rows["counts"]]))
 
 
 @lru_cache(maxsize=4096)
@@ -221,7 +221,8 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
         cuts = np.searchsorted(ids, offsets.astype(np.uint64))
         files = save_array(folder, codes), save_array(folder, counts.astype(np.uint32))
         return pd.DataFrame(
-            [(i, int(rows["part"].iloc[0]), pack_sorted(ids[a:b]), pack(sums[a:b].astype(np.int64).ravel()),
+            [(i, int(rows["part"].iloc[0]), pack_small(np.diff(ids[a:b].astype(np.int64), prepend=0)),
+              pack_small(sums[a:b].astype(np.int64).ravel()),
               *files, len(codes), _seen(counts))
              for i, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a],
             columns=["part", "pairs_part", "ids", "sums", "keys", "counts", "size", "seen"])
@@ -237,7 +238,7 @@ def train_ngram_model(texts: DataFrame) -> NgramModel:
         part = int(rows["part"].iloc[0])
         table = np.zeros((sizes[part], 5), dtype=np.int64)
         for ids, sums in zip(rows["ids"], rows["sums"], strict=True):
-            table[unpack_sorted(ids).astype(np.int64) - offsets[part]] += unpack(sums, np.int64).reshape(-1, 5)
+            table[np.cumsum(unpack_small(ids)) - offsets[part]] += unpack_small(sums).reshape(-1, 5)
         before = table[:, 4]
         return pd.DataFrame([(part, save_array(folder, table[:, :4].ravel()), save_array(folder, before),
                               _seen(before), int((before > 2).sum()))],

@@ -12,6 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from graphloom.llm.fingerprint import compare_with_edits
 from graphloom.llm.language_model import START, score_texts, token_log10, train_ngram_model
@@ -49,6 +50,17 @@ def test_model_is_a_distribution_and_beats_word_frequencies(spark, docs):
     assert score_texts(docs.limit(0), train_ngram_model(docs.limit(0))).isEmpty()
 
 
+def test_word_statistics_take_little_room_in_the_jvm(spark):
+    """Their rows hold five small counts a word; at full width they took 48 bytes a word and pair part."""
+    words = spark.range(20000).select(F.concat(F.lit("w"), F.col("id")).alias("text"))
+    model = train_ngram_model(words)
+    assert (model.vocabulary, model.distinct_pairs) == (20001, 40000)
+    folder = model.pairs[0].rpartition("/")[0]
+    stored = spark.read.parquet(f"{folder}/word-statistics").agg(
+        F.sum(F.length("ids") + F.length("sums")).alias("bytes")).first()
+    assert stored["bytes"] < 8 * model.distinct_pairs
+
+
 def test_fingerprints_and_edits(spark, docs):
     rows = {r["doc_id"]: r for r in compare_with_edits(docs.dropDuplicates(["doc_id"])).collect()}
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}

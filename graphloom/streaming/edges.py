@@ -1,11 +1,12 @@
-"""Edges maintained from streams with stream-stream joins.
-
-Handles edges join a stream of visit lines to a stream of doctor register lines
-on the doctor key; Writes edges join visit lines to prescription lines on the
-appointment.  No watermark is set: a match must be found however late either
-side arrives, so Spark keeps both sides in its checkpointed join state (pairs
-whose doctor has not arrived yet wait there).  Repeated lines are dropped before
-the join, so each micro-batch only appends its rows to the edge log and costs the
+"""Edges maintained from streams.
+
+Handles edges need only know which doctors are registered.  Each micro-batch writes the edges of registered doctors and
+logs the other pairs as waiting; a doctor's first register line later brings in that doctor's waiting pairs.  So the
+state is the register's keys and the waiting pairs, in files, and not every visit ever seen.
+
+Writes edges join a stream of visit lines to a stream of prescription lines on the appointment.  No watermark is set: a
+match must be found however late either side arrives, so Spark keeps both sides in its checkpointed join state.
+Repeated lines are dropped before the join, so each micro-batch only appends its rows to the edge log and costs the
 same however long the log is.
 """
 
@@ -15,15 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.sources.extracts import declared_schema
-from graphloom.streaming.common import file_stream, read_log, run_available, write_batch
+from graphloom.streaming.common import batch_path, file_stream, read_log, run_available, write_batch
 
 EDGE_SCHEMA = "src string, dst string"
 
 
-# Parts into which each doctor's visits are dealt, so that the busiest doctor fills several state partitions.
-DOCTOR_PARTS = 8
-
-
 def _filled(column: str) -> Column:
     """A column whose nulls are filtered out, declared so.
 
@@ -40,17 +37,34 @@ def _append_to_log(state_dir: str):
 
 def run_handles_stream(spark: SparkSession, visits_dir: str, doctors_dir: str, state_dir: str,
                        files_per_batch: int | None = None, state_partitions: int | None = None) -> None:
-    """Doctor -Handles-> Appointment from visit and doctor streams; resumes from ``state_dir``."""
+    """Doctor -Handles-> Appointment from visit and doctor streams; resumes from ``state_dir``.
+
+    ``state_partitions`` sets the shuffle partitions of each micro-batch; by default those of the session.
+    """
     visits = (file_stream(spark, visits_dir, declared_schema("patient_visits"), files_per_batch)
               .where(F.col("doctor_id").isNotNull() & F.col("appointment_id").isNotNull())
-              .select(_filled("doctor_id").alias("src"), _filled("appointment_id").alias("dst"))
-              .dropDuplicates(["src", "dst"])
-              .withColumn("part", F.coalesce(F.pmod(F.xxhash64("dst"), F.lit(DOCTOR_PARTS)).cast("int"), F.lit(0))))
+              .select(F.col("doctor_id").alias("src"), F.col("appointment_id").alias("dst")))
     doctors = (file_stream(spark, doctors_dir, declared_schema("doctors_record"), files_per_batch)
-               .where(F.col("doctor_id").isNotNull()).select(_filled("doctor_id").alias("d")).dropDuplicates(["d"])
-               .select("d", F.explode(F.sequence(F.lit(0), F.lit(DOCTOR_PARTS - 1))).alias("p")))
-    joined = visits.join(doctors, (visits.src == doctors.d) & (visits.part == doctors.p)).select("src", "dst")
-    run_available(joined.writeStream.foreachBatch(_append_to_log(state_dir))
+               .where(F.col("doctor_id").isNotNull())
+               .select(F.col("doctor_id").alias("src"), F.lit(None).cast("string").alias("dst")))
+
+    def resolve(batch: DataFrame, batch_id: int) -> None:
+        """Read only logs of earlier batches, so that a replayed batch writes the same rows again."""
+        earlier = read_log(spark, f"{state_dir}/doctors", "src string", before_batch=batch_id)
+        write_batch(batch.where("dst is null").select("src").distinct().join(earlier, "src", "left_anti"),
+                    f"{state_dir}/doctors", batch_id)
+        arrived = spark.read.schema("src string").parquet(batch_path(f"{state_dir}/doctors", batch_id))
+        registered = earlier.union(arrived)
+        pairs = batch.where("dst is not null").distinct().persist()
+        try:
+            write_batch(pairs.join(registered, "src", "left_anti"), f"{state_dir}/waiting", batch_id)
+            waiting = read_log(spark, f"{state_dir}/waiting", EDGE_SCHEMA, before_batch=batch_id)
+            found = pairs.join(registered, "src", "left_semi").union(waiting.join(arrived, "src", "left_semi"))
+            write_batch(found, f"{state_dir}/edges", batch_id)
+        finally:
+            pairs.unpersist()
+
+    run_available(visits.union(doctors).writeStream.foreachBatch(resolve)
                   .option("checkpointLocation", f"{state_dir}/checkpoint"), state_partitions)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from datetime import datetime
 
@@ -54,6 +55,23 @@ def test_handles_waits_for_late_doctors(spark):
     assert sorted(edges) == [("D1", "A2"), ("D9", "A1")]
 
 
+def test_handles_keeps_only_pairs_that_wait_for_a_doctor(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    visits, doctors, state = f"{root}/v", f"{root}/d", f"{root}/state"
+    doc_schema = declared_schema("doctors_record")
+    register = spark.createDataFrame([("D1", "Dr. A", "ENT", "d1.csv", 2, T1)], doc_schema)
+    _write(register, doctors)
+    _write(_visits(spark, [("A1", "x", "P1", "n", "1", "D1", None, "v1.csv", 2, T1),
+                           ("A1", "x", "P1", "n", "1", "D1", None, "v1.csv", 3, T1),
+                           ("A2", "x", "P1", "n", "1", "D9", None, "v1.csv", 4, T1)]), visits)
+    run_handles_stream(spark, visits, doctors, state)
+    assert [tuple(r) for r in spark.read.parquet(f"{state}/waiting").select("src", "dst").collect()] == [("D9", "A2")]
+    assert not os.path.exists(f"{state}/checkpoint/state")
+    _write(register, doctors)  # a repeated register line brings in nothing
+    run_handles_stream(spark, visits, doctors, state)
+    assert [tuple(r) for r in spark.read.parquet(f"{state}/edges").select("src", "dst").collect()] == [("D1", "A1")]
+
+
 def test_writes_joins_however_late_either_side_arrives(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     visits, rx, state = f"{root}/v", f"{root}/rx", f"{root}/state"

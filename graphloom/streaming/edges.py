@@ -4,35 +4,28 @@ Handles edges need only know which doctors are registered.  Each micro-batch wri
 logs the other pairs as waiting; a doctor's first register line later brings in that doctor's waiting pairs.  So the
 state is the register's keys and the waiting pairs, in files, and not every visit ever seen.
 
-Writes edges join a stream of visit lines to a stream of prescription lines on the appointment.  No watermark is set: a
-match must be found however late either side arrives, so Spark keeps both sides in its checkpointed join state.
-Repeated lines are dropped before the join, so each micro-batch only appends its rows to the edge log and costs the
-same however long the log is.
+Writes edges join visit lines to prescription lines on the appointment.  A match must be found however late either side
+arrives, so the lines of both sides stay in a log.  Each micro-batch joins only its own lines to that log and appends what
+it finds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.sources.extracts import declared_schema
 from graphloom.streaming.common import batch_path, file_stream, read_log, run_available, write_batch
 
 EDGE_SCHEMA = "src string, dst string"
+LINE_SCHEMA = "appointment string, src string, dst string"
 
 
-def _filled(column: str) -> Column:
-    """A column whose nulls are filtered out, declared so.
-
-    The state's schema must stay the same in batches that bring no rows of one side, where Spark would forget the filter.
-    """
-    return F.coalesce(F.col(column), F.lit(""))
-
-
-def _append_to_log(state_dir: str):
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("src", "dst"), f"{state_dir}/edges", batch_id)
-    return sink
+def _ends(lines: DataFrame, end: str) -> DataFrame:
+    """Distinct (appointment, end) of the lines that have this end; one shuffle serves this step and a join."""
+    return lines.where(F.col(end).isNotNull()).select("appointment", end).repartition("appointment").distinct()
 
 
 def run_handles_stream(spark: SparkSession, visits_dir: str, doctors_dir: str, state_dir: str,
@@ -74,17 +67,30 @@ def run_writes_stream(spark: SparkSession, visits_dir: str, prescriptions_dir: s
 
     The log keeps the pairs of every doctor.  Give ``current_edges`` the doctor register
     to read those that are edges; a doctor registered later brings in earlier pairs.
+    ``state_partitions`` sets the shuffle partitions of the stream itself; the joins take those of the session.
     """
+    nothing = F.lit(None).cast("string")
     visits = (file_stream(spark, visits_dir, declared_schema("patient_visits"), files_per_batch)
               .where(F.col("appointment_id").isNotNull() & F.col("doctor_id").isNotNull())
-              .select(_filled("appointment_id").alias("va"), _filled("doctor_id").alias("src"))
-              .dropDuplicates(["va", "src"]))
+              .select(F.col("appointment_id").alias("appointment"), F.col("doctor_id").alias("src"), nothing.alias("dst")))
     rx = (file_stream(spark, prescriptions_dir, declared_schema("prescription_record"), files_per_batch)
           .where(F.col("appointment_id").isNotNull() & F.col("prescription_id").isNotNull())
-          .select(_filled("appointment_id").alias("ra"), _filled("prescription_id").alias("dst"))
-          .dropDuplicates(["ra", "dst"]))
-    joined = visits.join(rx, visits.va == rx.ra).select("src", "dst")
-    run_available(joined.writeStream.foreachBatch(_append_to_log(state_dir))
+          .select(F.col("appointment_id").alias("appointment"), nothing.alias("src"), F.col("prescription_id").alias("dst")))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        """Read only lines of this batch and earlier ones, so that a replayed batch writes the same rows again."""
+        log = f"{state_dir}/lines"
+        write_batch(batch, log, batch_id)
+        arrived = spark.read.schema(LINE_SCHEMA).parquet(batch_path(log, batch_id))
+        earlier = read_log(spark, log, LINE_SCHEMA, before_batch=batch_id)
+        found = []
+        if not arrived.where("src is not null").isEmpty():
+            found.append(_ends(arrived, "src").join(_ends(earlier.union(arrived), "dst"), "appointment"))
+        if not arrived.where("dst is not null").isEmpty():
+            found.append(_ends(earlier, "src").join(_ends(arrived, "dst"), "appointment"))
+        write_batch(reduce(DataFrame.union, found or [arrived]).select("src", "dst"), f"{state_dir}/edges", batch_id)
+
+    run_available(visits.union(rx).writeStream.foreachBatch(match)
                   .option("checkpointLocation", f"{state_dir}/checkpoint"), state_partitions)
 
 

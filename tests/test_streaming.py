@@ -91,6 +91,23 @@ def test_writes_joins_however_late_either_side_arrives(spark):
     assert {tuple(r) for r in current_edges(spark, state, later).collect()} == {("D1", "RX1"), ("D7", "RX2")}
 
 
+def test_writes_batches_add_only_what_is_new(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    visits, rx, state = f"{root}/v", f"{root}/rx", f"{root}/state"
+    rx_schema = declared_schema("prescription_record")
+    _write(_visits(spark, [("A1", "x", "P1", "n", "1", "D1", None, "v.csv", 2, T1),
+                           ("A1", "x", "P1", "n", "1", "D1", None, "v.csv", 3, T1),
+                           (None, "x", "P1", "n", "1", "D1", None, "v.csv", 4, T1)]), visits)
+    _write(spark.createDataFrame([("RX1", "c", "t", "A1", "p.csv", 2, T1), (None, "c", "t", "A1", "p.csv", 3, T1),
+                                  ("RX0", "c", "t", None, "p.csv", 4, T1)], rx_schema), rx)
+    run_writes_stream(spark, visits, rx, state)
+    _write(spark.createDataFrame([("RX2", "c", "t", "A1", "p2.csv", 2, T2)], rx_schema), rx)
+    run_writes_stream(spark, visits, rx, state)
+    batches = spark.read.parquet(f"{state}/edges").select("src", "dst", "batch_id").collect()
+    assert sorted(tuple(r) for r in batches) == [("D1", "RX1", 0), ("D1", "RX2", 1)]
+    assert not os.path.exists(f"{state}/checkpoint/state")  # lines wait in a log, not in the memory of tasks
+
+
 def test_compaction_keeps_the_same_nodes(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     land, state = f"{root}/landing", f"{root}/state"

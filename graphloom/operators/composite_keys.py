@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import batched, combinations
 from math import prod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from graphloom.operators.discovery import KEY_TOLERANCE
 from graphloom.operators.profile import data_columns
-from graphloom.session import materialize
 
 RESULT = "table_name string, key_columns array<string>, n_rows bigint, n_violations bigint"
 _SKETCH_ERROR = 0.02
-_MARGIN = 1 + 6 * _SKETCH_ERROR
+_FINE_SKETCH_BITS = 17
+_FINE_SKETCH_ERROR = 1.04 / 2 ** (_FINE_SKETCH_BITS / 2)
 _SETS_PER_SCAN = 128
 
 
@@ -24,28 +25,57 @@ def _complete(columns: tuple[str, ...]):
     return reduce(lambda a, b: a & b, [F.col(f"`{c}`").isNotNull() for c in columns])
 
 
-def _estimates(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], float]:
-    """Estimated numbers of distinct complete combinations, many sets in one scan and without a shuffle of values."""
+def _rough_count(value: Column) -> Column:
+    return F.approx_count_distinct(value, _SKETCH_ERROR)
+
+
+def _fine_count(value: Column) -> Column:
+    """A closer estimate whose sketches take 128 KB each, for the few sets that a rough one leaves."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, _FINE_SKETCH_BITS)), F.lit(0))
+
+
+def _at_most(rows: DataFrame, sets: list[tuple[str, ...]], count: Callable[[Column], Column], error: float
+             ) -> dict[tuple[str, ...], float]:
+    """Distinct complete combinations, estimated plus six standard errors.
+
+    Many sets share one scan, and no values are shuffled.
+    """
     found = {}
     for some in batched(sets, _SETS_PER_SCAN):
-        row = rows.agg(*[F.approx_count_distinct(
-            F.when(_complete(s), F.xxhash64(*[f"`{c}`" for c in s])), _SKETCH_ERROR) for s in some]).first()
-        found.update(zip(some, row, strict=True))
+        row = rows.agg(*[count(F.when(_complete(s), F.xxhash64(*[f"`{c}`" for c in s]))) for s in some]).first()
+        found.update({s: guess * (1 + 6 * error) + 1 for s, guess in zip(some, row, strict=True)})
     return found
 
 
-def _exact(rows: DataFrame, sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
-    """Numbers of distinct complete combinations, told apart by 128 bits of hashes, in one shuffle for all sets."""
+def _exact(rows: DataFrame, sets: dict[tuple[str, ...], str]) -> dict[tuple[str, ...], int]:
+    """Numbers of distinct complete combinations, told apart by 128 bits of hashes.
+
+    ``sets`` names a column of each set to bring its equal combinations together.  Sets with the same such column share
+    one shuffle of the rows, so what is shuffled does not grow with each set.
+    """
     found = dict.fromkeys(sets, 0)
-    for some in batched(sets, _SETS_PER_SCAN):
-        keyed = F.array(*[F.when(_complete(s), F.struct(
-            F.lit(i).alias("i"), *[F.xxhash64(F.lit(seed), *[f"`{c}`" for c in s]).alias(f"h{seed}") for seed in (0, 1)]))
-            for i, s in enumerate(some)])
-        counts = rows.select(F.inline(F.array_compact(keyed))).distinct().groupBy("i").count().collect()
-        found.update({some[r["i"]]: r["count"] for r in counts})
+    for together in sorted(set(sets.values())):
+        for some in batched([s for s, c in sets.items() if c == together], _SETS_PER_SCAN):
+            keyed = F.array(*[F.when(_complete(s), F.struct(
+                F.lit(i).alias("i"), *[F.xxhash64(F.lit(seed), *[f"`{c}`" for c in s]).alias(f"h{seed}")
+                                       for seed in (0, 1)])) for i, s in enumerate(some)])
+            by = F.col(f"`{together}`")
+            counts = (rows.where(by.isNotNull()).select(*[f"`{c}`" for c in dict.fromkeys(c for s in some for c in s)])
+                      .repartition(by).select(by.alias("together"), F.inline(F.array_compact(keyed))).distinct()
+                      .groupBy("i").count().collect())
+            found.update({some[r["i"]]: r["count"] for r in counts})
     return found
 
 
+def _count_rows(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of distinct rows and of those with a null, by column; only hashes of rows are shuffled."""
+    nulls = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in rows.columns])
+    n, *missing = rows.select(nulls.alias("nulls"), *[
+        F.xxhash64(F.lit(seed), *[f"`{c}`" for c in rows.columns]).alias(f"h{seed}") for seed in (0, 1)]).distinct().agg(
+        F.count(F.lit(1)), *[F.count_if(F.substring("nulls", i, 1) == "1") for i in range(1, len(rows.columns) + 1)]).first()
+    return n, dict(zip(rows.columns, missing, strict=True))
+
+
 def smallest_keys(rows: DataFrame, columns: list[str], tolerance: float = KEY_TOLERANCE
                   ) -> tuple[int, dict[tuple[str, ...], int]]:
     """The number of rows, and every smallest column set that identifies them, with its violations.
@@ -53,12 +83,12 @@ def smallest_keys(rows: DataFrame, columns: list[str], tolerance: float = KEY_TO
     A set's violations are the rows with a null in it and the rows that repeat another one's values; it qualifies with
     at most ``tolerance`` of all rows.  Sets are searched by size, and none that contains a qualifying one is looked at.
     A set is counted only if the product of its columns' distinct values, and that of a part it extends by one column,
-    leave a chance.  Sketches sort out sets that miss the limit by over six standard errors; the others are counted
-    exactly.  ``rows`` must be distinct.  The search grows with the number of column sets, not only with the rows.
+    leave a chance.  Rough, then fine sketches sort out sets that miss the limit by over six standard errors; the others
+    are counted exactly.  Rows equal in every column of ``rows`` count once.  The search grows with the number of column
+    sets, not only with the rows.
     """
-    columns = [c for c in columns]
-    n, *nulls = rows.agg(F.count(F.lit(1)), *[F.count_if(F.col(f"`{c}`").isNull()) for c in columns]).first()
-    usable = [c for c, missing in zip(columns, nulls, strict=True) if missing <= tolerance * n]
+    n, nulls = _count_rows(rows)
+    usable = [c for c in columns if nulls[c] <= tolerance * n]
     needed = (1 - tolerance) * n
     found: dict[tuple[str, ...], int] = {}
     most: dict[tuple[str, ...], float] = {}  # no more distinct combinations than this, by set
@@ -70,9 +100,11 @@ def smallest_keys(rows: DataFrame, columns: list[str], tolerance: float = KEY_TO
             parts = [s[:i] + s[i + 1:] for i in range(size)]
             most[s] = min([prod(most[c,] for c in s)] + [most[p] * most[c,] for p, c in zip(parts, s, strict=True)])
         hopeful = [s for s in sets if size == 1 or most[s] >= needed]
-        guessed = _estimates(rows, hopeful)
-        most.update({s: min(most.get(s, n), guess * _MARGIN + 1) for s, guess in guessed.items()})
-        exact = _exact(rows, [s for s in hopeful if most[s] >= needed])
+        for count, error in ((_rough_count, _SKETCH_ERROR), (_fine_count, _FINE_SKETCH_ERROR)):
+            guessed = _at_most(rows, hopeful, count, error)
+            most.update({s: min(most.get(s, n), guess) for s, guess in guessed.items()})
+            hopeful = [s for s in hopeful if most[s] >= needed]
+        exact = _exact(rows, {s: max(s, key=lambda c: most[c,]) for s in hopeful})
         most.update(exact)
         found.update({s: n - distinct for s, distinct in exact.items() if n - distinct <= tolerance * n})
     return n, found
@@ -87,7 +119,6 @@ def discover_composite_keys(spark: SparkSession, tables: dict[str, DataFrame]) -
     out = []
     for name, df in tables.items():
         columns = [c for c in data_columns(df) if df.schema[c].dataType.typeName() not in ("float", "double")]
-        rows = materialize(df.distinct().select(*[f"`{c}`" for c in columns]), "distinct-rows")
-        n, keys = smallest_keys(rows, columns)
+        n, keys = smallest_keys(df, columns)
         out += [(name, list(s), n, violations) for s, violations in keys.items()] or [(name, [], n, None)]
     return spark.createDataFrame(out, RESULT)

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from graphloom.operators.composite_keys import discover_composite_keys
+from graphloom.operators.composite_keys import discover_composite_keys, smallest_keys
 from graphloom.operators.value_references import value_references
 
 
@@ -36,6 +36,12 @@ def test_smallest_keys_match_brute_force(spark, seed):
     assert {r["n_rows"] for r in found} == {len(set(rows))}
 
 
+def test_repeated_rows_need_no_copy_of_the_table(spark):
+    rows = [(f"a{i % 10}", f"b{i // 10}") for i in range(100)] + [("x", None), (None, "x")]
+    df = spark.createDataFrame(rows * 3, "a string, b string")
+    assert smallest_keys(df, ["a", "b"]) == (102, {("a", "b"): 2})
+
+
 def test_tables_without_a_key_and_without_rows(spark):
     same = spark.createDataFrame([("x", i % 2) for i in range(50)], "a string, b int")
     rows = discover_composite_keys(spark, {"same": same.selectExpr("a", "b", "rand() as noise")}).collect()

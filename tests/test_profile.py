@@ -115,3 +115,12 @@ def test_merging_a_proposal_again_adds_nothing(spark, tmp_path):
     assert merged.table("shared_properties").isEmpty()
     with_frames = propose_mapping(spark, {"beds": beds}, categories=True)
     assert ("frame", "beds") in {(r["entity"], r["source_table"]) for r in with_frames.bindings.collect()}
+
+
+def test_dependencies_need_no_sort_of_lines(spark, capsys):
+    df = spark.createDataFrame([("K1", None, "x"), ("K1", "v", "x"), ("K2", "v", "y"), (None, "v", "z")],
+                               "row_id string, a string, b string")
+    found = dv.discover_dependencies({"t": df})
+    assert {r["column_name"]: (r["n_keys"], r["n_violating"]) for r in found.collect()} == {"a": (2, 1), "b": (2, 0)}
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out

@@ -29,10 +29,19 @@ def _edge_rows(pairs: DataFrame, rel_type: str) -> DataFrame:
     return pairs.select(F.lit(rel_type).alias("rel_type"), F.col("src").alias("src_key"), F.col("dst").alias("dst_key"))
 
 
-def latest_lines(df: DataFrame, key: str) -> DataFrame:
-    """The latest line of each non-null key, whole."""
+def latest_lines(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each non-null key with some other columns of its latest line."""
     return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(F.max_by(F.struct(*df.columns), F.struct(*LINE_ORDER)).alias("line")).select("line.*"))
+            .agg(F.max_by(F.struct(*[c for c in columns if c != key]), F.struct(*LINE_ORDER)).alias("line"))
+            .select(key, "line.*"))
+
+
+def linked_columns(mapping: Mapping, table: str) -> list[str]:
+    """The columns of a table from which relationships are made."""
+    found = {c for r in mapping.relationships for t, end, side in (
+        (r.source_table, r.source_column, 0), (r.target_table, r.target_column, 1))
+        if t == table for c in (end, *[keys[side] for keys in r.join_keys])}
+    return sorted(found)
 
 
 def prune_edges(spark: SparkSession, stored_snapshot: str, current: dict[str, DataFrame], mapping: Mapping,
@@ -61,8 +70,9 @@ def prune_stale_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = hospital_tables(spark, data_dir)
     stored = new_run_dir(spark, "graph")
     build_graph(spark, tables, HOSPITAL_GRAPH, stored)
-    current = dict(tables, patient_visits=latest_lines(tables["patient_visits"], "appointment_id"),
-                   prescription_record=latest_lines(tables["prescription_record"], "prescription_id"))
+    current = tables | {name: materialize(latest_lines(tables[name], key, linked_columns(HOSPITAL_GRAPH, name)),
+                                          "current-lines")
+                        for name, key in (("patient_visits", "appointment_id"), ("prescription_record", "prescription_id"))}
     pruned = prune_edges(spark, stored, current, HOSPITAL_GRAPH, new_run_dir(spark, "graph"))
     return reduce(DataFrame.unionByName, [
         _edge_rows(pruned.dropped_pairs(r.source_entity, r.name, r.target_entity), r.name)

@@ -173,3 +173,12 @@ def test_erased_patients_leave_nothing_behind(spark, odd):
         assert {tuple(r) for r in left.pairs(src, rel_type, dst).collect()} == kept
     again = hospital_upkeep.expired_nodes(left, tables["patient_visits"], cutoff)
     assert all(keys.isEmpty() for keys in again.values())
+
+
+def test_current_lines_hold_only_what_edges_are_made_from(spark):
+    assert hospital_upkeep.linked_columns(HOSPITAL_GRAPH, "patient_visits") == ["appointment_id", "doctor_id", "patient_id"]
+    lines = spark.createDataFrame(
+        [("a1", "p1", "long text", 1, "f", 1), ("a1", None, "long text", 1, "f", 2), (None, "p2", "x", 2, "f", 3)],
+        "appointment_id string, patient_id string, comments string, extract_ts int, extract_file string, line_no int")
+    found = hospital_upkeep.latest_lines(lines, "appointment_id", ["appointment_id", "patient_id"])
+    assert found.columns == ["appointment_id", "patient_id"] and [tuple(r) for r in found.collect()] == [("a1", None)]

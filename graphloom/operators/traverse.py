@@ -54,12 +54,12 @@ def latest_neighbor(pairs: DataFrame, start: str, neighbor: str, order: Column)
 
 def undirected(edges: DataFrame) -> DataFrame:
     """Uniform edges ``(src_label, src_key, dst_label, dst_key)`` in both directions as
-    ``(label, node_key, n_label, n_key)``."""
+    ``(label, node_key, n_label, n_key)``; edges that repeat stay repeated, which saves a shuffle of them all."""
     fwd = edges.select(F.col("src_label").alias("label"), F.col("src_key").alias("node_key"),
                        F.col("dst_label").alias("n_label"), F.col("dst_key").alias("n_key"))
     bwd = edges.select(F.col("dst_label").alias("label"), F.col("dst_key").alias("node_key"),
                        F.col("src_label").alias("n_label"), F.col("src_key").alias("n_key"))
-    return fwd.unionByName(bwd).distinct()
+    return fwd.unionByName(bwd)
 
 
 def reachable_within(adjacency: DataFrame, start: DataFrame, max_hops: int) -> DataFrame:

@@ -104,3 +104,13 @@ def test_patients_are_connected_by_the_smallest_shortest_route(spark, sf001):
     rows = [tuple(r) for r in hq.shortest_connection(spark, sf001).orderBy("step").collect()]
     assert [r[0] for r in rows] == list(range(len(rows))) and len(rows) > 2
     assert [r[1:] for r in rows] == _brute_route(edges, patients[0], patients[-1])
+
+
+def test_both_directions_need_no_shuffle(spark, capsys):
+    edges = spark.createDataFrame([("P", "1", "A", "1")] * 2,
+                                  "src_label string, src_key string, dst_label string, dst_key string")
+    both = undirected(edges)
+    assert {tuple(r) for r in both.collect()} == {("P", "1", "A", "1"), ("A", "1", "P", "1")}
+    capsys.readouterr()
+    both.explain()
+    assert "Exchange" not in capsys.readouterr().out

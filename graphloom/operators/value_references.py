@@ -21,7 +21,13 @@ def _values(name: str, df: DataFrame) -> DataFrame:
     text = [F.col(f"`{c}`").cast("string") for c in columns]
     kv = F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(F.length(t) > _LONG_TEXT, F.sha2(t, 512)).otherwise(t)
                             .alias("value")) for c, t in zip(columns, text, strict=True)])
-    return df.distinct().select(F.lit(name).alias("table_name"), F.inline(kv))
+    return df.select(F.lit(name).alias("table_name"), F.inline(kv))
+
+
+def _row_digests(name: str, df: DataFrame) -> DataFrame:
+    """(table_name, digest_0, digest_1): 128 bits that tell apart rows which differ in any column."""
+    values = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    return df.select(F.lit(name).alias("table_name"), *[F.xxhash64(F.lit(i), *values).alias(f"digest_{i}") for i in (0, 1)])
 
 
 def value_references(tables: dict[str, DataFrame]) -> DataFrame:
@@ -30,14 +36,15 @@ def value_references(tables: dict[str, DataFrame]) -> DataFrame:
     One row for each column and key of different tables where at least 95% of the column's distinct values are values
     of the key.  A key is any column that nulls and repeats leave at least 95% of its rows.  Each value is grouped once
     with all columns that hold it; how often each such set of columns occurs then tells every pair's overlap, so no pair
-    of columns is ever joined.  Rows equal in every column count once.
+    of columns is ever joined.  Rows equal in every column count once; they are counted by digests, not as whole rows.
     """
-    counted = materialize(reduce(DataFrame.unionByName, [_values(t, df) for t, df in tables.items()])
-                          .groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n")),
-                          "column-values")
-    columns = materialize(counted.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"), F.count("value").alias("n_distinct")), "column-sizes")
-    holders = (counted.where(F.col("value").isNotNull()).groupBy("value")
+    held = materialize(reduce(DataFrame.unionByName, [_values(t, df) for t, df in tables.items()]).distinct(),
+                       "column-values")
+    rows = (reduce(DataFrame.unionByName, [_row_digests(t, df) for t, df in tables.items()]).distinct()
+            .groupBy("table_name").agg(F.count(F.lit(1)).alias("n_rows")))
+    columns = materialize(held.groupBy("table_name", "column_name").agg(F.count("value").alias("n_distinct"))
+                          .join(rows, "table_name"), "column-sizes")
+    holders = (held.where(F.col("value").isNotNull()).groupBy("value")
                .agg(F.array_sort(F.collect_list(F.struct("table_name", "column_name"))).alias("columns"))
                .groupBy("columns").agg(F.count(F.lit(1)).alias("n")))
     overlap = (holders.select("n", "columns", F.inline("columns"))

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from graphloom.operators.composite_keys import discover_composite_keys, smallest_keys
-from graphloom.operators.value_references import value_references
+from graphloom.operators.value_references import _row_digests, value_references
 
 
 def brute_keys(rows: set[tuple], columns: list[str]) -> dict[tuple, int]:
@@ -75,3 +75,9 @@ def test_references_match_brute_force(spark):
     found = value_references(frames).collect()
     assert {tuple(r) for r in found} == expected and len(found) == len(expected)
     assert {r["column_name"] for r in found} >= {"owner", "port"}
+
+
+def test_rows_are_told_apart_without_their_values(spark):
+    rows = [("a", None, 1.5), (None, "a", 1.5), ("a", "", 1.5), ("a", None, None), (None, None, None)]
+    found = _row_digests("t", spark.createDataFrame(rows * 2, "a string, b string, c double"))
+    assert found.columns == ["table_name", "digest_0", "digest_1"] and found.distinct().count() == len(rows)

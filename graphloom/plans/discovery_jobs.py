@@ -168,7 +168,7 @@ def discover_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     tables, prof = _profile(spark, data_dir)
     keys = dv.discover_keys(spark, tables, prof)
     roles = dv.column_roles(spark, tables, prof)
-    deps = dv.discover_dependencies(tables)
+    deps = dv.discover_dependencies(tables, dv.property_columns(roles))
     return dv.discover_entities(spark, keys, roles, deps)
 
 

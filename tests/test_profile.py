@@ -124,3 +124,10 @@ def test_dependencies_need_no_sort_of_lines(spark, capsys):
     assert {r["column_name"]: (r["n_keys"], r["n_violating"]) for r in found.collect()} == {"a": (2, 1), "b": (2, 0)}
     found.explain()
     assert "SortAggregate" not in capsys.readouterr().out
+
+
+def test_dependencies_of_chosen_columns_only(spark):
+    df = spark.createDataFrame([("1", "x", "u"), ("1", "y", "u"), ("2", "x", "v")], "lot_id string, size string, owner string")
+    every = {tuple(r) for r in dv.discover_dependencies({"lots": df, "more": df}).collect()}
+    chosen = {tuple(r) for r in dv.discover_dependencies({"lots": df, "more": df}, {"lots": ["owner"]}).collect()}
+    assert chosen == {r for r in every if r[0] == "lots" and r[2] == "owner"} and len(chosen) == 1
